@@ -1,0 +1,27 @@
+"""Size checks that guard broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.
+
+    Counts at most ``max_rows + 1`` rows, so the check stays cheap however
+    large the input turns out to be.
+    """
+    return df.limit(int(max_rows) + 1).count() <= int(max_rows)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only after checking its row count.
+
+    Above the bound the frame is returned unmarked and the join falls back to
+    a shuffled join (adaptive execution may still broadcast it at run time if
+    its measured size is small).
+    """
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
