@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions import calendar_date, month_start, next_on_later_day
-from subledger.sources.staging import stage_churned_subscriptions
+from subledger.sources.staging import STAGED_CHURN_COLUMNS, stage_churned_subscriptions
 
 
 def churn_history(stats_raw: DataFrame, churned_raw: DataFrame,
@@ -91,3 +91,50 @@ def churn_winbacks(churned_raw: DataFrame, valid: DataFrame) -> DataFrame:
         win["ts"].alias("winback_at"),
         F.datediff(calendar_date(win["ts"]), F.col("day")).alias("days_to_winback"),
     )
+
+
+# Reference SQL (DuckDB dialect) for the churn queries.
+MONTHLY_CHURNED_USERS_SQL = """
+WITH c AS (
+  SELECT DISTINCT CAST(date_trunc('month', last_seen_at) AS DATE) AS churn_month, user_id
+  FROM churned_subscriptions WHERE user_id IS NOT NULL AND last_seen_at IS NOT NULL
+)
+SELECT churn_month, CAST(count(*) AS BIGINT) AS churned_users,
+       CAST(count(*) FILTER (WHERE user_id IN (SELECT user_id FROM subscription_stats))
+            AS BIGINT) AS returned_users
+FROM c GROUP BY churn_month
+"""
+
+CHURN_WINBACKS_SQL = """
+WITH v AS ({valid_invoices_sql}),
+c AS (
+  SELECT DISTINCT user_id, last_seen_at AS churn_at FROM churned_subscriptions
+  WHERE user_id IS NOT NULL AND last_seen_at IS NOT NULL
+),
+w AS (
+  SELECT c.user_id, c.churn_at, v.user_invoice_id, v.invoice_ts,
+         row_number() OVER (PARTITION BY c.user_id, c.churn_at
+                            ORDER BY v.invoice_ts, v.user_invoice_id) AS rk
+  FROM c JOIN v ON v.user_id = c.user_id AND v.invoice_ts > c.churn_at
+)
+SELECT c.user_id, c.churn_at, w.user_invoice_id AS winback_invoice_id,
+       w.invoice_ts AS winback_at,
+       CAST(CAST(w.invoice_ts AS DATE) - CAST(c.churn_at AS DATE) AS INTEGER)
+         AS days_to_winback
+FROM c LEFT JOIN w ON w.user_id = c.user_id AND w.churn_at = c.churn_at AND w.rk = 1
+"""
+
+_STAGED_CHURN_SELECT = ", ".join(
+    {"churn_dt": "last_seen_dt AS churn_dt", "churn_at": "last_seen_at AS churn_at",
+     "_data_updated_at": "data_updated_at AS _data_updated_at"}.get(c, c)
+    for c in STAGED_CHURN_COLUMNS)
+
+CHURN_HISTORY_SQL = """
+WITH c AS (
+  SELECT """ + _STAGED_CHURN_SELECT + """
+  FROM churned_subscriptions WHERE last_seen_at IS NOT NULL
+)
+SELECT c.* FROM c
+UNION ALL
+SELECT c.* FROM c JOIN subscription_stats s ON s.user_id = c.user_id
+"""

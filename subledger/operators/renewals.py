@@ -577,3 +577,52 @@ SELECT og.user_invoice_id AS expiring_user_invoice_id, og.user_id, og.end_dt,
        CAST(CASE WHEN h.user_invoice_id IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS renewed
 FROM v og LEFT JOIN hits h ON h.expiring_user_invoice_id = og.user_invoice_id AND h.rk = 1
 """
+
+RENEWAL_REPORT_AS_OF_SERIES_SQL = """
+WITH m AS (""" + RENEWAL_MATCHES_SQL + """),
+evals AS (
+  SELECT CAST(d AS DATE) AS eval_month, CAST(last_day(d) AS DATE) AS as_of
+  FROM (SELECT unnest(generate_series(CAST({first_month} AS TIMESTAMP),
+                                      CAST({last_month} AS TIMESTAMP), INTERVAL 1 MONTH)) AS d)
+),
+h AS (
+  SELECT e.as_of, m.end_month AS dt, m.period_type,
+         CAST(NULL AS BIGINT) AS upcoming_payments,
+         CAST(count(DISTINCT CASE WHEN m.renewed = 1 THEN m.user_id END) AS BIGINT)
+           AS successful_payments,
+         CAST(count(DISTINCT m.user_id) AS BIGINT) AS opportunity_value,
+         CAST(count(DISTINCT m.user_id)
+              - count(DISTINCT CASE WHEN m.renewed = 1 THEN m.user_id END) AS BIGINT)
+           AS unsuccessful_payments,
+         CAST(sum(CASE WHEN m.renewed = 1 THEN m.renewal_value END) AS DECIMAL(28,2))
+           AS paid_amount,
+         CAST(NULL AS DECIMAL(28,2)) AS upcoming_expected_amount
+  FROM evals e JOIN m
+    ON m.end_dt >= CAST(e.eval_month - INTERVAL 6 MONTH AS DATE) AND m.end_dt < e.as_of
+  GROUP BY 1, 2, 3
+),
+u AS (
+  SELECT e.as_of, m.end_month AS dt, m.period_type,
+         CAST(count(DISTINCT m.user_id) AS BIGINT) AS upcoming_payments,
+         NULL, NULL, NULL, NULL,
+         CAST(sum(m.expiring_value) AS DECIMAL(28,2)) AS upcoming_expected_amount
+  FROM evals e JOIN m
+    ON m.end_dt >= e.as_of AND m.end_dt < CAST(e.as_of + INTERVAL 12 MONTH AS DATE)
+   AND m.refund_amount IS NULL
+  GROUP BY 1, 2, 3
+),
+b AS (SELECT * FROM h UNION ALL SELECT * FROM u)
+SELECT as_of, dt, period_type,
+       CAST(sum(upcoming_payments) AS BIGINT) AS upcoming_payments,
+       CAST(sum(successful_payments) AS BIGINT) AS successful_payments,
+       CAST(sum(opportunity_value) AS BIGINT) AS opportunity_value,
+       CAST(sum(unsuccessful_payments) AS BIGINT) AS unsuccessful_payments,
+       CAST(sum(paid_amount) AS DECIMAL(28,2)) AS paid_amount,
+       CAST(sum(upcoming_expected_amount) AS DECIMAL(28,2)) AS upcoming_expected_amount,
+       CASE WHEN dt = CAST(date_trunc('month', as_of) AS DATE)
+            THEN CAST(sum(successful_payments) AS DOUBLE)
+                 / nullif(sum(opportunity_value) + sum(upcoming_payments), 0)
+            ELSE CAST(sum(successful_payments) AS DOUBLE) / nullif(sum(opportunity_value), 0)
+       END AS renewal_rate
+FROM b GROUP BY as_of, dt, period_type
+"""

@@ -246,3 +246,149 @@ def engagement_by_renewal_status(latest: DataFrame, profiles: DataFrame, as_of)
     return out.select("period_type", "status", "users", "profiled_users",
                       F.try_divide(F.col("s"), F.col("n").cast("double"))
                       .alias("avg_engagement_score"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect). Rounding is stated as half away from zero
+# on the shortest decimal form of the double, which is how the scores are
+# rounded here.
+# ---------------------------------------------------------------------------
+
+_SCORE_PARTS_SQL = """
+SELECT *,
+  datediff('day', CAST(last_opened_at AS DATE), {as_of}) AS d_open,
+  CASE WHEN coalesce(num_emails_received_last_30d, 0) > 0
+       THEN CAST(round(CAST(CAST(CAST(num_email_opens_last_30d AS DOUBLE)
+                  / CAST(num_emails_received_last_30d AS DOUBLE) * 100.0 AS VARCHAR)
+                  AS DECIMAL(38,20)), 2) AS DOUBLE)
+       ELSE 0.0 END AS open_rate_pct,
+  coalesce(CAST(round(CAST(CAST((
+      (CASE WHEN last_opened_at IS NULL THEN 0.0
+            WHEN datediff('day', CAST(last_opened_at AS DATE), {as_of}) <= 7 THEN 1.0
+            WHEN datediff('day', CAST(last_opened_at AS DATE), {as_of}) >= 60 THEN 0.0
+            ELSE 1.0 - CAST(datediff('day', CAST(last_opened_at AS DATE), {as_of}) - 7
+                            AS DOUBLE) / 53.0 END) * 0.4
+      + least(greatest(CAST(coalesce(days_active_last_30d, 0) AS DOUBLE) / 30.0, 0.0), 1.0)
+        * 0.3
+      + (CASE WHEN coalesce(num_emails_received_last_30d, 0) = 0 THEN NULL
+              ELSE least(greatest(CAST(coalesce(num_email_opens_last_30d, 0) AS DOUBLE)
+                                  / CAST(num_emails_received_last_30d AS DOUBLE), 0.0), 1.0)
+         END) * 0.2
+      + least(CAST(coalesce(num_unique_web_posts_seen_last_30d, 0) AS DOUBLE) / 8.0, 1.0) * 0.1
+    ) * 100.0 AS VARCHAR) AS DECIMAL(38,20)), 2) AS DOUBLE), 0.0) AS score
+FROM subscription_stats
+"""
+
+ENGAGEMENT_METRICS_SQL = """
+SELECT subscription_id, user_id, open_rate_pct AS email_open_rate_30d_pct,
+       coalesce(num_unique_web_posts_seen_last_30d, 0) AS web_posts_seen_30d,
+       coalesce(num_comments_last_30d, 0) + coalesce(num_shares_last_30d, 0)
+         AS community_actions_30d,
+       CAST(d_open AS INTEGER) AS days_since_open
+FROM (""" + _SCORE_PARTS_SQL + """)
+"""
+
+ENGAGEMENT_SCORE_SQL = """
+SELECT subscription_id, user_id, score AS engagement_score
+FROM (""" + _SCORE_PARTS_SQL + """)
+"""
+
+SUBSCRIBER_PROFILES_SQL = """
+SELECT user_id,
+       upper(nullif(trim(country), '')) AS country,
+       upper(nullif(trim(state), '')) AS state,
+       nullif(trim(city), '') AS city,
+       upper(nullif(trim(subscription_country), '')) AS subscription_country,
+       coalesce(nullif(trim(paid_attribution), ''), nullif(trim(free_attribution), ''),
+                'direct') AS attribution_source,
+       nullif(trim(free_attribution), '') AS free_attribution,
+       nullif(trim(paid_attribution), '') AS paid_attribution,
+       nullif(trim(payment_source), '') AS payment_source,
+       is_paying_regular_member, membership_state,
+       activity_rating - 1 AS activity_rating,
+       num_emails_opened AS num_emails_opened_lifetime,
+       num_email_opens AS num_email_opens_lifetime,
+       subscription_created_at, data_updated_at AS _data_updated_at,
+       open_rate_pct AS email_open_rate_30d_pct,
+       coalesce(num_unique_web_posts_seen_last_30d, 0) AS web_posts_seen_30d,
+       coalesce(num_comments_last_30d, 0) + coalesce(num_shares_last_30d, 0)
+         AS community_actions_30d,
+       CAST(d_open AS INTEGER) AS days_since_open,
+       score AS engagement_score
+FROM (""" + _SCORE_PARTS_SQL + """)
+"""
+
+RENEWAL_USERS_SQL = """
+WITH f AS ({renewal_facts_sql}),
+p AS (""" + SUBSCRIBER_PROFILES_SQL + """),
+u AS (SELECT DISTINCT user_id FROM f)
+SELECT u.user_id, p.* EXCLUDE (user_id)
+FROM u LEFT JOIN p ON p.user_id = u.user_id
+"""
+
+LATEST_PROFILE_PER_USER_SQL = """
+WITH p AS (
+  SELECT s.user_id, s.subscription_id, s.subscription_updated_at,
+         upper(nullif(trim(s.country), '')) AS country,
+         coalesce(nullif(trim(s.paid_attribution), ''), nullif(trim(s.free_attribution), ''),
+                  'direct') AS attribution_source,
+         s.membership_state, s.score AS engagement_score,
+         count(*) OVER (PARTITION BY s.user_id) AS subscriptions,
+         row_number() OVER (PARTITION BY s.user_id
+                            ORDER BY s.subscription_updated_at DESC NULLS LAST,
+                                     s.subscription_id DESC) AS rk
+  FROM (""" + _SCORE_PARTS_SQL + """) s
+)
+SELECT user_id, subscription_id, country, attribution_source, membership_state,
+       engagement_score, CAST(subscriptions AS BIGINT) AS subscriptions
+FROM p WHERE rk = 1
+"""
+
+PROFILES_BY_COUNTRY_SQL = """
+SELECT country, CAST(count(*) AS BIGINT) AS subscriptions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE is_paying_regular_member) AS BIGINT) AS paying,
+       avg(engagement_score) AS avg_engagement_score
+FROM (""" + SUBSCRIBER_PROFILES_SQL + """)
+GROUP BY country
+"""
+
+ENGAGEMENT_SCORE_BANDS_SQL = """
+SELECT CAST(least(floor(score / 10) * 10, 90) AS INTEGER) AS band_start,
+       CAST(count(*) AS BIGINT) AS subscriptions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users
+FROM (""" + _SCORE_PARTS_SQL + """)
+GROUP BY 1
+"""
+
+PUBLICATION_SUBSCRIBER_SUMMARY_SQL = """
+SELECT publication_id, CAST(count(*) AS BIGINT) AS subscriptions,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE is_paying_regular_member) AS BIGINT) AS paying,
+       avg(score) AS avg_engagement_score
+FROM (""" + _SCORE_PARTS_SQL + """)
+GROUP BY publication_id
+"""
+
+ENGAGEMENT_BY_RENEWAL_STATUS_SQL = """
+WITH f AS ({renewal_facts_sql}),
+l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+                                 ORDER BY end_dt DESC, expiring_user_invoice_id) AS rk
+    FROM f) WHERE rk = 1
+),
+t AS (
+  SELECT user_id, period_type,
+         CASE WHEN renewed = 1 THEN 'renewed' WHEN end_dt < {as_of} THEN 'lapsed'
+              ELSE 'upcoming' END AS status
+  FROM l
+),
+p AS (SELECT user_id, engagement_score FROM (""" + SUBSCRIBER_PROFILES_SQL + """))
+SELECT t.period_type, t.status, CAST(count(DISTINCT t.user_id) AS BIGINT) AS users,
+       CAST(count(DISTINCT CASE WHEN EXISTS (SELECT 1 FROM p WHERE p.user_id = t.user_id)
+                                THEN t.user_id END) AS BIGINT) AS profiled_users,
+       avg(p.engagement_score) AS avg_engagement_score
+FROM t LEFT JOIN p ON p.user_id = t.user_id
+GROUP BY t.period_type, t.status
+"""

@@ -427,3 +427,15 @@ def run_source_tests(spark: SparkSession, source_dir: str, target: str | None =
     root = (target or warehouse_root(spark)).rstrip("/") + "/test_failures"
     return quality.run_key_tests(spark, tables, SOURCE_KEYS, root)
 
+
+
+# --- renewal chains -------------------------------------------------------------
+
+def subscription_renewal_chains(spark: SparkSession, source_dir: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Runs of consecutive renewals from each starting term."""
+    from subledger.operators.chains import renewal_chains
+    from subledger.session import checkpoint_root
+    checkpoint_root(spark)
+    valid = rn.valid_invoices(_sources(spark, source_dir).user_invoices)
+    return renewal_chains(rn.renewal_matches(valid, as_of))

@@ -30,6 +30,8 @@ def default_sql_params() -> dict[str, str]:
         "lead_days": str(DEFAULT_LEAD_DAYS),
         "k": "10",
         "start_date": "DATE '2025-01-01'",
+        "first_month": "DATE '2025-01-01'",
+        "last_month": "DATE '2025-12-01'",
         "end_date": "DATE '2025-12-31'",
         "valid_invoices_sql": rn.VALID_INVOICES_SQL,
         "renewal_matches_sql": rn.RENEWAL_MATCHES_SQL,

@@ -34,9 +34,13 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
             raise ValueError(f"not a table identifier: {part!r}")
     root = root or warehouse_root(spark)
     path = table_path(root, namespace, name)
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # One writer per partition value instead of one per (task, value):
+        # adaptive execution splits an oversized value and merges small ones.
+        df_out = df.hint("rebalance", *partition_by)
+        writer = df_out.write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("overwrite")
     writer.parquet(path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     qualified = f"{namespace}.{name}"

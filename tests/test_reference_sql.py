@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from subledger.operators import events, promotions, quality, renewals, revenue
+from subledger.operators import chains, churn, events, promotions, quality, renewals, revenue
+from subledger.operators import subscribers
 from subledger.plans import queries as q
 from subledger.plans.reference import render_sql
 
@@ -49,6 +50,28 @@ CASES = {
     "lapsed_term_return_gap": (q.lapsed_term_return_gap, revenue.LAPSED_TERM_RETURN_GAP_SQL),
     "check_unique": (q.check_unique, quality.CHECK_UNIQUE_SQL),
     "run_source_tests": (q.run_source_tests, quality.RUN_SOURCE_TESTS_SQL),
+    "subscription_renewal_chains": (q.subscription_renewal_chains,
+                                    chains.SUBSCRIPTION_RENEWAL_CHAINS_SQL),
+    "engagement_metrics": (q.engagement_metrics, subscribers.ENGAGEMENT_METRICS_SQL),
+    "engagement_score": (q.engagement_score, subscribers.ENGAGEMENT_SCORE_SQL),
+    "subscriber_profiles": (q.subscriber_profiles, subscribers.SUBSCRIBER_PROFILES_SQL),
+    "renewal_users": (q.renewal_users, subscribers.RENEWAL_USERS_SQL),
+    "latest_profile_per_user": (q.latest_profile_per_user,
+                                subscribers.LATEST_PROFILE_PER_USER_SQL),
+    "profiles_by_country": (q.profiles_by_country, subscribers.PROFILES_BY_COUNTRY_SQL),
+    "engagement_score_bands": (q.engagement_score_bands, subscribers.ENGAGEMENT_SCORE_BANDS_SQL),
+    "publication_subscriber_summary": (q.publication_subscriber_summary,
+                                       subscribers.PUBLICATION_SUBSCRIBER_SUMMARY_SQL),
+    "engagement_by_renewal_status": (q.engagement_by_renewal_status,
+                                     subscribers.ENGAGEMENT_BY_RENEWAL_STATUS_SQL),
+    "monthly_churned_users": (q.monthly_churned_users, churn.MONTHLY_CHURNED_USERS_SQL),
+    "churn_winbacks": (q.churn_winbacks, churn.CHURN_WINBACKS_SQL),
+    "churn_history": (q.churn_history, churn.CHURN_HISTORY_SQL),
+    "invalid_invoice_quarantine": (q.invalid_invoice_quarantine,
+                                   renewals.INVALID_INVOICE_QUARANTINE_SQL),
+    "stage_user_invoices": (q.stage_user_invoices, "SELECT * FROM user_invoices"),
+    "renewal_report_as_of_series": (q.renewal_report_as_of_series,
+                                    renewals.RENEWAL_REPORT_AS_OF_SERIES_SQL),
 }
 
 
