@@ -121,8 +121,19 @@ def renewal_matches(valid: DataFrame, as_of) -> DataFrame:
     several terms. A NULL user never matches. Adds the period type, the end
     month and whether the term ends before ``as_of``.
     """
+    return match_terms_to_winners(valid, renewal_candidates(valid), as_of)
+
+
+def match_terms_to_winners(terms: DataFrame, winners: DataFrame, as_of) -> DataFrame:
+    """Join valid invoices (terms) to the winning renewal of their end day.
+
+    ``winners`` holds one row per (user_id, renewed_date) with
+    ``renewed_at``, ``renewal_user_invoice_id`` and ``renewal_value``. The
+    join is many-to-one on (user, day); the winners side arrives already
+    partitioned by that key when it comes from :func:`renewal_candidates`.
+    """
     t = as_date(as_of)
-    og = valid.select(
+    og = terms.select(
         "user_id", "stripe_subscription_id",
         F.col("user_invoice_id").alias("expiring_user_invoice_id"),
         F.col("invoice_ts").alias("expiring_invoice_at"),
@@ -130,7 +141,9 @@ def renewal_matches(valid: DataFrame, as_of) -> DataFrame:
         "end_dt", "period", "refund_amount",
         F.col("amount_usd").alias("expiring_value"),
     )
-    rn = renewal_candidates(valid).withColumnRenamed("user_id", "renewal_user_id")
+    rn = winners.select(
+        F.col("user_id").alias("renewal_user_id"), "renewed_date", "renewed_at",
+        "renewal_user_invoice_id", "renewal_value")
     joined = og.join(
         rn, (F.col("user_id") == F.col("renewal_user_id"))
         & (F.col("end_dt") == F.col("renewed_date")), "left",
