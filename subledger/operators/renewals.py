@@ -175,6 +175,27 @@ def renewal_facts(matches: DataFrame, as_of) -> DataFrame:
         *RENEWAL_FACT_COLUMNS)
 
 
+def invoices_for_window(invoices: DataFrame, start, stop) -> DataFrame:
+    """Raw invoices that can matter for terms ending in [start, stop).
+
+    Keeps invoices ending in the window (the terms) or dated in it (their
+    renewal candidates). The bounds compare the raw zone-less timestamps with
+    midnight of each date, which is exact for calendar dates and lets the
+    Parquet reader skip row groups outside the window.
+    """
+    lo = F.lit(as_date(start)).cast("timestamp_ntz")
+    hi = F.lit(as_date(stop)).cast("timestamp_ntz")
+    end, begin = F.col("adjusted_end_timestamp"), F.col("timestamp")
+    return invoices.filter(((end >= lo) & (end < hi)) | ((begin >= lo) & (begin < hi)))
+
+
+def report_invoices(invoices: DataFrame, as_of, lookback_months: int = 6,
+                    horizon_months: int = 12) -> DataFrame:
+    """Invoices a renewal report at ``as_of`` reads (see :func:`invoices_for_window`)."""
+    _, hist_from, up_to = _report_window(as_of, lookback_months, horizon_months)
+    return invoices_for_window(invoices, hist_from, up_to)
+
+
 def renewal_facts_from_invoices(invoices: DataFrame, as_of) -> DataFrame:
     """Raw invoices to renewal facts in one plan."""
     return renewal_facts(renewal_matches(valid_invoices(invoices), as_of), as_of)

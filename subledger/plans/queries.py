@@ -84,6 +84,13 @@ def _facts(src: Sources, as_of) -> DataFrame:
     return rn.renewal_facts_from_invoices(src.user_invoices, as_of)
 
 
+def _report_facts(src: Sources, as_of, lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+                  horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
+    """Facts for the report windows only, pruned at the scan."""
+    invoices = rn.report_invoices(src.user_invoices, as_of, lookback_months, horizon_months)
+    return rn.renewal_facts_from_invoices(invoices, as_of)
+
+
 def renewal_matches(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each valid invoice paired with the invoice that renewed it."""
     return rn.renewal_matches(rn.valid_invoices(_sources(spark, source_dir).user_invoices), as_of)
@@ -102,20 +109,22 @@ def latest_renewal(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) ->
 def renewal_history(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     lookback_months: int = DEFAULT_LOOKBACK_MONTHS) -> DataFrame:
     """Recent renewal outcomes per month and period type."""
-    return rn.renewal_history(_facts(_sources(spark, source_dir), as_of), as_of, lookback_months)
+    facts = _report_facts(_sources(spark, source_dir), as_of, lookback_months, 0)
+    return rn.renewal_history(facts, as_of, lookback_months)
 
 
 def upcoming_renewals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                       horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
     """Upcoming unrefunded renewals per month and period type."""
-    return rn.upcoming_renewals(_facts(_sources(spark, source_dir), as_of), as_of, horizon_months)
+    facts = _report_facts(_sources(spark, source_dir), as_of, 0, horizon_months)
+    return rn.upcoming_renewals(facts, as_of, horizon_months)
 
 
 def renewal_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                    lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
                    horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
     """The monthly renewal report (the flagship query)."""
-    facts = _facts(_sources(spark, source_dir), as_of)
+    facts = _report_facts(_sources(spark, source_dir), as_of, lookback_months, horizon_months)
     return rn.renewal_report(facts, as_of, lookback_months, horizon_months)
 
 
@@ -123,7 +132,7 @@ def approx_renewal_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
                           lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
                           horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
     """The renewal report with sketch-based user counts."""
-    facts = _facts(_sources(spark, source_dir), as_of)
+    facts = _report_facts(_sources(spark, source_dir), as_of, lookback_months, horizon_months)
     return rn.approx_renewal_report(facts, as_of, lookback_months, horizon_months)
 
 
@@ -131,7 +140,7 @@ def expected_upcoming_revenue(spark: SparkSession, source_dir: str, as_of=DEFAUL
                               lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
                               horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
     """Upcoming dollars weighted by the trailing renewal rate."""
-    facts = _facts(_sources(spark, source_dir), as_of)
+    facts = _report_facts(_sources(spark, source_dir), as_of, lookback_months, horizon_months)
     return rn.expected_upcoming_revenue(facts, as_of, lookback_months, horizon_months)
 
 
