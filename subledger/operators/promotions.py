@@ -250,9 +250,17 @@ def promo_outcomes(first_term: DataFrame, monthly_switch: DataFrame, as_of) -> D
 
 def promo_outcomes_for(renewal_facts: DataFrame, coupon_facts_df: DataFrame, as_of,
                        coupon_id, promo_price=75, override_user_ids=(),
-                       lead_days: int = 45) -> DataFrame:
-    """Cohort, first term, monthly switch and outcome for one promotion."""
+                       lead_days: int = 45, materialize: bool = True) -> DataFrame:
+    """Cohort, first term, monthly switch and outcome for one promotion.
+
+    The cohort's fact rows feed both the first-term pick and the monthly
+    switch; with ``materialize`` they are checkpointed once (to the session's
+    checkpoint folder) so neither consumer recomputes the fact and
+    redemption pipelines behind them.
+    """
     cohort = promo_cohort_renewals(renewal_facts, coupon_facts_df, coupon_id)
+    if materialize:
+        cohort = cohort.checkpoint(eager=True)
     first = promo_first_term(cohort, promo_price, override_user_ids)
     switch = promo_monthly_switch(cohort, first, lead_days)
     return promo_outcomes(first, switch, as_of)

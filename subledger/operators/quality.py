@@ -23,6 +23,21 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.filter(F.col(column).isNull())
 
 
+def key_test_counts(df: DataFrame, column: str) -> DataFrame:
+    """Both key tests of one column from a single aggregation.
+
+    Grouping by the column puts NULL keys in a group of their own, so one
+    shuffle yields the NULL row count (not-null failures) and the number of
+    non-NULL values seen more than once (unique failures).
+    """
+    per_value = df.groupBy(F.col(column).alias("__k")).agg(F.count(F.lit(1)).alias("n"))
+    return per_value.agg(
+        F.coalesce(F.sum(F.when(F.col("__k").isNull(), F.col("n"))), F.lit(0))
+         .cast("bigint").alias("not_null"),
+        F.count(F.when(F.col("__k").isNotNull() & (F.col("n") > 1), 1))
+         .cast("bigint").alias("unique"))
+
+
 def run_key_tests(spark: SparkSession, tables: dict[str, DataFrame],
                   keys: tuple[tuple[str, str], ...], failures_root: str | None = None
                   ) -> DataFrame:
@@ -30,26 +45,22 @@ def run_key_tests(spark: SparkSession, tables: dict[str, DataFrame],
 
     Returns one row per (table, column, test) with the number of failures
     (repeated non-NULL values for 'unique', NULL rows for 'not_null') and
-    whether it passed. With ``failures_root`` the failing rows of every test
-    are written under it (one folder per test) for inspection, and the counts
-    are read back from what was written.
+    whether it passed. With ``failures_root`` the failing rows of each failed
+    test are written under it (one folder per test) for inspection.
     """
     rows = []
     for table, column in keys:
         df = tables[table]
-        for test, failing in (("unique", check_unique(df, column)),
-                              ("not_null", check_not_null(df, column))):
-            if failures_root:
+        counts = key_test_counts(df, column).first()
+        for test, failing in (("unique", check_unique), ("not_null", check_not_null)):
+            failures = int(counts[test])
+            if failures and failures_root:
                 path = f"{failures_root.rstrip('/')}/{table}__{column}__{test}"
-                failing.write.mode("overwrite").parquet(path)
-                failing = spark.read.parquet(path)
-            rows.append(failing.agg(F.count(F.lit(1)).alias("failures")).select(
-                F.lit(table).alias("source_table"), F.lit(column).alias("column_name"),
-                F.lit(test).alias("test"), "failures"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.withColumn("passed", F.col("failures") == 0)
+                failing(df, column).write.mode("overwrite").parquet(path)
+            rows.append((table, column, test, failures, failures == 0))
+    return spark.createDataFrame(
+        rows, "source_table string, column_name string, test string, failures bigint, "
+              "passed boolean")
 
 
 CHECK_UNIQUE_SQL = """

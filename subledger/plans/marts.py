@@ -26,7 +26,7 @@ from subledger.plans.params import (
     DEFAULT_PROMO_PRICE,
 )
 from subledger.plans.tables import publish_table, table_path, warehouse_root
-from subledger.session import apply_job_settings
+from subledger.session import apply_job_settings, checkpoint_root
 from subledger.sources import SOURCE_KEYS, Sources, register_staged_views
 
 log = logging.getLogger("subledger.marts")
@@ -128,6 +128,7 @@ def write_promo_outcomes(spark: SparkSession, facts: DataFrame, coupon_facts: Da
                          promo_price=DEFAULT_PROMO_PRICE, override_user_ids=(),
                          lead_days: int = DEFAULT_LEAD_DAYS) -> DataFrame:
     """reports.rpt_coupons_performance for one promotion."""
+    checkpoint_root(spark)
     coupon = coupon_id if coupon_id is not None else most_redeemed_coupon(coupon_facts)
     outcomes = promo.promo_outcomes_for(facts, coupon_facts, as_of, coupon, promo_price,
                                         override_user_ids, lead_days)

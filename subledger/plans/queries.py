@@ -206,13 +206,14 @@ def _coupon_facts(src: Sources) -> DataFrame:
 def _promo_coupon(coupon_facts_df: DataFrame, coupon_id):
     """The coupon to analyse: the one given, else the most-redeemed one.
 
-    The default stays lazy: a one-row frame (bounded by ``limit(1)``) that
-    the cohort filter joins, so the event log is not scanned an extra time.
+    The default is resolved once, as a single value, so the cohort plan holds
+    one copy of the redemption pipeline rather than a second one feeding a
+    join.
     """
     if coupon_id is not None:
         return coupon_id
-    per = coupon_facts_df.groupBy("coupon_id").agg(F.count(F.lit(1)).alias("redeemers"))
-    return per.orderBy(F.desc("redeemers"), F.asc("coupon_id")).limit(1).select("coupon_id")
+    from subledger.plans.marts import most_redeemed_coupon
+    return most_redeemed_coupon(coupon_facts_df)
 
 
 def coupon_redemptions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -260,9 +261,12 @@ def promo_monthly_switch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
                          coupon_id: str | None = None, promo_price=DEFAULT_PROMO_PRICE,
                          override_user_ids=(), lead_days: int = DEFAULT_LEAD_DAYS) -> DataFrame:
     """Promo users' monthly terms from shortly before the promo term ends."""
+    from subledger.session import checkpoint_root
+    checkpoint_root(spark)
     src = _sources(spark, source_dir)
     cf = _coupon_facts(src)
     cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, _promo_coupon(cf, coupon_id))
+    cohort = cohort.checkpoint(eager=True)
     first = promo.promo_first_term(cohort, promo_price, override_user_ids)
     return promo.promo_monthly_switch(cohort, first, lead_days)
 
@@ -271,6 +275,8 @@ def promo_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                    coupon_id: str | None = None, promo_price=DEFAULT_PROMO_PRICE,
                    override_user_ids=(), lead_days: int = DEFAULT_LEAD_DAYS) -> DataFrame:
     """What each promo user did when the discounted year ended."""
+    from subledger.session import checkpoint_root
+    checkpoint_root(spark)
     src = _sources(spark, source_dir)
     cf = _coupon_facts(src)
     return promo.promo_outcomes_for(_facts(src, as_of), cf, as_of, _promo_coupon(cf, coupon_id),
