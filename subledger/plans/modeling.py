@@ -12,9 +12,9 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +49,15 @@ _STATS_FLAGS = (
 )
 
 
+# Categorical snapshot columns, cleaned (trimmed, blank to NULL, lower-cased)
+# and one-hot encoded for the churn model.
+_STATS_CATEGORIES = (
+    "membership_state", "subscription_type", "subscription_interval", "payment_source",
+    "paid_attribution", "free_attribution", "country", "state", "locale", "time_zone",
+    "stripe_plan_name", "stripe_plan_currency", "sections_enabled",
+)
+
+
 def _stats_features(stats: DataFrame, as_of) -> tuple[DataFrame, list[str]]:
     t = as_date(as_of)
     cols = [F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f_{c}")
@@ -60,6 +69,8 @@ def _stats_features(stats: DataFrame, as_of) -> tuple[DataFrame, list[str]]:
     cols += [F.coalesce(F.datediff(F.lit(t), F.to_date(c)).cast("double"), F.lit(-1.0)).alias(a)
              for c, a in age]
     cols.append(subs.engagement_score(t).alias("f_engagement_score"))
+    cols += [F.coalesce(F.lower(F.nullif(F.trim(c), F.lit(""))), F.lit("(none)")).alias(f"c_{c}")
+             for c in _STATS_CATEGORIES]
     out = stats.select("subscription_id", "user_id", *cols)
     return out, [c for c in out.columns if c.startswith(("f_", "c_"))]
 
@@ -69,34 +80,47 @@ def _fold(key: str):
 
 
 def _model(features: list[str]) -> Pipeline:
-    categorical = [f for f in features if f.startswith("c_")]
-    numeric = [f for f in features if not f.startswith("c_")]
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
-                for c in categorical]
+    """Gradient-boosted trees over numeric features (renewal likelihood)."""
     return Pipeline(stages=[
-        *indexers,
-        VectorAssembler(inputCols=numeric + [f"{c}_idx" for c in categorical],
-                        outputCol="features", handleInvalid="keep"),
+        VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep"),
         GBTClassifier(labelCol="label", featuresCol="features", maxIter=20, maxDepth=4,
                       seed=7),
     ])
 
 
+def _linear_model(features: list[str]) -> Pipeline:
+    """Elastic-net logistic regression over scaled numeric and one-hot
+    categorical features (churn propensity)."""
+    categorical = [f for f in features if f.startswith("c_")]
+    numeric = [f for f in features if not f.startswith("c_")]
+    index = [f"{c}_idx" for c in categorical]
+    onehot = [f"{c}_vec" for c in categorical]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=categorical, outputCols=index, handleInvalid="keep"),
+        OneHotEncoder(inputCols=index, outputCols=onehot, handleInvalid="keep"),
+        VectorAssembler(inputCols=numeric + onehot, outputCol="raw_features",
+                        handleInvalid="keep"),
+        StandardScaler(inputCol="raw_features", outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
+                           regParam=0.05, elasticNetParam=0.5),
+    ])
+
+
 def _score(model, df: DataFrame) -> DataFrame:
     scored = model.transform(df).withColumn(
         "score", vector_to_array(F.col("probability"))[1])
     extra = [c for c in scored.columns
-             if c in ("features", "rawPrediction", "probability", "prediction")
-             or c.endswith("_idx")]
+             if c in ("features", "raw_features", "rawPrediction", "probability", "prediction")
+             or c.endswith(("_idx", "_vec"))]
     return scored.drop(*extra)
 
 
-def cross_fit(labelled: DataFrame, key: str, features: list[str]) -> DataFrame:
+def cross_fit(labelled: DataFrame, key: str, features: list[str], make=_model) -> DataFrame:
     """Score every labelled row with a model trained on the other folds."""
     data = labelled.withColumn("__fold", _fold(key))
     parts = []
     for k in range(FOLDS):
-        model = _model(features).fit(data.filter(F.col("__fold") != k))
+        model = make(features).fit(data.filter(F.col("__fold") != k))
         parts.append(_score(model, data.filter(F.col("__fold") == k)))
     out = parts[0]
     for p in parts[1:]:
@@ -125,7 +149,7 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 
     The label is 1 when any churn record of the same user carries a churn
     time. Features are the snapshot's engagement counters, billing amounts,
-    flags, ages and the engagement score.
+    flags, ages, the engagement score and cleaned categorical attributes.
     """
     apply_job_settings(spark)
     src = Sources(spark, source_dir)
@@ -137,9 +161,9 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     data = (feats.join(churned, F.col("user_id") == F.col("churned_user"), "left")
             .withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
             .drop("churned_user"))
-    scored = cross_fit(data, "subscription_id", names)
+    scored = cross_fit(data, "subscription_id", names, _linear_model)
     auc = held_out_auc(scored)
-    _save(spark, _model(names).fit(data), "churn_propensity", auc, target)
+    _save(spark, _linear_model(names).fit(data), "churn_propensity", auc, target)
     return scored.select("subscription_id", "user_id",
                          F.col("label").cast("int").alias("churn_label"),
                          F.col("score").alias("churn_score"))
