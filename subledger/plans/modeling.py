@@ -170,10 +170,14 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
 
 
 def _term_features(facts: DataFrame, stats: DataFrame, as_of) -> tuple[DataFrame, list[str]]:
-    """Per fact row: the term itself, the user's earlier terms and their profile."""
+    """Per fact row: the term itself, the user's earlier terms and their profile.
+
+    Earlier terms are those ending on an earlier day. They are counted from
+    per-(user, end day) totals with a running sum over days, so a user's
+    window holds at most one row per calendar day however many terms the
+    user has.
+    """
     t = as_date(as_of)
-    earlier = (Window.partitionBy("user_id").orderBy("end_dt", "expiring_user_invoice_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
     expired_before = (F.col("end_dt") < F.lit(t))
     rows = facts.select(
         "expiring_user_invoice_id", "user_id", "end_dt", "renewed",
@@ -183,10 +187,18 @@ def _term_features(facts: DataFrame, stats: DataFrame, as_of) -> tuple[DataFrame
         F.month("end_dt").cast("double").alias("f_end_month_of_year"),
         F.datediff("end_dt", "expiring_invoice_dt").cast("double").alias("f_term_days"),
         expired_before.alias("__expired"))
-    hist = rows.withColumn("f_prior_terms", F.count(F.lit(1)).over(earlier).cast("double")) \
-        .withColumn("f_prior_renewals",
-                    F.coalesce(F.sum(F.when(F.col("__expired"), F.col("renewed")))
-                               .over(earlier), F.lit(0)).cast("double"))
+    per_day = rows.groupBy(F.col("user_id").alias("d_user"), F.col("end_dt").alias("d_day")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(F.col("__expired"), F.col("renewed")).otherwise(0)).alias("r"))
+    earlier = (Window.partitionBy("d_user").orderBy("d_day")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    per_day = per_day.select(
+        "d_user", "d_day",
+        F.coalesce(F.sum("n").over(earlier), F.lit(0)).cast("double").alias("f_prior_terms"),
+        F.coalesce(F.sum("r").over(earlier), F.lit(0)).cast("double")
+         .alias("f_prior_renewals"))
+    hist = rows.join(per_day, (F.col("user_id").eqNullSafe(F.col("d_user")))
+                     & (F.col("end_dt") == F.col("d_day")), "left").drop("d_user", "d_day")
     per_user = stats.filter(F.col("user_id").isNotNull()).groupBy(
         F.col("user_id").alias("s_user")).agg(
         F.avg(subs.engagement_score(t)).alias("f_engagement_score"),
