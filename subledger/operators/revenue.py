@@ -70,23 +70,56 @@ def active_paid_users_daily(spark: SparkSession, valid: DataFrame, start_date,
                             end_date) -> DataFrame:
     """Distinct users holding an unrefunded term on each day of a range.
 
-    Each term is expanded only to the days of the range it covers
-    (``invoice_dt <= D < end_dt``), so work grows with the range, not with
-    term length; the per-day distinct count pre-reduces (day, user) pairs
-    map-side. Days without users appear with 0.
+    A user is active on day D when any of their terms has
+    ``invoice_dt <= D < end_dt``. Computed as an exact sweep instead of
+    expanding terms into days:
+
+    1. each term adds +1 to its user's coverage on its start day and -1 on
+       its end day, summed per (user, day) with partial aggregation;
+    2. a running sum over each user's boundary days gives the coverage after
+       each boundary; since a user has at most one row per calendar day, no
+       user's window grows with its number of terms;
+    3. a user turns active (+1) when coverage rises from 0 and inactive (-1)
+       when it falls back to 0; these are summed per day;
+    4. a running total over the days (a few thousand rows) gives the active
+       users on each boundary day, carried forward to the days in between.
+
+    Days without users appear with 0.
     """
+    from pyspark.sql import Window
+
     lo, hi = as_date(start_date), as_date(end_date)
-    days = F.sequence(F.greatest(F.col("invoice_dt"), F.lit(lo)),
-                      F.least(F.date_sub(F.col("end_dt"), 1), F.lit(hi)))
-    covered = (valid.filter(F.col("refund_amount").isNull() & F.col("user_id").isNotNull()
-                            & (F.col("invoice_dt") <= F.lit(hi)) & (F.col("end_dt") > F.lit(lo))
-                            & (F.col("end_dt") > F.col("invoice_dt")))
-               .select("user_id", F.explode(days).alias("day")))
-    counts = covered.groupBy("day").agg(F.countDistinct("user_id").alias("active_users"))
+    terms = valid.filter(F.col("refund_amount").isNull() & F.col("user_id").isNotNull()
+                         & (F.col("end_dt") > F.col("invoice_dt"))
+                         & (F.col("invoice_dt") <= F.lit(hi)))
+    deltas = (terms.select("user_id", F.col("invoice_dt").alias("day"), F.lit(1).alias("d"))
+              .unionByName(terms.select("user_id", F.col("end_dt").alias("day"),
+                                        F.lit(-1).alias("d")))
+              .groupBy("user_id", "day").agg(F.sum("d").alias("d")))
+    upto = Window.partitionBy("user_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, 0)
+    coverage = deltas.withColumn("after", F.sum("d").over(upto)).withColumn(
+        "before", F.col("after") - F.col("d"))
+    change = (F.when((F.col("before") == 0) & (F.col("after") > 0), 1)
+              .when((F.col("before") > 0) & (F.col("after") == 0), -1).otherwise(0))
+    per_day = (coverage.select("day", change.alias("c")).filter(F.col("c") != 0)
+               .groupBy("day").agg(F.sum("c").alias("c")))
+    # One row per boundary day across all users: a small frame ordered once.
+    running = per_day.select(
+        "day", F.sum("c").over(Window.orderBy("day").rowsBetween(
+            Window.unboundedPreceding, 0)).alias("active"))
     calendar = spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("day"))
-    return calendar.join(counts, "day", "left").select(
-        "day", F.coalesce(F.col("active_users"), F.lit(0)).cast("bigint").alias("active_users"))
+        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("cal_day"))
+    # Each calendar day takes the total of the latest boundary day on or
+    # before it, carried forward over the union of both (a few thousand rows).
+    timeline = (calendar.select(F.col("cal_day").alias("day"), F.lit(None).cast("bigint")
+                                .alias("active"), F.lit(1).alias("is_cal"))
+                .unionByName(running.select("day", F.col("active").cast("bigint"),
+                                            F.lit(0).alias("is_cal"))))
+    carry = Window.orderBy("day", "is_cal").rowsBetween(Window.unboundedPreceding, 0)
+    filled = timeline.withColumn("active", F.last("active", ignorenulls=True).over(carry))
+    return filled.filter(F.col("is_cal") == 1).select(
+        "day", F.coalesce(F.col("active"), F.lit(0)).cast("bigint").alias("active_users"))
 
 
 def first_term_retention_by_cohort(matches: DataFrame, as_of) -> DataFrame:
