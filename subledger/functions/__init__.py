@@ -58,9 +58,9 @@ def month_start(c) -> Column:
     return F.trunc(_col(c), "month")
 
 
-def period_type(c) -> Column:
-    """'annual' above the annual threshold, otherwise (NULL included) 'monthly'."""
-    return F.when(_col(c) > F.lit(ANNUAL_PERIOD_THRESHOLD), F.lit("annual")).otherwise(
+def period_type(c, threshold: int = ANNUAL_PERIOD_THRESHOLD) -> Column:
+    """'annual' above the threshold (seconds), otherwise (NULL included) 'monthly'."""
+    return F.when(_col(c) > F.lit(int(threshold)), F.lit("annual")).otherwise(
         F.lit("monthly"))
 
 

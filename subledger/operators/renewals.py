@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions import (
+    ANNUAL_PERIOD_THRESHOLD,
     MONEY_TOTAL,
     add_months,
     as_date,
@@ -112,7 +113,8 @@ def renewal_candidates(valid: DataFrame) -> DataFrame:
     )
 
 
-def renewal_matches(valid: DataFrame, as_of) -> DataFrame:
+def renewal_matches(valid: DataFrame, as_of,
+                    annual_threshold: int = ANNUAL_PERIOD_THRESHOLD) -> DataFrame:
     """Pair every valid invoice with the invoice that renewed it, if any.
 
     One row per valid invoice. The renewal is the user's earliest invoice
@@ -121,10 +123,11 @@ def renewal_matches(valid: DataFrame, as_of) -> DataFrame:
     several terms. A NULL user never matches. Adds the period type, the end
     month and whether the term ends before ``as_of``.
     """
-    return match_terms_to_winners(valid, renewal_candidates(valid), as_of)
+    return match_terms_to_winners(valid, renewal_candidates(valid), as_of, annual_threshold)
 
 
-def match_terms_to_winners(terms: DataFrame, winners: DataFrame, as_of) -> DataFrame:
+def match_terms_to_winners(terms: DataFrame, winners: DataFrame, as_of,
+                           annual_threshold: int = ANNUAL_PERIOD_THRESHOLD) -> DataFrame:
     """Join valid invoices (terms) to the winning renewal of their end day.
 
     ``winners`` holds one row per (user_id, renewed_date) with
@@ -153,7 +156,7 @@ def match_terms_to_winners(terms: DataFrame, winners: DataFrame, as_of) -> DataF
         "user_id", "stripe_subscription_id", "expiring_user_invoice_id",
         "expiring_invoice_at", "expiring_invoice_dt", "end_dt",
         month_start("end_dt").alias("end_month"),
-        period_type("period").alias("period_type"),
+        period_type("period", annual_threshold).alias("period_type"),
         "expiring_value", "refund_amount", "renewal_user_invoice_id", "renewal_value",
         "renewed_at", "renewed_date",
         F.when(F.col("renewal_user_invoice_id").isNotNull(), 1).otherwise(0)

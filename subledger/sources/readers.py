@@ -45,14 +45,22 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 class Sources:
-    """Lazy access to the five extracts of one source folder."""
+    """Lazy access to the five extracts of one source folder.
+
+    Each extract is read once per ``Sources``: a job that uses a table in
+    several operators lists its files once and hands Spark the same relation,
+    which also lets identical sub-plans share their shuffles.
+    """
 
     def __init__(self, spark: SparkSession, source_dir: str):
         self.spark = spark
         self.source_dir = source_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        return read_source(self.spark, self.source_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_source(self.spark, self.source_dir, name)
+        return self._frames[name]
 
     @property
     def user_invoices(self) -> DataFrame:
