@@ -229,3 +229,22 @@ def build_all_marts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     counts = [(f"{ns}.{name}", _read_table(spark, root, (ns, name)).count())
               for ns, name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def _build_all_marts_sql() -> str:
+    from subledger.operators import subscribers
+    parts = [
+        ("core.fct_subscription_renewals", rn.RENEWAL_FACTS_SQL),
+        ("core.fct_user_coupons", promo.COUPON_FACTS_SQL),
+        ("core.dim_subscription_renewal_users", subscribers.RENEWAL_USERS_SQL),
+        ("reports.rpt_subscription_renewals", rn.RENEWAL_REPORT_SQL),
+        ("reports.rpt_upcoming_annual_renewals_by_price", promo.UPCOMING_ANNUAL_BY_PRICE_SQL),
+        ("reports.rpt_coupons_performance", promo.PROMO_OUTCOMES_SQL),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) "
+        "AS row_count" for name, sql in parts)
+
+
+# Reference SQL (DuckDB dialect): the row count of each published table.
+BUILD_ALL_MARTS_SQL = _build_all_marts_sql()

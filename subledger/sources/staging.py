@@ -123,3 +123,32 @@ def register_staged_views(spark: SparkSession, sources) -> list[str]:
     for name, df in staged.items():
         df.createOrReplaceTempView(name)
     return list(staged)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the staged views, built from the column
+# orders above.
+# ---------------------------------------------------------------------------
+
+def _select_list(columns, renames: dict[str, str]) -> str:
+    return ", ".join(renames.get(c, c) for c in columns)
+
+
+STAGE_SUBSCRIPTION_EVENTS_SQL = "SELECT id AS event_id, * EXCLUDE (id) FROM subscription_events"
+
+STAGE_COUPONS_SQL = "SELECT " + _select_list(STAGED_COUPON_COLUMNS, {
+    "coupon_id": "id AS coupon_id",
+    "_data_updated_at": "data_updated_at AS _data_updated_at",
+}) + " FROM coupons"
+
+STAGE_CHURNED_SUBSCRIPTIONS_SQL = "SELECT " + _select_list(STAGED_CHURN_COLUMNS, {
+    "churn_dt": "last_seen_dt AS churn_dt",
+    "churn_at": "last_seen_at AS churn_at",
+    "_data_updated_at": "data_updated_at AS _data_updated_at",
+}) + " FROM churned_subscriptions"
+
+STAGE_SUBSCRIPTION_STATS_SQL = "SELECT " + _select_list(STAGED_STATS_COLUMNS, {
+    "activity_rating_src": "activity_rating AS activity_rating_src",
+    "activity_rating": "activity_rating - 1 AS activity_rating",
+    "_data_updated_at": "data_updated_at AS _data_updated_at",
+}) + " FROM subscription_stats"

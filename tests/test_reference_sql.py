@@ -7,7 +7,8 @@ import pytest
 from compare import assert_same_rows
 from subledger.operators import chains, churn, events, promotions, quality, renewals, revenue
 from subledger.operators import subscribers
-from subledger.plans import queries as q
+from subledger.plans import marts, queries as q
+from subledger.sources import staging
 from subledger.plans.reference import render_sql
 
 CASES = {
@@ -72,6 +73,13 @@ CASES = {
     "stage_user_invoices": (q.stage_user_invoices, "SELECT * FROM user_invoices"),
     "renewal_report_as_of_series": (q.renewal_report_as_of_series,
                                     renewals.RENEWAL_REPORT_AS_OF_SERIES_SQL),
+    "stage_subscription_events": (q.stage_subscription_events,
+                                  staging.STAGE_SUBSCRIPTION_EVENTS_SQL),
+    "stage_coupons": (q.stage_coupons, staging.STAGE_COUPONS_SQL),
+    "stage_churned_subscriptions": (q.stage_churned_subscriptions,
+                                    staging.STAGE_CHURNED_SUBSCRIPTIONS_SQL),
+    "stage_subscription_stats": (q.stage_subscription_stats, staging.STAGE_SUBSCRIPTION_STATS_SQL),
+    "build_all_marts": (marts.build_all_marts, marts.BUILD_ALL_MARTS_SQL),
 }
 
 
