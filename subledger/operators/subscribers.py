@@ -17,7 +17,6 @@ from subledger.functions import (
     clamp_strict,
     clean_code,
     date_lit,
-    first_per_group,
 )
 from subledger.sources.staging import stage_subscription_stats
 

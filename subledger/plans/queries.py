@@ -8,7 +8,6 @@ a DataFrame. Nothing is collected to the driver except single scalars.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subledger.operators import churn as churn_ops
 from subledger.operators import events as event_ops

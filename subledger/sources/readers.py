@@ -44,22 +44,41 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(source_path(source_dir, name)), name)
 
 
-class Sources:
-    """Lazy access to the five extracts of one source folder.
+def read_table_source(spark: SparkSession, identifier: str, name: str) -> DataFrame:
+    """Read one source from a catalog table and conform it to its schema."""
+    return conform(spark.table(identifier), name)
+
 
-    Each extract is read once per ``Sources``: a job that uses a table in
-    several operators lists its files once and hands Spark the same relation,
-    which also lets identical sub-plans share their shuffles.
+class Sources:
+    """Lazy access to the five source extracts.
+
+    Sources come from a folder holding one Parquet file per extract, or from
+    catalog tables: ``tables`` maps a logical source name (``user_invoices``,
+    ``subscription_events``, ...) to a table identifier such as
+    ``billing.user_invoices``. Each extract is read once per
+    ``Sources``: a job that uses a table in several operators lists its files
+    once and hands Spark the same relation, which also lets identical
+    sub-plans share their shuffles.
     """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str | None = None,
+                 tables: dict[str, str] | None = None):
+        if source_dir is None and not tables:
+            raise ValueError("give a source folder or a map of catalog tables")
         self.spark = spark
         self.source_dir = source_dir
+        self.tables = dict(tables or {})
         self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = read_source(self.spark, self.source_dir, name)
+            if name in self.tables:
+                frame = read_table_source(self.spark, self.tables[name], name)
+            elif self.source_dir is not None:
+                frame = read_source(self.spark, self.source_dir, name)
+            else:
+                raise KeyError(f"no table given for source {name!r}")
+            self._frames[name] = frame
         return self._frames[name]
 
     @property

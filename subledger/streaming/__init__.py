@@ -13,6 +13,7 @@ if the batch is replayed after a failure, so each epoch lands exactly once.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -32,14 +33,59 @@ def _epoch_writer(target: str):
     return write
 
 
+SNAPSHOT = "upto"
+
+
+def _snapshot_root(target: str) -> str:
+    return f"{target.rstrip('/')}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, target: str):
+    """(epoch covered, rows) of the newest compacted snapshot, or (None, None)."""
+    try:
+        snaps = spark.read.parquet(_snapshot_root(target))
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
+            return None, None
+        raise
+    upto = snaps.agg(F.max(SNAPSHOT)).first()[0]
+    if upto is None:
+        return None, None
+    return upto, snaps.filter(F.col(SNAPSHOT) == upto).drop(SNAPSHOT)
+
+
 def read_upserted(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The latest value of every key of a merge-on-read result table."""
-    df = spark.read.parquet(target)
-    cols = [c for c in df.columns if c not in keys and c != EPOCH]
-    latest = first_per_group(df, keys, [-F.col(EPOCH)], cols)
+    """The latest value of every key of a merge-on-read result table.
+
+    Reads the newest compacted snapshot (if any) and only the epochs written
+    after it, then keeps each key's row from the latest epoch.
+    """
+    upto, snapshot = _latest_snapshot(spark, target)
+    epochs = spark.read.parquet(target)
+    cols = [c for c in epochs.columns if c not in keys and c != EPOCH]
+    if upto is not None:
+        epochs = epochs.filter(F.col(EPOCH) > F.lit(upto)).unionByName(
+            snapshot.select(*keys, *cols, F.lit(upto).cast(epochs.schema[EPOCH].dataType)
+                            .alias(EPOCH)))
+    latest = first_per_group(epochs, keys, [-F.col(EPOCH)], cols)
     return latest.select(*keys, *cols)
 
 
+def compact_upserted(spark: SparkSession, target: str, keys: list[str]) -> int | None:
+    """Fold every epoch written so far into one snapshot of the latest rows.
+
+    The snapshot goes to ``<target>_snapshots/upto=<last epoch>``; readers
+    then skip the epochs it covers. Epoch folders are left in place, for the
+    table's retention policy to remove. Returns the epoch covered.
+    """
+    last = spark.read.parquet(target).agg(F.max(EPOCH)).first()[0]
+    if last is None:
+        return None
+    current = read_upserted(spark, target, keys)
+    current.write.mode("overwrite").parquet(f"{_snapshot_root(target)}/{SNAPSHOT}={int(last)}")
+    return int(last)
+
+
 def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = spark.read.parquet(source_dir).schema
     raw = spark.readStream.schema(schema).option("maxFilesPerTrigger", 64).parquet(source_dir)

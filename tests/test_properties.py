@@ -136,3 +136,40 @@ def test_facts_equal_the_union_of_date_slices(spark, sf001):
                                   & (F.col("end_month") >= this_month) & (F.col("renewed") == 0)))
         ).distinct().select(*facts.columns)
         assert facts.exceptAll(slices).count() == 0 and slices.exceptAll(facts).count() == 0
+
+
+def test_catalog_sources_read_like_folders(spark, sf001):
+    import os
+    names = ("user_invoices", "subscription_events", "coupons")
+    for n in names:
+        spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).createOrReplaceTempView(
+            f"src_{n}")
+    catalog = Sources(spark, tables={n: f"src_{n}" for n in names})
+    folder = Sources(spark, sf001)
+    as_of = "2025-12-31"
+    a = renewals.renewal_report(
+        renewals.renewal_facts_from_invoices(catalog.user_invoices, as_of), as_of)
+    b = renewals.renewal_report(
+        renewals.renewal_facts_from_invoices(folder.user_invoices, as_of), as_of)
+    assert a.collect() == b.collect()
+
+
+def test_compacted_snapshot_reads_like_the_epochs(spark, tmp_path):
+    from subledger import streaming
+    target = str(tmp_path / "result")
+    batches = [
+        [(1, "a", 1), (2, "b", 5)],
+        [(1, "a", 3), (3, "c", 1)],
+        [(2, "b", 6)],
+    ]
+    for epoch, rows in enumerate(batches):
+        spark.createDataFrame(rows, "user_id bigint, coupon_id string, n bigint") \
+            .write.parquet(f"{target}/epoch={epoch}")
+    expected = {(1, "a", 3), (2, "b", 6), (3, "c", 1)}
+    keys = ["user_id", "coupon_id"]
+    assert {tuple(r) for r in streaming.read_upserted(spark, target, keys).collect()} == expected
+    assert streaming.compact_upserted(spark, target, keys) == 2
+    spark.createDataFrame([(3, "c", 9)], "user_id bigint, coupon_id string, n bigint") \
+        .write.parquet(f"{target}/epoch=3")
+    got = {tuple(r) for r in streaming.read_upserted(spark, target, keys).collect()}
+    assert got == {(1, "a", 3), (2, "b", 6), (3, "c", 9)}
