@@ -109,20 +109,27 @@ def ratio(num, den) -> Column:
 
 # --- rows -----------------------------------------------------------------
 
-def first_per_group(df: DataFrame, keys: list[str], order: list[Column],
+def first_per_group(df: DataFrame, keys: list[str], order: list,
                     columns: list[str] | None = None) -> DataFrame:
     """Keep one row per key: the one with the smallest ``order`` tuple.
 
-    Written as a hash aggregation of ``min(struct(order..., row...))``, so
-    each map task pre-reduces its groups before the shuffle; one hot key
-    cannot pile its rows into a single sort the way a window would.
-    Ordering compares NULL as smallest.
+    ``order`` holds column names or expressions; a name that is also an
+    output column is carried once. Written as an aggregation of
+    ``min(struct(order..., row...))`` with a partial (map-side) step, so a
+    hot key is reduced in every task before the shuffle rather than sorted
+    whole in one task as a window would. NULL compares as smallest.
     """
     columns = columns or [c for c in df.columns if c not in keys]
-    order_fields = [o.alias(f"__o{i}") for i, o in enumerate(order)]
-    packed = F.struct(*order_fields, *[F.col(c) for c in columns])
+    order_fields, source = [], {}
+    for i, o in enumerate(order):
+        field = f"__o{i}"
+        order_fields.append(_col(o).alias(field))
+        if isinstance(o, str) and o in columns and o not in source:
+            source[o] = field
+    payload = [F.col(c) for c in columns if c not in source]
+    packed = F.struct(*order_fields, *payload)
     out = df.groupBy(*keys).agg(F.min(packed).alias("__w"))
-    return out.select(*keys, *[F.col(f"__w.{c}").alias(c) for c in columns])
+    return out.select(*keys, *[F.col(f"__w.{source.get(c, c)}").alias(c) for c in columns])
 
 
 def _col(c) -> Column:

@@ -195,7 +195,7 @@ def promo_first_term(cohort_renewals: DataFrame, promo_price=75,
     rows = cohort_renewals.filter((F.col("period_type") == "annual") & qualifies)
     rest = [c for c in PROMO_FIRST_TERM_COLUMNS if c != "user_id"]
     out = first_per_group(
-        rows, ["user_id"], [F.col("end_dt"), F.col("expiring_user_invoice_id")], rest)
+        rows, ["user_id"], ["end_dt", "expiring_user_invoice_id"], rest)
     return out.select(*PROMO_FIRST_TERM_COLUMNS)
 
 

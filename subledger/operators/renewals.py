@@ -107,8 +107,7 @@ def renewal_candidates(valid: DataFrame) -> DataFrame:
         F.col("amount_usd").alias("renewal_value"),
     )
     return first_per_group(
-        cands, ["user_id", "renewed_date"],
-        [F.col("renewed_at"), F.col("renewal_user_invoice_id")],
+        cands, ["user_id", "renewed_date"], ["renewed_at", "renewal_user_invoice_id"],
         ["renewed_at", "renewal_user_invoice_id", "renewal_value"],
     )
 
@@ -212,7 +211,7 @@ def latest_renewal(facts: DataFrame) -> DataFrame:
     rest = [c for c in RENEWAL_FACT_COLUMNS if c != "user_id"]
     out = first_per_group(
         facts, ["user_id"],
-        [-F.unix_date("end_dt"), F.col("expiring_user_invoice_id")], rest)
+        [-F.unix_date("end_dt"), "expiring_user_invoice_id"], rest)
     return out.select(*RENEWAL_FACT_COLUMNS)
 
 
@@ -443,8 +442,7 @@ def renewal_matches_with_grace(valid: DataFrame, grace_days: int = 3) -> DataFra
     ).select("expiring_user_invoice_id", "renewed_at", "renewal_user_invoice_id",
              "renewed_date")
     best = first_per_group(
-        hits, ["expiring_user_invoice_id"],
-        [F.col("renewed_at"), F.col("renewal_user_invoice_id")],
+        hits, ["expiring_user_invoice_id"], ["renewed_at", "renewal_user_invoice_id"],
         ["renewal_user_invoice_id", "renewed_date"])
     out = og.join(best, "expiring_user_invoice_id", "left")
     return out.select(

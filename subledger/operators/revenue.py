@@ -132,7 +132,7 @@ def first_term_retention_by_cohort(matches: DataFrame, as_of) -> DataFrame:
     t = as_date(as_of)
     firsts = first_per_group(
         matches.filter(F.col("user_id").isNotNull()), ["user_id"],
-        [F.col("expiring_invoice_at"), F.col("expiring_user_invoice_id")],
+        ["expiring_invoice_at", "expiring_user_invoice_id"],
         ["expiring_invoice_dt", "period_type", "end_dt", "renewed"])
     expired = F.col("end_dt") < F.lit(t)
     out = firsts.groupBy(

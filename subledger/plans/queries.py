@@ -2,7 +2,7 @@
 
 Each function reads the extracts it needs from ``source_dir`` (one Parquet
 file per source), runs the operators with explicit parameters and returns
-a DataFrame. Nothing is collected to the driver except single scalars.
+a DataFrame. Nothing is collected to Spark's driver except single scalars.
 """
 
 from __future__ import annotations
