@@ -217,3 +217,14 @@ def test_grace_matching_with_zero_grace_equals_exact_matching(invoices):
     late = renewals.renewal_matches_with_grace(valid, 3).filter(
         F.col("expiring_user_invoice_id") == 7).first()
     assert late.renewal_user_invoice_id is None
+
+
+def test_renewal_users_keep_every_profile_row(spark, facts):
+    rows = [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5), (6, 5), (7, 7)]
+    stats = conform(spark.createDataFrame(rows, "subscription_id bigint, user_id bigint"),
+                    "subscription_stats")
+    out = subscribers.renewal_users(facts, subscribers.subscriber_profiles(stats, T))
+    got = [(r.user_id, r.attribution_source) for r in out.collect()]
+    assert len(got) == 10 and len({u for u, _ in got}) == 9
+    assert sorted(u for u, _ in got).count(5) == 2
+    assert {u for u, src in got if src is None} == {8, 9, 10}
