@@ -29,6 +29,34 @@ PROFILE_COLUMNS = (
     "days_since_open", "engagement_score",
 )
 
+# Column order of the full subscriber profile: identity, cleaned geography
+# and attribution, membership flags, lifetime and 7/30-day engagement
+# counters, billing totals, lifecycle times and the five engagement measures.
+PROFILE_DETAIL_COLUMNS = (
+    "user_id", "user_name", "user_email_address",
+    "country", "state", "city", "subscription_country", "time_zone", "locale",
+    "attribution_source", "free_attribution", "paid_attribution", "payment_source",
+    "is_subscribed", "is_paying_regular_member", "is_founding", "is_lifetime", "is_gift",
+    "is_comp", "is_free_trial", "is_paused", "membership_state",
+    "activity_rating", "num_emails_received", "num_emails_opened_lifetime",
+    "num_email_opens_lifetime", "links_clicked", "num_web_post_views",
+    "num_unique_web_posts_seen", "num_comments", "num_shares",
+    "last_opened_at", "last_clicked_at", "last_subscribed_at", "days_active_last_30d",
+    "num_emails_received_last_7d", "num_emails_received_last_30d",
+    "num_email_opens_last_7d", "num_email_opens_last_30d",
+    "num_unique_email_posts_seen_last_7d", "num_unique_email_posts_seen_last_30d",
+    "num_emails_dropped_last_7d", "num_emails_dropped_last_30d",
+    "num_web_post_views_last_7d", "num_web_post_views_last_30d",
+    "num_unique_web_posts_seen_last_7d", "num_unique_web_posts_seen_last_30d",
+    "num_comments_last_7d", "num_comments_last_30d", "num_shares_last_7d",
+    "num_shares_last_30d",
+    "total_revenue_generated", "total_revenue_refunded", "num_invoices_paid",
+    "subscription_created_at", "subscription_updated_at", "first_payment_at",
+    "last_payment_at", "unsubscribed_at", "subscription_expires_at", "_data_updated_at",
+    "email_open_rate_30d_pct", "web_posts_seen_30d", "community_actions_30d",
+    "days_since_open", "engagement_score",
+)
+
 # Weights of the engagement score's four parts.
 RECENCY_WEIGHT, ACTIVE_WEIGHT, OPEN_RATE_WEIGHT, WEB_WEIGHT = 0.40, 0.30, 0.20, 0.10
 # Recency is full within 7 days of the last open and gone at 60.
@@ -99,35 +127,34 @@ def engagement_scores(stats: DataFrame, as_of) -> DataFrame:
                         engagement_score(as_of).alias("engagement_score"))
 
 
-def profile_columns(as_of) -> list[Column]:
-    """Cleaned profile columns of a staged snapshot row, in output order."""
+def profile_expressions(as_of) -> dict[str, Column]:
+    """Cleaned and derived profile columns of a staged snapshot row, by name."""
     paid = blank_to_null("paid_attribution")
     free = blank_to_null("free_attribution")
-    return [
-        F.col("user_id"),
-        clean_code("country").alias("country"),
-        clean_code("state").alias("state"),
-        blank_to_null("city").alias("city"),
-        clean_code("subscription_country").alias("subscription_country"),
-        F.coalesce(paid, free, F.lit("direct")).alias("attribution_source"),
-        free.alias("free_attribution"),
-        paid.alias("paid_attribution"),
-        blank_to_null("payment_source").alias("payment_source"),
-        F.col("is_paying_regular_member"),
-        F.col("membership_state"),
-        F.col("activity_rating"),
-        F.col("num_emails_opened").alias("num_emails_opened_lifetime"),
-        F.col("num_email_opens").alias("num_email_opens_lifetime"),
-        F.col("subscription_created_at"),
-        F.col("_data_updated_at"),
-        email_open_rate_30d_pct().alias("email_open_rate_30d_pct"),
-        F.coalesce(F.col("num_unique_web_posts_seen_last_30d"), F.lit(0))
-         .alias("web_posts_seen_30d"),
-        (F.coalesce(F.col("num_comments_last_30d"), F.lit(0))
-         + F.coalesce(F.col("num_shares_last_30d"), F.lit(0))).alias("community_actions_30d"),
-        days_since_open(as_of).alias("days_since_open"),
-        engagement_score(as_of).alias("engagement_score"),
-    ]
+    return {
+        "country": clean_code("country"),
+        "state": clean_code("state"),
+        "city": blank_to_null("city"),
+        "subscription_country": clean_code("subscription_country"),
+        "attribution_source": F.coalesce(paid, free, F.lit("direct")),
+        "free_attribution": free,
+        "paid_attribution": paid,
+        "payment_source": blank_to_null("payment_source"),
+        "num_emails_opened_lifetime": F.col("num_emails_opened"),
+        "num_email_opens_lifetime": F.col("num_email_opens"),
+        "email_open_rate_30d_pct": email_open_rate_30d_pct(),
+        "web_posts_seen_30d": F.coalesce(F.col("num_unique_web_posts_seen_last_30d"), F.lit(0)),
+        "community_actions_30d": (F.coalesce(F.col("num_comments_last_30d"), F.lit(0))
+                                  + F.coalesce(F.col("num_shares_last_30d"), F.lit(0))),
+        "days_since_open": days_since_open(as_of),
+        "engagement_score": engagement_score(as_of),
+    }
+
+
+def _profile_select(stats_raw: DataFrame, as_of, columns) -> DataFrame:
+    derived = profile_expressions(as_of)
+    return stage_subscription_stats(stats_raw).select(
+        *[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
 
 
 def subscriber_profiles(stats_raw: DataFrame, as_of) -> DataFrame:
@@ -139,7 +166,17 @@ def subscriber_profiles(stats_raw: DataFrame, as_of) -> DataFrame:
     The activity rating is on the staged 0-5 scale. A user with two
     subscriptions has two rows.
     """
-    return stage_subscription_stats(stats_raw).select(*profile_columns(as_of))
+    return _profile_select(stats_raw, as_of, PROFILE_COLUMNS)
+
+
+def subscriber_profile_details(stats_raw: DataFrame, as_of) -> DataFrame:
+    """The full subscriber profile: one row per subscription, 66 columns.
+
+    Everything :func:`subscriber_profiles` computes, plus identity, every
+    membership flag, the lifetime and 7/30-day counters, billing totals and
+    lifecycle times as the snapshot carries them.
+    """
+    return _profile_select(stats_raw, as_of, PROFILE_DETAIL_COLUMNS)
 
 
 def renewal_users(renewal_facts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -148,11 +185,12 @@ def renewal_users(renewal_facts: DataFrame, profiles: DataFrame) -> DataFrame:
     Users are reduced to distinct ids first (only the id is carried), then
     left-joined to profiles: a user with two subscriptions gets two rows and a
     user without a profile (or the NULL user) one row of NULL profile columns.
+    Columns are ``user_id`` followed by the profile's other columns.
     """
     users = renewal_facts.select("user_id").distinct()
     prof = profiles.withColumnRenamed("user_id", "profile_user_id")
     joined = users.join(prof, F.col("user_id") == F.col("profile_user_id"), "left")
-    return joined.select(*PROFILE_COLUMNS)
+    return joined.select("user_id", *[c for c in profiles.columns if c != "user_id"])
 
 
 def latest_profile_per_user(stats_raw: DataFrame, as_of) -> DataFrame:
@@ -391,3 +429,28 @@ SELECT t.period_type, t.status, CAST(count(DISTINCT t.user_id) AS BIGINT) AS use
 FROM t LEFT JOIN p ON p.user_id = t.user_id
 GROUP BY t.period_type, t.status
 """
+
+_DETAIL_SQL_EXPRESSIONS = {
+    "country": "upper(nullif(trim(country), ''))",
+    "state": "upper(nullif(trim(state), ''))",
+    "city": "nullif(trim(city), '')",
+    "subscription_country": "upper(nullif(trim(subscription_country), ''))",
+    "attribution_source": ("coalesce(nullif(trim(paid_attribution), ''), "
+                           "nullif(trim(free_attribution), ''), 'direct')"),
+    "free_attribution": "nullif(trim(free_attribution), '')",
+    "paid_attribution": "nullif(trim(paid_attribution), '')",
+    "payment_source": "nullif(trim(payment_source), '')",
+    "activity_rating": "activity_rating - 1",
+    "num_emails_opened_lifetime": "num_emails_opened",
+    "num_email_opens_lifetime": "num_email_opens",
+    "_data_updated_at": "data_updated_at",
+    "email_open_rate_30d_pct": "open_rate_pct",
+    "web_posts_seen_30d": "coalesce(num_unique_web_posts_seen_last_30d, 0)",
+    "community_actions_30d": "coalesce(num_comments_last_30d, 0) + coalesce(num_shares_last_30d, 0)",
+    "days_since_open": "CAST(d_open AS INTEGER)",
+    "engagement_score": "score",
+}
+
+SUBSCRIBER_PROFILE_DETAILS_SQL = "SELECT " + ", ".join(
+    f"{_DETAIL_SQL_EXPRESSIONS[c]} AS {c}" if c in _DETAIL_SQL_EXPRESSIONS else c
+    for c in PROFILE_DETAIL_COLUMNS) + " FROM (" + _SCORE_PARTS_SQL + ")"

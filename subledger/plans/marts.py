@@ -83,8 +83,9 @@ def write_user_coupons(spark: SparkSession, src: Sources, root: str) -> DataFram
 
 def write_renewal_users(spark: SparkSession, src: Sources, facts: DataFrame, as_of,
                         root: str) -> DataFrame:
-    """core.dim_subscription_renewal_users: renewal users with their profiles."""
-    users = subs.renewal_users(facts, subs.subscriber_profiles(src.subscription_stats, as_of))
+    """core.dim_subscription_renewal_users: renewal users with their full profiles."""
+    users = subs.renewal_users(facts,
+                               subs.subscriber_profile_details(src.subscription_stats, as_of))
     return publish_table(spark, users, *RENEWAL_USERS, root=root)
 
 

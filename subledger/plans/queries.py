@@ -335,6 +335,12 @@ def subscriber_profiles(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_O
     return subs.subscriber_profiles(_sources(spark, source_dir).subscription_stats, as_of)
 
 
+def subscriber_profile_details(spark: SparkSession, source_dir: str,
+                               as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The full 66-column subscriber profile per subscription."""
+    return subs.subscriber_profile_details(_sources(spark, source_dir).subscription_stats, as_of)
+
+
 def engagement_metrics(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Open rate, web posts, community actions and recency per subscription."""
     return subs.engagement_metrics(_sources(spark, source_dir).subscription_stats, as_of)

@@ -56,6 +56,8 @@ CASES = {
     "engagement_metrics": (q.engagement_metrics, subscribers.ENGAGEMENT_METRICS_SQL),
     "engagement_score": (q.engagement_score, subscribers.ENGAGEMENT_SCORE_SQL),
     "subscriber_profiles": (q.subscriber_profiles, subscribers.SUBSCRIBER_PROFILES_SQL),
+    "subscriber_profile_details": (q.subscriber_profile_details,
+                                   subscribers.SUBSCRIBER_PROFILE_DETAILS_SQL),
     "renewal_users": (q.renewal_users, subscribers.RENEWAL_USERS_SQL),
     "latest_profile_per_user": (q.latest_profile_per_user,
                                 subscribers.LATEST_PROFILE_PER_USER_SQL),
