@@ -53,3 +53,24 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(root)
     return sc.getCheckpointDir() or root
+
+
+def cluster_settings(input_bytes: int, executor_cores_total: int,
+                     partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Session settings sized for a cluster run over ``input_bytes`` of extracts.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, with
+    at least two tasks per core; adaptive execution then merges small shuffle
+    partitions and splits skewed ones (a key holding a large share of rows is
+    split across tasks instead of landing in one).
+    """
+    shuffle = max(2 * executor_cores_total, -(-int(input_bytes) // int(partition_bytes)))
+    return {
+        **JOB_SETTINGS,
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    }
