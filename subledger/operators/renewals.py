@@ -419,6 +419,33 @@ def expected_upcoming_revenue(facts: DataFrame, as_of, lookback_months: int = 6,
     )
 
 
+def renewal_revenue_retention(facts: DataFrame, as_of, lookback_months: int = 6) -> DataFrame:
+    """Dollars due and dollars renewed per end month and period type.
+
+    Over the history window of the renewal report (refunds included): terms
+    due and renewed, the expiring dollars of all terms and of the renewed
+    ones, and what the renewing invoices paid. ``dollar_retention`` is
+    renewing dollars over expiring dollars; ``price_change`` compares the
+    renewing dollars with what the same renewed terms cost, so a discount
+    ending shows as a positive change. Plain sums per group: no distinct
+    counts, so the aggregation is fully partial.
+    """
+    t, hist_from, _ = _report_window(as_of, lookback_months, 0)
+    rows = facts.filter((F.col("end_dt") >= F.lit(hist_from)) & (F.col("end_dt") < F.lit(t)))
+    renewed = F.col("renewed") == 1
+    out = rows.groupBy("dt", "period_type").agg(
+        F.count(F.lit(1)).alias("terms_due"),
+        F.count(F.when(renewed, 1)).alias("terms_renewed"),
+        F.sum("expiring_value").cast(MONEY_TOTAL).alias("expiring_amount"),
+        F.sum(F.when(renewed, F.col("expiring_value"))).cast(MONEY_TOTAL)
+         .alias("renewed_expiring_amount"),
+        F.sum(F.when(renewed, F.col("renewal_value"))).cast(MONEY_TOTAL)
+         .alias("renewal_amount"))
+    return out.select(
+        "*", ratio("renewal_amount", "expiring_amount").alias("dollar_retention"),
+        (ratio("renewal_amount", "renewed_expiring_amount") - F.lit(1.0)).alias("price_change"))
+
+
 def renewal_matches_with_grace(valid: DataFrame, grace_days: int = 3) -> DataFrame:
     """Renewal matching that also accepts payments up to ``grace_days`` late.
 
@@ -661,3 +688,25 @@ SELECT as_of, dt, period_type,
        END AS renewal_rate
 FROM b GROUP BY as_of, dt, period_type
 """
+
+RENEWAL_REVENUE_RETENTION_SQL = """
+WITH f AS (""" + RENEWAL_FACTS_SQL + """),
+g AS (
+  SELECT dt, period_type, CAST(count(*) AS BIGINT) AS terms_due,
+         CAST(count(*) FILTER (WHERE renewed = 1) AS BIGINT) AS terms_renewed,
+         CAST(sum(expiring_value) AS DECIMAL(28,2)) AS expiring_amount,
+         CAST(sum(CASE WHEN renewed = 1 THEN expiring_value END) AS DECIMAL(28,2))
+           AS renewed_expiring_amount,
+         CAST(sum(CASE WHEN renewed = 1 THEN renewal_value END) AS DECIMAL(28,2))
+           AS renewal_amount
+  FROM f
+  WHERE end_dt >= CAST(date_trunc('month', {as_of}) - INTERVAL 6 MONTH AS DATE)
+    AND end_dt < {as_of}
+  GROUP BY dt, period_type
+)
+SELECT *, CAST(renewal_amount AS DOUBLE) / nullif(CAST(expiring_amount AS DOUBLE), 0)
+            AS dollar_retention,
+       CAST(renewal_amount AS DOUBLE) / nullif(CAST(renewed_expiring_amount AS DOUBLE), 0) - 1
+         AS price_change
+FROM g
+"""

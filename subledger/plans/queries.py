@@ -143,6 +143,13 @@ def expected_upcoming_revenue(spark: SparkSession, source_dir: str, as_of=DEFAUL
     return rn.expected_upcoming_revenue(facts, as_of, lookback_months, horizon_months)
 
 
+def renewal_revenue_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                              lookback_months: int = DEFAULT_LOOKBACK_MONTHS) -> DataFrame:
+    """Dollars due, renewed and paid at renewal per recent month and type."""
+    facts = _report_facts(_sources(spark, source_dir), as_of, lookback_months, 0)
+    return rn.renewal_revenue_retention(facts, as_of, lookback_months)
+
+
 def renewal_matches_with_grace(spark: SparkSession, source_dir: str,
                                grace_days: int = 3) -> DataFrame:
     """Renewal matching that accepts payments up to ``grace_days`` late."""
@@ -202,17 +209,22 @@ def _coupon_facts(src: Sources) -> DataFrame:
     return promo.coupon_facts(promo.coupon_redemptions(src.subscription_events), src.coupons)
 
 
-def _promo_coupon(coupon_facts_df: DataFrame, coupon_id):
-    """The coupon to analyse: the one given, else the most-redeemed one.
+def _promo_inputs(spark: SparkSession, src: Sources, coupon_id):
+    """Coupon facts and the coupon to analyse: the one given, else the
+    most-redeemed one.
 
-    The default is resolved once, as a single value, so the cohort plan holds
-    one copy of the redemption pipeline rather than a second one feeding a
-    join.
+    Picking the default needs the coupon facts before the cohort does; they
+    are then checkpointed once (user x coupon rows, far fewer than events),
+    so the event log is scanned a single time for both uses.
     """
+    cf = _coupon_facts(src)
     if coupon_id is not None:
-        return coupon_id
+        return cf, coupon_id
     from subledger.plans.marts import most_redeemed_coupon
-    return most_redeemed_coupon(coupon_facts_df)
+    from subledger.session import checkpoint_root
+    checkpoint_root(spark)
+    cf = cf.checkpoint(eager=True)
+    return cf, most_redeemed_coupon(cf)
 
 
 def coupon_redemptions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -242,8 +254,8 @@ def promo_cohort_renewals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
                           coupon_id: str | None = None) -> DataFrame:
     """All renewal facts of one coupon's redeemers."""
     src = _sources(spark, source_dir)
-    cf = _coupon_facts(src)
-    return promo.promo_cohort_renewals(_facts(src, as_of), cf, _promo_coupon(cf, coupon_id))
+    cf, coupon = _promo_inputs(spark, src, coupon_id)
+    return promo.promo_cohort_renewals(_facts(src, as_of), cf, coupon)
 
 
 def promo_first_term(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -251,8 +263,8 @@ def promo_first_term(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                      override_user_ids=()) -> DataFrame:
     """Each promo user's first annual term at the promo price."""
     src = _sources(spark, source_dir)
-    cf = _coupon_facts(src)
-    cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, _promo_coupon(cf, coupon_id))
+    cf, coupon = _promo_inputs(spark, src, coupon_id)
+    cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, coupon)
     return promo.promo_first_term(cohort, promo_price, override_user_ids)
 
 
@@ -263,8 +275,8 @@ def promo_monthly_switch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     from subledger.session import checkpoint_root
     checkpoint_root(spark)
     src = _sources(spark, source_dir)
-    cf = _coupon_facts(src)
-    cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, _promo_coupon(cf, coupon_id))
+    cf, coupon = _promo_inputs(spark, src, coupon_id)
+    cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, coupon)
     cohort = cohort.checkpoint(eager=True)
     first = promo.promo_first_term(cohort, promo_price, override_user_ids)
     return promo.promo_monthly_switch(cohort, first, lead_days)
@@ -277,8 +289,8 @@ def promo_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     from subledger.session import checkpoint_root
     checkpoint_root(spark)
     src = _sources(spark, source_dir)
-    cf = _coupon_facts(src)
-    return promo.promo_outcomes_for(_facts(src, as_of), cf, as_of, _promo_coupon(cf, coupon_id),
+    cf, coupon = _promo_inputs(spark, src, coupon_id)
+    return promo.promo_outcomes_for(_facts(src, as_of), cf, as_of, coupon,
                                     promo_price, override_user_ids, lead_days)
 
 

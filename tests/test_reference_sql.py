@@ -21,6 +21,8 @@ CASES = {
     "renewal_report": (q.renewal_report, renewals.RENEWAL_REPORT_SQL),
     "expected_upcoming_revenue": (q.expected_upcoming_revenue,
                                   renewals.EXPECTED_UPCOMING_REVENUE_SQL),
+    "renewal_revenue_retention": (q.renewal_revenue_retention,
+                                  renewals.RENEWAL_REVENUE_RETENTION_SQL),
     "renewal_matches_with_grace": (q.renewal_matches_with_grace,
                                    renewals.RENEWAL_MATCHES_WITH_GRACE_SQL),
     "coupon_redemptions": (q.coupon_redemptions, promotions.COUPON_REDEMPTIONS_SQL),
