@@ -329,6 +329,20 @@ def renewal_report(facts: DataFrame, as_of, lookback_months: int = 6,
         "dt", "period_type")
 
 
+def renewal_report_by(facts: DataFrame, as_of, keys: tuple[str, ...],
+                      lookback_months: int = 6, horizon_months: int = 12) -> DataFrame:
+    """The renewal report split by extra grouping columns carried on the facts.
+
+    Same halves, NULL rules and rate as :func:`renewal_report`, computed per
+    value of ``keys`` (for example ``publication_id``) in the same single pass.
+    """
+    t, hist_from, up_to = _report_window(as_of, lookback_months, horizon_months)
+    pruned = facts.filter((F.col("end_dt") >= F.lit(hist_from)) & (F.col("end_dt") < F.lit(up_to)))
+    halves = _halves(_flagged(pruned, F.lit(t), F.lit(hist_from), F.lit(up_to)), tuple(keys))
+    return _with_rate(halves, as_of).select(*keys, *RENEWAL_REPORT_COLUMNS).orderBy(
+        *keys, "dt", "period_type")
+
+
 def approx_renewal_report(facts: DataFrame, as_of, lookback_months: int = 6,
                           horizon_months: int = 12, rsd: float = 0.01) -> DataFrame:
     """The renewal report with HyperLogLog user counts for very large volumes.
@@ -710,3 +724,16 @@ SELECT *, CAST(renewal_amount AS DOUBLE) / nullif(CAST(expiring_amount AS DOUBLE
          AS price_change
 FROM g
 """
+
+# The report per publication: the renewal report's SQL with each fact row
+# tagged with its invoice's publication and that column added to every
+# grouping.
+RENEWAL_REPORT_BY_PUBLICATION_SQL = (
+    RENEWAL_REPORT_SQL
+    .replace("WITH f AS (" + RENEWAL_FACTS_SQL + ")",
+             "WITH f AS (SELECT rf.*, ui.publication_id FROM (" + RENEWAL_FACTS_SQL + ") rf "
+             "LEFT JOIN user_invoices ui ON ui.user_invoice_id = rf.expiring_user_invoice_id)")
+    .replace("SELECT dt, period_type,", "SELECT publication_id, dt, period_type,")
+    .replace("GROUP BY dt, period_type", "GROUP BY publication_id, dt, period_type")
+    .replace("ORDER BY dt, period_type", "ORDER BY publication_id, dt, period_type")
+)

@@ -8,6 +8,7 @@ a DataFrame. Nothing is collected to Spark's driver except single scalars.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subledger.operators import churn as churn_ops
 from subledger.operators import events as event_ops
@@ -127,6 +128,25 @@ def renewal_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     return rn.renewal_report(facts, as_of, lookback_months, horizon_months)
 
 
+def renewal_report_by_publication(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                  lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
+                                  horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:
+    """The monthly renewal report per publication.
+
+    Each fact row is tagged with its invoice's ``publication_id`` (a column
+    the invoice extract carries beyond the known eight) through a join on the
+    unique invoice id, over the report window only.
+    """
+    src = _sources(spark, source_dir)
+    invoices = rn.report_invoices(src.user_invoices, as_of, lookback_months, horizon_months)
+    facts = rn.renewal_facts_from_invoices(invoices, as_of)
+    tags = invoices.select(F.col("user_invoice_id").alias("expiring_user_invoice_id"),
+                           "publication_id")
+    tagged = facts.join(tags, "expiring_user_invoice_id", "left")
+    return rn.renewal_report_by(tagged, as_of, ("publication_id",), lookback_months,
+                                horizon_months)
+
+
 def approx_renewal_report(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                           lookback_months: int = DEFAULT_LOOKBACK_MONTHS,
                           horizon_months: int = DEFAULT_HORIZON_MONTHS) -> DataFrame:

@@ -173,3 +173,19 @@ def test_compacted_snapshot_reads_like_the_epochs(spark, tmp_path):
         .write.parquet(f"{target}/epoch=3")
     got = {tuple(r) for r in streaming.read_upserted(spark, target, keys).collect()}
     assert got == {(1, "a", 3), (2, "b", 6), (3, "c", 9)}
+
+
+def test_publication_reports_add_up_to_the_report(spark, sf001):
+    from decimal import Decimal
+    overall = {(r.dt, r.period_type): (r.paid_amount, r.upcoming_expected_amount)
+               for r in q.renewal_report(spark, sf001).collect()}
+    summed = {}
+    for r in q.renewal_report_by_publication(spark, sf001).collect():
+        key = (r.dt, r.period_type)
+        paid, expected = summed.get(key, (None, None))
+        add = lambda a, b: b if a is None else (a if b is None else a + b)
+        summed[key] = (add(paid, r.paid_amount), add(expected, r.upcoming_expected_amount))
+    assert set(summed) == set(overall)
+    for key, (paid, expected) in overall.items():
+        assert summed[key] == (paid, expected), key
+    assert all(isinstance(v, (Decimal, type(None))) for pair in summed.values() for v in pair)

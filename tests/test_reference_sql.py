@@ -21,6 +21,8 @@ CASES = {
     "renewal_report": (q.renewal_report, renewals.RENEWAL_REPORT_SQL),
     "expected_upcoming_revenue": (q.expected_upcoming_revenue,
                                   renewals.EXPECTED_UPCOMING_REVENUE_SQL),
+    "renewal_report_by_publication": (q.renewal_report_by_publication,
+                                      renewals.RENEWAL_REPORT_BY_PUBLICATION_SQL),
     "renewal_revenue_retention": (q.renewal_revenue_retention,
                                   renewals.RENEWAL_REVENUE_RETENTION_SQL),
     "renewal_matches_with_grace": (q.renewal_matches_with_grace,
