@@ -45,6 +45,8 @@ def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     qualified = f"{namespace}.{name}"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION '{path}'")
+    # An existing entry may point at another root; re-point it at this write.
+    spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
     spark.catalog.refreshTable(qualified)
