@@ -24,52 +24,108 @@ def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
     return df.checkpoint(eager=True) if checkpoint else df
 
 
-def renewal_chains(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """One row per run start: its user, length, last invoice, span and dollars.
+def _jumps(nodes: DataFrame, checkpoint: bool) -> tuple[DataFrame, bool]:
+    """Double every node's jump until each reaches a node without a link.
 
-    ``terms`` counts invoices on the path (start included), ``last_end_dt`` is
-    the last invoice's end date and ``total_paid_usd`` sums ``amount_usd``
-    along the path. Two runs may share a tail. Raises ``ValueError`` if links
-    form a cycle (possible only when a term ends before it starts).
+    State per node: ``nxt`` (the node reached), ``steps`` (links followed),
+    ``paid`` (dollars of the nodes left behind, ``nxt`` excluded) and ``low``
+    (the smallest id seen, ``nxt`` included). Stops when every jump ends at
+    a node without a link, or once a jump spans more links than there are
+    nodes, which only paths caught in a cycle can need. Returns the state and
+    whether every path ended.
     """
-    nodes = matches.select(
-        F.col("expiring_user_invoice_id").alias("id"), "user_id",
-        F.col("expiring_invoice_dt").alias("start_dt"), "end_dt",
-        F.col("expiring_value").cast(MONEY_TOTAL).alias("amount"),
-        F.when(F.col("renewal_user_invoice_id") != F.col("expiring_user_invoice_id"),
-               F.col("renewal_user_invoice_id")).alias("link"))
-    nodes = _cut(nodes, checkpoint)
     linked = F.col("link").isNotNull()
     state = _cut(nodes.select(
         "id",
         F.coalesce(F.col("link"), F.col("id")).alias("nxt"),
         F.when(linked, 1).otherwise(0).cast("bigint").alias("steps"),
         F.when(linked, F.col("amount")).otherwise(F.lit(0)).cast(MONEY_TOTAL).alias("paid"),
+        F.least(F.col("id"), F.coalesce(F.col("link"), F.col("id"))).alias("low"),
     ), checkpoint)
     open_ends = nodes.filter(linked).select(F.col("id").alias("nxt"))
     total = nodes.count()
     reach = 1
     while state.join(open_ends, "nxt", "left_semi").limit(1).count() > 0:
         if reach > total:
-            raise ValueError("renewal links form a cycle")
+            return state, False
         b = state.select(F.col("id").alias("b_id"), F.col("nxt").alias("b_nxt"),
-                         F.col("steps").alias("b_steps"), F.col("paid").alias("b_paid"))
+                         F.col("steps").alias("b_steps"), F.col("paid").alias("b_paid"),
+                         F.col("low").alias("b_low"))
         state = _cut(state.join(b, F.col("nxt") == F.col("b_id"), "inner").select(
             "id", F.col("b_nxt").alias("nxt"),
             (F.col("steps") + F.col("b_steps")).alias("steps"),
-            (F.col("paid") + F.col("b_paid")).cast(MONEY_TOTAL).alias("paid")), checkpoint)
+            (F.col("paid") + F.col("b_paid")).cast(MONEY_TOTAL).alias("paid"),
+            F.least(F.col("low"), F.col("b_low")).alias("low")), checkpoint)
         reach *= 2
+    return state, True
+
+
+def renewal_chains(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
+    """One row per run start: its user, length, last invoice, span and dollars.
+
+    ``terms`` counts invoices on the path (start included), ``last_end_dt`` is
+    the last invoice's end date and ``total_paid_usd`` sums ``amount_usd``
+    along the path. Two runs may share a tail.
+
+    A path that runs into a loop of links (possible only when some term ends
+    before it starts) stops before revisiting an invoice: it covers its tail,
+    then the whole loop once, and ends at the loop invoice that links back to
+    where the path entered. Such paths are resolved by finding the loop
+    invoices from the first doubling, then doubling again with loop invoices
+    as ends to measure each tail.
+    """
+    nodes = _cut(matches.select(
+        F.col("expiring_user_invoice_id").alias("id"), "user_id",
+        F.col("expiring_invoice_dt").alias("start_dt"), "end_dt",
+        F.col("expiring_value").cast(MONEY_TOTAL).alias("amount"),
+        F.when(F.col("renewal_user_invoice_id") != F.col("expiring_user_invoice_id"),
+               F.col("renewal_user_invoice_id")).alias("link")), checkpoint)
+    linked = F.col("link").isNotNull()
+    state, ended = _jumps(nodes, checkpoint)
     targets = nodes.filter(linked).select(F.col("link").alias("id")).distinct()
     starts = nodes.join(targets, "id", "left_anti").select(
         F.col("id").alias("chain_start_invoice_id"), "user_id", "start_dt")
-    ends = nodes.select(F.col("id").alias("end_id"), F.col("end_dt").alias("last_end_dt"),
+    ends = nodes.select(F.col("id").alias("end_id"), F.col("end_dt").alias("end_end_dt"),
                         F.col("amount").alias("end_amount"))
-    out = (starts.join(state, F.col("chain_start_invoice_id") == F.col("id"))
-           .join(ends, F.col("nxt") == F.col("end_id")))
+    if ended:
+        out = (starts.join(state, F.col("chain_start_invoice_id") == F.col("id"))
+               .join(ends, F.col("nxt") == F.col("end_id")))
+        return out.select(
+            "chain_start_invoice_id", "user_id", (F.col("steps") + 1).alias("terms"),
+            F.col("nxt").alias("chain_end_invoice_id"), "start_dt",
+            F.col("end_end_dt").alias("last_end_dt"),
+            (F.col("paid") + F.col("end_amount")).cast(MONEY_TOTAL).alias("total_paid_usd"))
+    # Jumps still open after spanning more links than nodes sit on loops; the
+    # node each reaches is a loop node, and a loop node's smallest id seen
+    # over that span names its loop.
+    open_ends = nodes.filter(linked).select(F.col("id").alias("nxt"))
+    on_loop = (state.join(open_ends, "nxt", "left_semi").select(F.col("nxt").alias("id"))
+               .distinct().join(state.select("id", F.col("low").alias("loop_id")), "id"))
+    on_loop = _cut(on_loop.join(nodes.select("id", "amount", "link", "end_dt"), "id"),
+                   checkpoint)
+    loops = on_loop.groupBy("loop_id").agg(
+        F.count(F.lit(1)).alias("loop_terms"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("loop_paid"))
+    entry_info = (on_loop.select(F.col("link").alias("entry_id"), F.col("id").alias("loop_end"),
+                                 F.col("end_dt").alias("loop_end_dt"), "loop_id")
+                  .join(loops, "loop_id"))
+    cut_nodes = nodes.join(on_loop.select("id", F.lit(True).alias("looped")), "id", "left") \
+        .withColumn("link", F.when(F.col("looped").isNull(), F.col("link"))).drop("looped")
+    tails, _ = _jumps(cut_nodes, checkpoint)
+    out = (starts.join(tails, F.col("chain_start_invoice_id") == F.col("id"))
+           .join(ends, F.col("nxt") == F.col("end_id"))
+           .join(entry_info, F.col("nxt") == F.col("entry_id"), "left"))
+    in_loop = F.col("loop_end").isNotNull()
     return out.select(
-        "chain_start_invoice_id", "user_id", (F.col("steps") + 1).alias("terms"),
-        F.col("nxt").alias("chain_end_invoice_id"), "start_dt", "last_end_dt",
-        (F.col("paid") + F.col("end_amount")).cast(MONEY_TOTAL).alias("total_paid_usd"))
+        "chain_start_invoice_id", "user_id",
+        F.when(in_loop, F.col("steps") + F.col("loop_terms")).otherwise(F.col("steps") + 1)
+         .alias("terms"),
+        F.when(in_loop, F.col("loop_end")).otherwise(F.col("nxt")).alias("chain_end_invoice_id"),
+        "start_dt",
+        F.when(in_loop, F.col("loop_end_dt")).otherwise(F.col("end_end_dt")).alias("last_end_dt"),
+        F.when(in_loop, F.col("paid") + F.col("loop_paid"))
+         .otherwise(F.col("paid") + F.col("end_amount")).cast(MONEY_TOTAL)
+         .alias("total_paid_usd"))
 
 
 SUBSCRIPTION_RENEWAL_CHAINS_SQL = """
