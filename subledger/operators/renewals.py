@@ -419,13 +419,14 @@ def expected_upcoming_revenue(facts: DataFrame, as_of, lookback_months: int = 6,
     """Upcoming dollars per month weighted by the recent renewal rate of the type.
 
     The trailing rate of a period type is the sum of its monthly successful
-    users over the sum of its monthly users due in the history window.
+    users over the sum of its monthly users due in the history window. Both
+    halves come from one pass over the facts.
     """
-    history = renewal_history(facts, as_of, lookback_months)
-    rates = history.groupBy("period_type").agg(
+    halves = _report_halves(facts, as_of, lookback_months, horizon_months)
+    rates = halves.filter(F.col("opportunity_value").isNotNull()).groupBy("period_type").agg(
         ratio(F.sum("successful_payments"), F.sum("opportunity_value"))
         .alias("trailing_renewal_rate"))
-    upcoming = upcoming_renewals(facts, as_of, horizon_months)
+    upcoming = halves.filter(F.col("upcoming_payments").isNotNull())
     return upcoming.join(rates, "period_type", "left").select(
         "dt", "period_type", "upcoming_expected_amount", "trailing_renewal_rate",
         (F.col("upcoming_expected_amount").cast("double") * F.col("trailing_renewal_rate"))

@@ -24,7 +24,7 @@ from subledger.operators import renewals as rn
 from subledger.operators import subscribers as subs
 from subledger.plans.params import DEFAULT_AS_OF
 from subledger.plans.tables import warehouse_root
-from subledger.session import apply_job_settings
+from subledger.session import apply_job_settings, checkpoint_root
 from subledger.sources import Sources
 
 log = logging.getLogger("subledger.modeling")
@@ -161,6 +161,10 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     data = (feats.join(churned, F.col("user_id") == F.col("churned_user"), "left")
             .withColumn("label", F.coalesce(F.col("label"), F.lit(0)).cast("double"))
             .drop("churned_user"))
+    # Every fold fit, the final fit and the scoring read the features: build
+    # them once and keep them in the checkpoint folder.
+    checkpoint_root(spark)
+    data = data.checkpoint(eager=True)
     scored = cross_fit(data, "subscription_id", names, _linear_model)
     auc = held_out_auc(scored)
     _save(spark, _linear_model(names).fit(data), "churn_propensity", auc, target)
@@ -224,6 +228,10 @@ def renewal_likelihood_model(spark: SparkSession, source_dir: str, as_of=DEFAULT
     src = Sources(spark, source_dir)
     facts = rn.renewal_facts_from_invoices(src.user_invoices, as_of)
     feats, names = _term_features(facts, src.subscription_stats, as_of)
+    # The features sit on top of renewal matching; build them once for all
+    # fits and the scoring.
+    checkpoint_root(spark)
+    feats = feats.checkpoint(eager=True)
     labelled = feats.filter(F.col("__expired")).withColumn("label",
                                                            F.col("renewed").cast("double"))
     upcoming = feats.filter(~F.col("__expired")).withColumn("label",
