@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions import (
@@ -181,45 +181,55 @@ def promo_cohort_renewals(renewal_facts: DataFrame, coupon_facts_df: DataFrame,
 
 
 def promo_first_term(cohort_renewals: DataFrame, promo_price=75,
-                     override_user_ids=()) -> DataFrame:
+                     override_user_ids=(), keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Each promo user's earliest-ending annual term at the promo price.
 
-    Listed ``override_user_ids`` qualify at any price. Ties on the end date go
-    to the lowest invoice id; users with no qualifying term are absent.
+    ``promo_price`` is a dollar amount, or a column (a per-row price, as when
+    several promotions are analysed at once). Listed ``override_user_ids``
+    qualify at any price. Ties on the end date go to the lowest invoice id;
+    users with no qualifying term are absent. ``keys`` names the grouping:
+    the user, or (coupon, user) for several promotions.
     """
-    price = F.lit(Decimal(str(promo_price))).cast(MONEY)
+    if isinstance(promo_price, Column):
+        price = promo_price.cast(MONEY)
+    else:
+        price = F.lit(Decimal(str(promo_price))).cast(MONEY)
     qualifies = F.col("expiring_value") == price
     ids = [int(u) for u in override_user_ids]
     if ids:
         qualifies = qualifies | F.col("user_id").isin(ids)
     rows = cohort_renewals.filter((F.col("period_type") == "annual") & qualifies)
-    rest = [c for c in PROMO_FIRST_TERM_COLUMNS if c != "user_id"]
-    out = first_per_group(
-        rows, ["user_id"], ["end_dt", "expiring_user_invoice_id"], rest)
-    return out.select(*PROMO_FIRST_TERM_COLUMNS)
+    rest = [c for c in PROMO_FIRST_TERM_COLUMNS if c not in keys]
+    out = first_per_group(rows, list(keys), ["end_dt", "expiring_user_invoice_id"], rest)
+    return out.select(*[k for k in keys if k != "user_id"], *PROMO_FIRST_TERM_COLUMNS)
 
 
 def promo_monthly_switch(cohort_renewals: DataFrame, first_term: DataFrame,
-                         lead_days: int = 45) -> DataFrame:
+                         lead_days: int = 45, keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Monthly terms from ``lead_days`` before the promo term's end onward.
 
-    Per user: first monthly invoice time and date, and the largest monthly
-    value. There is no upper bound on the date.
+    Per user (or per ``keys``): first monthly invoice time and date, and the
+    largest monthly value. There is no upper bound on the date.
     """
     starts = first_term.select(
-        F.col("user_id").alias("ft_user_id"),
+        *[F.col(k).alias(f"ft_{k}") for k in keys],
         F.date_sub("end_dt", int(lead_days)).alias("from_dt"))
     monthly = cohort_renewals.filter(F.col("period_type") == "monthly")
-    rows = monthly.join(starts, F.col("user_id") == F.col("ft_user_id"), "inner").filter(
+    on = None
+    for k in keys:
+        cond = F.col(k) == F.col(f"ft_{k}")
+        on = cond if on is None else on & cond
+    rows = monthly.join(starts, on, "inner").filter(
         F.col("expiring_invoice_dt") >= F.col("from_dt"))
-    return rows.groupBy("user_id").agg(
+    return rows.groupBy(*keys).agg(
         F.min("expiring_invoice_at").alias("first_monthly_invoice_at"),
         F.min("expiring_invoice_dt").alias("first_monthly_invoice_dt"),
         F.max("expiring_value").alias("monthly_expiring_value"),
     )
 
 
-def promo_outcomes(first_term: DataFrame, monthly_switch: DataFrame, as_of) -> DataFrame:
+def promo_outcomes(first_term: DataFrame, monthly_switch: DataFrame, as_of,
+                   keys: tuple[str, ...] = ("user_id",)) -> DataFrame:
     """Label what each promo user did when the discounted annual term ended.
 
     First match wins: 'refunded' (any non-NULL refund, 0 included),
@@ -230,13 +240,14 @@ def promo_outcomes(first_term: DataFrame, monthly_switch: DataFrame, as_of) -> D
     """
     t = as_date(as_of)
     switch = monthly_switch.withColumn("has_switch", F.lit(True))
-    j = first_term.join(switch, "user_id", "left")
+    j = first_term.join(switch, list(keys), "left")
     outcome = (F.when(F.col("refund_amount").isNotNull(), "refunded")
                .when(F.col("renewed") == 1, "renewed_annual")
                .when(F.col("has_switch").isNotNull(), "renewed_monthly")
                .when(F.col("end_dt") >= F.lit(t), "pending")
                .otherwise("churned"))
     return j.select(
+        *[k for k in keys if k != "user_id"],
         "user_id", "stripe_subscription_id", "expiring_user_invoice_id",
         "renewal_user_invoice_id", outcome.alias("renewal_outcome"),
         F.coalesce("renewed_at", "first_monthly_invoice_at").alias("renewed_at"),
@@ -248,6 +259,39 @@ def promo_outcomes(first_term: DataFrame, monthly_switch: DataFrame, as_of) -> D
     )
 
 
+def promo_outcomes_by_coupon(renewal_facts: DataFrame, coupon_facts_df: DataFrame, as_of,
+                             prices: DataFrame | None = None, default_price=75,
+                             lead_days: int = 45, materialize: bool = True) -> DataFrame:
+    """Promo outcomes of every coupon's redeemers in one job.
+
+    ``prices`` maps ``coupon_id`` to its ``promo_price`` (dollars); coupons it
+    does not list use ``default_price``. Each redeemer is labelled once per
+    coupon redeemed, exactly as :func:`promo_outcomes_for` labels one
+    coupon's cohort, with ``coupon_id`` leading the key. A user's terms are
+    repeated once per coupon they redeemed, so the work grows with
+    redemptions, not with coupons times users.
+    """
+    members = coupon_facts_df.select("user_id", "coupon_id", "first_coupon_ts")
+    if prices is not None:
+        table = broadcast_if_small(
+            prices.select("coupon_id", F.col("promo_price").cast(MONEY).alias("price")),
+            CATALOGUE_BROADCAST_ROWS)
+        members = members.join(table, "coupon_id", "left")
+        price = F.coalesce(F.col("price"), F.lit(Decimal(str(default_price))).cast(MONEY))
+    else:
+        price = F.lit(Decimal(str(default_price))).cast(MONEY)
+    members = members.select("user_id", "coupon_id", "first_coupon_ts",
+                             price.alias("promo_price"))
+    cohort = renewal_facts.join(members, "user_id", "inner").select(
+        "coupon_id", "promo_price", *PROMO_COHORT_COLUMNS)
+    if materialize:
+        cohort = cohort.checkpoint(eager=True)
+    keys = ("coupon_id", "user_id")
+    first = promo_first_term(cohort, F.col("promo_price"), (), keys)
+    switch = promo_monthly_switch(cohort, first, lead_days, keys)
+    return promo_outcomes(first, switch, as_of, keys)
+
+
 def promo_outcomes_for(renewal_facts: DataFrame, coupon_facts_df: DataFrame, as_of,
                        coupon_id, promo_price=75, override_user_ids=(),
                        lead_days: int = 45, materialize: bool = True) -> DataFrame:
@@ -542,3 +586,42 @@ SELECT t.coupon_id, max(t.trial_period_days) AS trial_period_days,
          THEN t.user_id END) AS DOUBLE) / count(DISTINCT t.user_id) AS conversion_rate
 FROM t GROUP BY t.coupon_id
 """
+
+PROMO_OUTCOMES_BY_COUPON_SQL = """
+WITH f AS ({renewal_facts_sql}),
+cf AS (""" + COUPON_FACTS_SQL + """),
+c AS (
+  SELECT cf.coupon_id, f.*, cf.first_coupon_ts
+  FROM f JOIN cf ON cf.user_id = f.user_id
+),
+ft AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY coupon_id, user_id
+                                 ORDER BY end_dt, expiring_user_invoice_id) AS rk
+    FROM c WHERE period_type = 'annual' AND expiring_value = {promo_price}
+  ) WHERE rk = 1
+),
+ms AS (
+  SELECT c.coupon_id, c.user_id, min(c.expiring_invoice_at) AS first_monthly_invoice_at,
+         min(c.expiring_invoice_dt) AS first_monthly_invoice_dt,
+         max(c.expiring_value) AS monthly_expiring_value
+  FROM c JOIN ft ON ft.coupon_id = c.coupon_id AND ft.user_id = c.user_id
+  WHERE c.period_type = 'monthly'
+    AND c.expiring_invoice_dt >= CAST(ft.end_dt - INTERVAL {lead_days} DAY AS DATE)
+  GROUP BY c.coupon_id, c.user_id
+)
+SELECT ft.coupon_id, ft.user_id, ft.stripe_subscription_id, ft.expiring_user_invoice_id,
+       ft.renewal_user_invoice_id,
+       CASE WHEN ft.refund_amount IS NOT NULL THEN 'refunded'
+            WHEN ft.renewed = 1 THEN 'renewed_annual'
+            WHEN ms.user_id IS NOT NULL THEN 'renewed_monthly'
+            WHEN ft.end_dt >= {as_of} THEN 'pending'
+            ELSE 'churned' END AS renewal_outcome,
+       coalesce(ft.renewed_at, ms.first_monthly_invoice_at) AS renewed_at,
+       coalesce(ft.renewed_date, ms.first_monthly_invoice_dt) AS renewed_date,
+       ft.renewed AS promo_annual_renewed, ft.renewal_value, ft.refund_amount,
+       ft.first_coupon_ts, ft.end_dt AS promo_end_dt, ft.expiring_invoice_dt,
+       ft.expiring_value AS promo_expiring_value, ms.first_monthly_invoice_dt,
+       ms.monthly_expiring_value
+FROM ft LEFT JOIN ms ON ms.coupon_id = ft.coupon_id AND ms.user_id = ft.user_id
+"""

@@ -314,6 +314,17 @@ def promo_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                                     promo_price, override_user_ids, lead_days)
 
 
+def promo_outcomes_by_coupon(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                             prices: DataFrame | None = None, default_price=DEFAULT_PROMO_PRICE,
+                             lead_days: int = DEFAULT_LEAD_DAYS) -> DataFrame:
+    """Promo outcomes of every coupon's redeemers, keyed by coupon and user."""
+    from subledger.session import checkpoint_root
+    checkpoint_root(spark)
+    src = _sources(spark, source_dir)
+    return promo.promo_outcomes_by_coupon(_facts(src, as_of), _coupon_facts(src), as_of, prices,
+                                          default_price, lead_days)
+
+
 def promo_outcome_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                          coupon_id: str | None = None, promo_price=DEFAULT_PROMO_PRICE,
                          override_user_ids=(), lead_days: int = DEFAULT_LEAD_DAYS) -> DataFrame:

@@ -189,3 +189,18 @@ def test_publication_reports_add_up_to_the_report(spark, sf001):
     for key, (paid, expected) in overall.items():
         assert summed[key] == (paid, expected), key
     assert all(isinstance(v, (Decimal, type(None))) for pair in summed.values() for v in pair)
+
+
+def test_outcomes_by_coupon_agree_with_single_coupon_runs(spark, sf001):
+    from subledger.plans.marts import most_redeemed_coupon
+    coupon = most_redeemed_coupon(q.coupon_facts(spark, sf001))
+    everyone = q.promo_outcomes_by_coupon(spark, sf001)
+    one = everyone.filter(F.col("coupon_id") == coupon).drop("coupon_id")
+    single = q.promo_outcomes(spark, sf001, coupon_id=coupon)
+    assert one.exceptAll(single).count() == 0 and single.exceptAll(one).count() == 0
+    prices = spark.createDataFrame([(coupon, 100)], "coupon_id string, promo_price int")
+    priced = q.promo_outcomes_by_coupon(spark, sf001, prices=prices).filter(
+        F.col("coupon_id") == coupon).drop("coupon_id")
+    single_100 = q.promo_outcomes(spark, sf001, coupon_id=coupon, promo_price=100)
+    assert priced.exceptAll(single_100).count() == 0
+    assert single_100.exceptAll(priced).count() == 0

@@ -37,6 +37,8 @@ CASES = {
     "promo_monthly_switch": (q.promo_monthly_switch, promotions.PROMO_MONTHLY_SWITCH_SQL),
     "promo_outcomes": (q.promo_outcomes, promotions.PROMO_OUTCOMES_SQL),
     "promo_outcome_counts": (q.promo_outcome_counts, promotions.PROMO_OUTCOME_COUNTS_SQL),
+    "promo_outcomes_by_coupon": (q.promo_outcomes_by_coupon,
+                                 promotions.PROMO_OUTCOMES_BY_COUPON_SQL),
     "coupon_cohort_summary": (q.coupon_cohort_summary, promotions.COUPON_COHORT_SUMMARY_SQL),
     "top_coupons_by_redeemers": (q.top_coupons_by_redeemers,
                                  promotions.TOP_COUPONS_BY_REDEEMERS_SQL),
