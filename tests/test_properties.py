@@ -204,3 +204,11 @@ def test_outcomes_by_coupon_agree_with_single_coupon_runs(spark, sf001):
     single_100 = q.promo_outcomes(spark, sf001, coupon_id=coupon, promo_price=100)
     assert priced.exceptAll(single_100).count() == 0
     assert single_100.exceptAll(priced).count() == 0
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from subledger.__main__ import jobs, main
+    assert {"renewal_report", "build_all_marts", "churn_propensity_model"} <= set(jobs())
+    out = str(tmp_path / "report")
+    main(["renewal_report", "--source", sf001, "--as-of", "2025-12-31", "--output", out])
+    assert spark.read.parquet(out).count() == q.renewal_report(spark, sf001).count()
