@@ -212,3 +212,12 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     out = str(tmp_path / "report")
     main(["renewal_report", "--source", sf001, "--as-of", "2025-12-31", "--output", out])
     assert spark.read.parquet(out).count() == q.renewal_report(spark, sf001).count()
+
+
+def test_group_picks_and_counts_reduce_before_shuffling(spark, sf001):
+    matches = _plan(q.renewal_matches(spark, sf001))
+    assert "partial_min(struct(" in matches
+    latest = _plan(q.latest_renewal(spark, sf001))
+    assert "partial_min(struct(" in latest and "Window" not in latest
+    report = _plan(q.renewal_report(spark, sf001))
+    assert "partial_count" in report and "count(distinct" not in report.lower()
