@@ -44,15 +44,16 @@ def run_source_key_tests(spark: SparkSession, src: Sources, root: str,
                          tables: tuple[str, ...] | None = None) -> list[dict]:
     """Run the unique / not-null key tests of the sources read and report them.
 
-    Failing rows are written under ``<root>/test_failures``; failures are
-    logged as warnings and returned (six rows at most), and do not stop the
-    build, which matches how the declared tests were meant to be used.
+    The results are published as ``quality.source_key_tests`` and failing
+    rows are written under ``<root>/test_failures``; failures are also logged
+    as warnings and returned (six rows at most). They do not stop the build.
     """
     keys = tuple(k for k in SOURCE_KEYS if tables is None or k[0] in tables)
     if not keys:
         return []
     frames = {t: src.read(t) for t, _ in keys}
     summary = quality.run_key_tests(spark, frames, keys, f"{root}/test_failures")
+    summary = publish_table(spark, summary, "quality", "source_key_tests", root=root)
     results = [r.asDict() for r in summary.collect()]
     for r in results:
         if not r["passed"]:

@@ -44,3 +44,11 @@ def test_catalog_entry_follows_the_latest_root(spark, sf0001, tmp_path):
         location = [r.data_type for r in rows if r.col_name == "Location"][0]
         assert location.rstrip("/").endswith(os.path.join(str(tmp_path / name), "core",
                                                           "fct_user_coupons"))
+
+
+def test_builds_publish_their_key_test_results(spark, sf0001, tmp_path):
+    marts.build_renewal_facts_table(spark, sf0001, target=str(tmp_path))
+    rows = spark.read.parquet(str(tmp_path / "quality" / "source_key_tests")).collect()
+    assert {(r.source_table, r.test) for r in rows} == {
+        ("user_invoices", "unique"), ("user_invoices", "not_null")}
+    assert all(r.passed for r in rows)
