@@ -9,6 +9,7 @@ its evaluation date once and replaces each table whole.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -221,11 +222,21 @@ def build_all_marts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     write_user_coupons(spark, src, root)
     facts = _read_table(spark, root, FACTS)
     coupons = _read_table(spark, root, USER_COUPONS)
-    write_renewal_users(spark, src, facts, as_of, root)
-    write_renewal_report(spark, facts, as_of, root)
-    write_annual_by_price(spark, facts, coupons, as_of, root)
-    write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id, promo_price,
-                         override_user_ids)
+    # The dimension and the three reports only read the written core tables,
+    # so their jobs are submitted together and share the cluster.
+    for ns in (CORE, REPORTS):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+    checkpoint_root(spark)
+    steps = [
+        lambda: write_renewal_users(spark, src, facts, as_of, root),
+        lambda: write_renewal_report(spark, facts, as_of, root),
+        lambda: write_annual_by_price(spark, facts, coupons, as_of, root),
+        lambda: write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id,
+                                     promo_price, override_user_ids),
+    ]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for future in [pool.submit(step) for step in steps]:
+            future.result()
     tables = (FACTS, USER_COUPONS, RENEWAL_USERS, RENEWAL_REPORT, ANNUAL_BY_PRICE,
               PROMO_OUTCOMES)
     counts = [(f"{ns}.{name}", _read_table(spark, root, (ns, name)).count())
