@@ -27,32 +27,36 @@ def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
 def _jumps(nodes: DataFrame, checkpoint: bool) -> tuple[DataFrame, bool]:
     """Double every node's jump until each reaches a node without a link.
 
-    State per node: ``nxt`` (the node reached), ``steps`` (links followed),
-    ``paid`` (dollars of the nodes left behind, ``nxt`` excluded) and ``low``
-    (the smallest id seen, ``nxt`` included). Stops when every jump ends at
-    a node without a link, or once a jump spans more links than there are
-    nodes, which only paths caught in a cycle can need. Returns the state and
-    whether every path ended.
+    State per node: ``nxt`` (the node reached), ``open`` (whether ``nxt``
+    still has a link), ``steps`` (links followed), ``paid`` (dollars of the
+    nodes left behind, ``nxt`` excluded) and ``low`` (the smallest id seen,
+    ``nxt`` included). Each round is one self-join on ``nxt``; the ``open``
+    flag travels with the jump, so the completion test is a filter on the
+    checkpointed state. Stops when no jump is open, or once a jump spans more
+    links than there are nodes, which only paths caught in a loop can need.
+    Returns the state and whether every path ended.
     """
     linked = F.col("link").isNotNull()
-    state = _cut(nodes.select(
+    first = nodes.select(
         "id",
         F.coalesce(F.col("link"), F.col("id")).alias("nxt"),
         F.when(linked, 1).otherwise(0).cast("bigint").alias("steps"),
         F.when(linked, F.col("amount")).otherwise(F.lit(0)).cast(MONEY_TOTAL).alias("paid"),
-        F.least(F.col("id"), F.coalesce(F.col("link"), F.col("id"))).alias("low"),
-    ), checkpoint)
-    open_ends = nodes.filter(linked).select(F.col("id").alias("nxt"))
+        F.least(F.col("id"), F.coalesce(F.col("link"), F.col("id"))).alias("low"))
+    has_link = nodes.select(F.col("id").alias("t_id"), linked.alias("open"))
+    state = _cut(first.join(has_link, F.col("nxt") == F.col("t_id"), "left").select(
+        "id", "nxt", F.coalesce(F.col("open"), F.lit(False)).alias("open"),
+        "steps", "paid", "low"), checkpoint)
     total = nodes.count()
     reach = 1
-    while state.join(open_ends, "nxt", "left_semi").limit(1).count() > 0:
+    while state.filter(F.col("open")).limit(1).count() > 0:
         if reach > total:
             return state, False
         b = state.select(F.col("id").alias("b_id"), F.col("nxt").alias("b_nxt"),
-                         F.col("steps").alias("b_steps"), F.col("paid").alias("b_paid"),
-                         F.col("low").alias("b_low"))
+                         F.col("open").alias("b_open"), F.col("steps").alias("b_steps"),
+                         F.col("paid").alias("b_paid"), F.col("low").alias("b_low"))
         state = _cut(state.join(b, F.col("nxt") == F.col("b_id"), "inner").select(
-            "id", F.col("b_nxt").alias("nxt"),
+            "id", F.col("b_nxt").alias("nxt"), F.col("b_open").alias("open"),
             (F.col("steps") + F.col("b_steps")).alias("steps"),
             (F.col("paid") + F.col("b_paid")).cast(MONEY_TOTAL).alias("paid"),
             F.least(F.col("low"), F.col("b_low")).alias("low")), checkpoint)
@@ -98,8 +102,7 @@ def renewal_chains(matches: DataFrame, checkpoint: bool = True) -> DataFrame:
     # Jumps still open after spanning more links than nodes sit on loops; the
     # node each reaches is a loop node, and a loop node's smallest id seen
     # over that span names its loop.
-    open_ends = nodes.filter(linked).select(F.col("id").alias("nxt"))
-    on_loop = (state.join(open_ends, "nxt", "left_semi").select(F.col("nxt").alias("id"))
+    on_loop = (state.filter(F.col("open")).select(F.col("nxt").alias("id"))
                .distinct().join(state.select("id", F.col("low").alias("loop_id")), "id"))
     on_loop = _cut(on_loop.join(nodes.select("id", "amount", "link", "end_dt"), "id"),
                    checkpoint)
