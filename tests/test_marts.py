@@ -52,3 +52,15 @@ def test_builds_publish_their_key_test_results(spark, sf0001, tmp_path):
     assert {(r.source_table, r.test) for r in rows} == {
         ("user_invoices", "unique"), ("user_invoices", "not_null")}
     assert all(r.passed for r in rows)
+
+
+def test_reports_prune_fact_partitions(spark, sf0001, tmp_path):
+    from subledger.operators import renewals
+    target = str(tmp_path)
+    marts.build_renewal_facts_table(spark, sf0001, target=target)
+    facts = spark.read.parquet(f"{target}/core/fct_subscription_renewals")
+    window = marts._report_window_facts(facts, "2025-12-31", 6, 12)
+    plan = renewals.renewal_report(window, "2025-12-31")._jdf.queryExecution() \
+        .executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "PartitionFilters: [" in scan and "dt#" in scan.split("PartitionFilters: [")[1]
