@@ -15,13 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions import MONEY_TOTAL
+from subledger.session import checkpoint_root
 
 CHAIN_COLUMNS = ("chain_start_invoice_id", "user_id", "terms", "chain_end_invoice_id",
                  "start_dt", "last_end_dt", "total_paid_usd")
 
 
 def _cut(df: DataFrame, checkpoint: bool) -> DataFrame:
-    return df.checkpoint(eager=True) if checkpoint else df
+    if not checkpoint:
+        return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def _jumps(nodes: DataFrame, checkpoint: bool) -> tuple[DataFrame, bool]:

@@ -24,6 +24,7 @@ from subledger.functions import (
     ratio,
 )
 from subledger.operators.sizing import broadcast_if_small
+from subledger.session import checkpoint_root
 from subledger.sources.staging import stage_coupons
 
 SUBSCRIBE_EVENT = "User Subscribed"
@@ -285,6 +286,7 @@ def promo_outcomes_by_coupon(renewal_facts: DataFrame, coupon_facts_df: DataFram
     cohort = renewal_facts.join(members, "user_id", "inner").select(
         "coupon_id", "promo_price", *PROMO_COHORT_COLUMNS)
     if materialize:
+        checkpoint_root(cohort.sparkSession)
         cohort = cohort.checkpoint(eager=True)
     keys = ("coupon_id", "user_id")
     first = promo_first_term(cohort, F.col("promo_price"), (), keys)
@@ -304,6 +306,7 @@ def promo_outcomes_for(renewal_facts: DataFrame, coupon_facts_df: DataFrame, as_
     """
     cohort = promo_cohort_renewals(renewal_facts, coupon_facts_df, coupon_id)
     if materialize:
+        checkpoint_root(cohort.sparkSession)
         cohort = cohort.checkpoint(eager=True)
     first = promo_first_term(cohort, promo_price, override_user_ids)
     switch = promo_monthly_switch(cohort, first, lead_days)

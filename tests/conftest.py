@@ -21,8 +21,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="subledger-tests-")
     session = build_session(
         "local[8]", "subledger-tests", 8,
-        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-               "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
+        extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
     yield session
 
 
