@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", app_name: str = "subledger",
     """Create (or reuse) a session with the job settings applied."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_SETTINGS, **(extra or {})}.items():
@@ -73,4 +74,6 @@ def cluster_settings(input_bytes: int, executor_cores_total: int,
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(partition_bytes),
         "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        # Checkpoint files a job wrote are removed once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
