@@ -28,7 +28,7 @@ from subledger.plans.params import (
 )
 from subledger.plans.tables import publish_table, table_path, warehouse_root
 from subledger.session import apply_job_settings, checkpoint_root
-from subledger.sources import SOURCE_KEYS, Sources, register_staged_views
+from subledger.sources import SOURCE_KEYS, Sources, as_sources, register_staged_views
 
 log = logging.getLogger("subledger.marts")
 
@@ -140,7 +140,7 @@ def write_promo_outcomes(spark: SparkSession, facts: DataFrame, coupon_facts: Da
 
 def _prepare(spark: SparkSession, source_dir: str, target: str | None):
     apply_job_settings(spark)
-    return Sources(spark, source_dir), (target or warehouse_root(spark)).rstrip("/")
+    return as_sources(spark, source_dir), (target or warehouse_root(spark)).rstrip("/")
 
 
 def build_renewal_facts_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,

@@ -25,7 +25,7 @@ from subledger.operators import subscribers as subs
 from subledger.plans.params import DEFAULT_AS_OF
 from subledger.plans.tables import warehouse_root
 from subledger.session import apply_job_settings, checkpoint_root
-from subledger.sources import Sources
+from subledger.sources import as_sources
 
 log = logging.getLogger("subledger.modeling")
 
@@ -152,7 +152,7 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     flags, ages, the engagement score and cleaned categorical attributes.
     """
     apply_job_settings(spark)
-    src = Sources(spark, source_dir)
+    src = as_sources(spark, source_dir)
     feats, names = _stats_features(src.subscription_stats, as_of)
     churned = (src.churned_subscriptions
                .filter(F.col("user_id").isNotNull() & F.col("last_seen_at").isNotNull())
@@ -225,7 +225,7 @@ def renewal_likelihood_model(spark: SparkSession, source_dir: str, as_of=DEFAULT
     terms. Nothing from the renewing invoice is used as a feature.
     """
     apply_job_settings(spark)
-    src = Sources(spark, source_dir)
+    src = as_sources(spark, source_dir)
     facts = rn.renewal_facts_from_invoices(src.user_invoices, as_of)
     feats, names = _term_features(facts, src.subscription_stats, as_of)
     # The features sit on top of renewal matching; build them once for all

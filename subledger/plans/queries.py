@@ -1,8 +1,9 @@
 """Query jobs over a source folder.
 
-Each function reads the extracts it needs from ``source_dir`` (one Parquet
-file per source), runs the operators with explicit parameters and returns
-a DataFrame. Nothing is collected to Spark's driver except single scalars.
+Each function reads the extracts it needs from ``source_dir`` (a folder with
+one Parquet file per source, or a :class:`~subledger.sources.Sources`, for
+example one over catalog tables), runs the operators with explicit
+parameters and returns a DataFrame. Nothing is collected to Spark's driver except single scalars.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from subledger.plans.params import (
     DEFAULT_PROMO_PRICE,
 )
 from subledger.session import apply_job_settings
-from subledger.sources import Sources, SOURCE_KEYS
+from subledger.sources import SOURCE_KEYS, Sources, as_sources
 from subledger.sources import staging
 
 
-def _sources(spark: SparkSession, source_dir: str) -> Sources:
+def _sources(spark: SparkSession, source_dir) -> Sources:
     apply_job_settings(spark)
-    return Sources(spark, source_dir)
+    return as_sources(spark, source_dir)
 
 
 # --- staging ----------------------------------------------------------------

@@ -100,3 +100,9 @@ class Sources:
     @property
     def churned_subscriptions(self) -> DataFrame:
         return self.read("churned_subscriptions")
+
+
+def as_sources(spark: SparkSession, source) -> "Sources":
+    """A job's sources: a folder path, or a ready :class:`Sources` (for
+    example one mapping logical names to catalog tables)."""
+    return source if isinstance(source, Sources) else Sources(spark, source)

@@ -221,3 +221,15 @@ def test_group_picks_and_counts_reduce_before_shuffling(spark, sf001):
     assert "partial_min(struct(" in latest and "Window" not in latest
     report = _plan(q.renewal_report(spark, sf001))
     assert "partial_count" in report and "count(distinct" not in report.lower()
+
+
+def test_jobs_accept_catalog_sources(spark, sf001):
+    import os
+    for n in ("user_invoices", "subscription_events", "coupons"):
+        spark.read.parquet(os.path.join(sf001, f"{n}.parquet")).createOrReplaceTempView(
+            f"job_src_{n}")
+    catalog = Sources(spark, tables={n: f"job_src_{n}" for n in
+                                     ("user_invoices", "subscription_events", "coupons")})
+    assert q.renewal_report(spark, catalog).collect() == q.renewal_report(spark, sf001).collect()
+    a, b = q.upcoming_annual_by_price(spark, catalog), q.upcoming_annual_by_price(spark, sf001)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
