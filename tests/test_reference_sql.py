@@ -96,3 +96,23 @@ def test_query_matches_reference_sql(spark, sf001, name):
     fn, sql = CASES[name]
     n = assert_same_rows(fn(spark, sf001), render_sql(sql), sf001)
     assert n >= 0
+
+
+DATED = {
+    "renewal_report": (q.renewal_report, renewals.RENEWAL_REPORT_SQL),
+    "renewal_facts": (q.renewal_facts, renewals.RENEWAL_FACTS_SQL),
+    "upcoming_annual_by_price": (q.upcoming_annual_by_price,
+                                 promotions.UPCOMING_ANNUAL_BY_PRICE_SQL),
+    "promo_outcomes": (q.promo_outcomes, promotions.PROMO_OUTCOMES_SQL),
+    "engagement_score": (q.engagement_score, subscribers.ENGAGEMENT_SCORE_SQL),
+    "first_term_retention_by_cohort": (q.first_term_retention_by_cohort,
+                                       revenue.FIRST_TERM_RETENTION_BY_COHORT_SQL),
+}
+
+
+@pytest.mark.parametrize("as_of", ["2024-02-29", "2025-06-15", "2023-12-31"])
+@pytest.mark.parametrize("name", sorted(DATED))
+def test_queries_match_reference_sql_on_other_dates(spark, sf001, name, as_of):
+    fn, sql = DATED[name]
+    assert_same_rows(fn(spark, sf001, as_of=as_of),
+                     render_sql(sql, as_of=f"DATE '{as_of}'"), sf001)
