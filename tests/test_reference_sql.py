@@ -116,3 +116,13 @@ def test_queries_match_reference_sql_on_other_dates(spark, sf001, name, as_of):
     fn, sql = DATED[name]
     assert_same_rows(fn(spark, sf001, as_of=as_of),
                      render_sql(sql, as_of=f"DATE '{as_of}'"), sf001)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_reference_sql_on_odd_rows(spark, name):
+    """The same comparison over the small tables with NULLs, repeated rows
+    and repeated keys."""
+    import os
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    fn, sql = CASES[name]
+    assert_same_rows(fn(spark, odd), render_sql(sql), odd)
