@@ -35,3 +35,13 @@ def test_sources_resolve_tables_before_folders_and_read_once(spark, sf001):
         Sources(spark)
     with pytest.raises(KeyError):
         Sources(spark, tables={"coupons": "src_coupons_small"}).read("user_invoices")
+
+
+def test_cluster_settings_scale_with_input():
+    from subledger.session import cluster_settings
+    small = cluster_settings(10 * 2 ** 30, 400)
+    large = cluster_settings(100 * 10 ** 12, 4000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 800
+    assert int(large["spark.sql.shuffle.partitions"]) == -(-100 * 10 ** 12 // (256 * 2 ** 20))
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert large["spark.sql.files.maxPartitionBytes"] == str(256 * 2 ** 20)
