@@ -39,6 +39,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the arguments, run the job and print or write its result."""
     available = jobs()
     parser = argparse.ArgumentParser(prog="subledger", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(available))

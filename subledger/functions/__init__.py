@@ -43,6 +43,7 @@ def cents_to_usd(c) -> Column:
 
 
 def usd_literal(value) -> Column:
+    """A dollar amount as an exact two-decimal literal."""
     return F.lit(Decimal(str(value))).cast(MONEY)
 
 
@@ -74,6 +75,7 @@ def as_date(value) -> _dt.date:
 
 
 def first_of_month(d: _dt.date) -> _dt.date:
+    """The first day of ``d``'s month."""
     return d.replace(day=1)
 
 
@@ -87,10 +89,12 @@ def add_months(d: _dt.date, months: int) -> _dt.date:
 
 
 def last_day_of_month(d: _dt.date) -> _dt.date:
+    """The last day of ``d``'s month."""
     return d.replace(day=calendar.monthrange(d.year, d.month)[1])
 
 
 def date_lit(d) -> Column:
+    """A date literal from a date, datetime or ISO string."""
     return F.lit(as_date(d))
 
 

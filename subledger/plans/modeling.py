@@ -129,6 +129,7 @@ def cross_fit(labelled: DataFrame, key: str, features: list[str], make=_model) -
 
 
 def held_out_auc(scored: DataFrame) -> float:
+    """Area under the ROC curve of the cross-fitted scores against the labels."""
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score",
                                               metricName="areaUnderROC")
     return float(evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double"))))

@@ -15,6 +15,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def table_path(root: str, namespace: str, name: str) -> str:
+    """Where table ``namespace.name`` lives under a warehouse root."""
     return f"{root.rstrip('/')}/{namespace}/{name}"
 
 

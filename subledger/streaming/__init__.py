@@ -114,6 +114,7 @@ def coupon_redemptions_stream(spark: SparkSession, source_dir: str, checkpoint:
 
 
 def read_coupon_redemptions(spark: SparkSession, target: str) -> DataFrame:
+    """Current redemption counts per (user, coupon) from the result table."""
     return read_upserted(spark, target, ["user_id", "coupon_id"]).select(
         "user_id", "coupon_id", "first_coupon_ts", "times_coupon_applied")
 
@@ -136,6 +137,7 @@ def daily_event_counts_stream(spark: SparkSession, source_dir: str, checkpoint:
 
 
 def read_daily_event_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current events and distinct users per (day, event) from the per-user table."""
     per_user = read_upserted(spark, target, ["event_date", "event", "user_id"])
     return per_user.groupBy("event_date", "event").agg(
         F.sum("events").alias("events"), F.count("user_id").alias("users"))
