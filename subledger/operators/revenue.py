@@ -122,6 +122,59 @@ def active_paid_users_daily(spark: SparkSession, valid: DataFrame, start_date,
         "day", F.coalesce(F.col("active"), F.lit(0)).cast("bigint").alias("active_users"))
 
 
+def renewal_cohort_survival(valid: DataFrame, as_of, max_months: int = 24) -> DataFrame:
+    """Retention curve per month of users' first paid term.
+
+    Paid terms are valid, unrefunded invoices of positive length. A user's
+    first term is the earliest (ties to the lowest id); ``cohort_month`` is
+    its month. For k = 1..``max_months`` the user is probed on the first
+    term's start date plus k months (clamped to month end) if that date is on
+    or before ``as_of``, and counts as active when some paid term of theirs
+    has ``invoice_dt <= probe < end_dt``.
+
+    Coverage is swept, not paired: each term adds +1 on its start day and
+    -1 on its end day, summed per (user, day); probes join the same per-user
+    timeline, and the coverage after the last boundary on or before each
+    probe is carried forward with a window. A user's timeline holds at most
+    one boundary row per calendar day plus ``max_months`` probes.
+    """
+    from pyspark.sql import Window
+
+    t = as_date(as_of)
+    terms = valid.filter(F.col("refund_amount").isNull() & F.col("user_id").isNotNull()
+                         & (F.col("end_dt") > F.col("invoice_dt")))
+    first = first_per_group(terms, ["user_id"], ["invoice_ts", "user_invoice_id"],
+                            ["invoice_dt"])
+    probes = (first.select("user_id", month_start("invoice_dt").alias("cohort_month"),
+                           "invoice_dt",
+                           F.explode(F.sequence(F.lit(1), F.lit(int(max_months))))
+                           .alias("months_after"))
+              .withColumn("day", F.add_months("invoice_dt", F.col("months_after")))
+              .filter(F.col("day") <= F.lit(t)).drop("invoice_dt"))
+    deltas = (terms.select("user_id", F.col("invoice_dt").alias("day"), F.lit(1).alias("d"))
+              .unionByName(terms.select("user_id", F.col("end_dt").alias("day"),
+                                        F.lit(-1).alias("d")))
+              .groupBy("user_id", "day").agg(F.sum("d").alias("d")))
+    upto = Window.partitionBy("user_id").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, 0)
+    boundaries = deltas.select("user_id", "day", F.sum("d").over(upto).alias("coverage"))
+    timeline = (boundaries.select("user_id", "day", "coverage", F.lit(0).alias("is_probe"),
+                                  F.lit(None).cast("date").alias("cohort_month"),
+                                  F.lit(None).cast("int").alias("months_after"))
+                .unionByName(probes.select("user_id", "day",
+                                           F.lit(None).cast("bigint").alias("coverage"),
+                                           F.lit(1).alias("is_probe"), "cohort_month",
+                                           "months_after")))
+    carry = (Window.partitionBy("user_id").orderBy("day", "is_probe")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    probed = (timeline.withColumn("covered", F.last("coverage", ignorenulls=True).over(carry))
+              .filter(F.col("is_probe") == 1))
+    out = probed.groupBy("cohort_month", "months_after").agg(
+        F.count(F.lit(1)).alias("eligible_users"),
+        F.count(F.when(F.coalesce(F.col("covered"), F.lit(0)) > 0, 1)).alias("active_users"))
+    return out.withColumn("survival_rate", ratio("active_users", "eligible_users"))
+
+
 def first_term_retention_by_cohort(matches: DataFrame, as_of) -> DataFrame:
     """Per month and period type of users' first terms: expired and renewed.
 
@@ -249,3 +302,30 @@ SELECT l.expiring_user_invoice_id, l.user_id, l.period_type, l.end_dt,
        CAST(n.invoice_dt - l.end_dt AS INTEGER) AS gap_days
 FROM l LEFT JOIN n ON n.expiring_user_invoice_id = l.expiring_user_invoice_id AND n.rk = 1
 """
+
+RENEWAL_COHORT_SURVIVAL_SQL = """
+WITH v AS ({valid_invoices_sql}),
+t AS (SELECT * FROM v WHERE refund_amount IS NULL AND user_id IS NOT NULL
+                          AND end_dt > invoice_dt),
+f AS (
+  SELECT user_id, invoice_dt FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id
+                                 ORDER BY invoice_ts, user_invoice_id) AS rk
+    FROM t) WHERE rk = 1
+),
+p AS (
+  SELECT f.user_id, CAST(date_trunc('month', f.invoice_dt) AS DATE) AS cohort_month,
+         CAST(r.k AS INTEGER) AS months_after,
+         CAST(f.invoice_dt + to_months(CAST(r.k AS INTEGER)) AS DATE) AS day
+  FROM f, range(1, 25) AS r(k)
+)
+SELECT cohort_month, months_after, CAST(count(*) AS BIGINT) AS eligible_users,
+       CAST(count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM t WHERE t.user_id = p.user_id AND t.invoice_dt <= p.day
+           AND p.day < t.end_dt)) AS BIGINT) AS active_users,
+       CAST(count(*) FILTER (WHERE EXISTS (
+         SELECT 1 FROM t WHERE t.user_id = p.user_id AND t.invoice_dt <= p.day
+           AND p.day < t.end_dt)) AS DOUBLE) / count(*) AS survival_rate
+FROM p WHERE day <= {as_of}
+GROUP BY cohort_month, months_after
+"""

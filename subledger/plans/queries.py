@@ -209,6 +209,13 @@ def active_paid_users_daily(spark: SparkSession, source_dir: str, start_date="20
     return revenue.active_paid_users_daily(spark, valid, start_date, end_date)
 
 
+def renewal_cohort_survival(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                            max_months: int = 24) -> DataFrame:
+    """Share of each first-term cohort still paying 1 to 24 months later."""
+    valid = rn.valid_invoices(_sources(spark, source_dir).user_invoices)
+    return revenue.renewal_cohort_survival(valid, as_of, max_months)
+
+
 def first_term_retention_by_cohort(spark: SparkSession, source_dir: str,
                                    as_of=DEFAULT_AS_OF) -> DataFrame:
     """Expired and renewed first terms per first-term month and type."""

@@ -54,6 +54,7 @@ CASES = {
     "active_paid_users_daily": (q.active_paid_users_daily, revenue.ACTIVE_PAID_USERS_DAILY_SQL),
     "first_term_retention_by_cohort": (q.first_term_retention_by_cohort,
                                        revenue.FIRST_TERM_RETENTION_BY_COHORT_SQL),
+    "renewal_cohort_survival": (q.renewal_cohort_survival, revenue.RENEWAL_COHORT_SURVIVAL_SQL),
     "lapsed_term_return_gap": (q.lapsed_term_return_gap, revenue.LAPSED_TERM_RETURN_GAP_SQL),
     "check_unique": (q.check_unique, quality.CHECK_UNIQUE_SQL),
     "run_source_tests": (q.run_source_tests, quality.RUN_SOURCE_TESTS_SQL),
