@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from subledger.llm.arrays import blocks, running
@@ -161,6 +162,17 @@ def score_quality(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -
                        "doc_id long, score double, predicted int")
 
 
+def keep_good(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores at least ``threshold``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.names.index("text")).to_pylist()
+            scores = [model.score(t) for _, t in blocks(texts, 1 << 17)]
+            yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_quality_scores(spark: SparkSession, folder: str, folds: int = 4,
                             held_fold: int = 2) -> DataFrame:
     """Score all ``documents`` with a model that saw no label of the held-out fold.

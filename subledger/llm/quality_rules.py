@@ -203,6 +203,15 @@ def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
                     (~F.col("base_failed") & ~rejected(rules)).alias("kept")))
 
 
+def keep_by_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text no rule rejects."""
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    judged = text_counts(docs.select("text", row)).select("row", rejected(rules).alias("bad"))
+    # A filter would be moved below the counts and compute them once for each use;
+    # exploding an array that is null for rejected rows isn't.
+    return judged.select(F.explode(F.when(~F.col("bad"), F.array("row"))).alias("row")).select("row.*")
+
+
 def document_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Learn rules from the folder's ``labels`` and judge all its ``documents``."""
     docs = read_table(spark, folder, "documents")
