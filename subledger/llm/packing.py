@@ -20,7 +20,7 @@ import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from subledger.llm.arrays import running
+from subledger.llm.arrays import blocks, running
 from subledger.llm.tables import map_batches, read_table
 from subledger.llm.vocabularies import PieceTable
 
@@ -140,21 +140,15 @@ def _pieces(tokenizer: str) -> PieceTable:
 def token_ids(texts: list[str | None], tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each closed by ``end_id``, and each text's number of ids.
 
-    The tokenizer must drop white space, so that texts can be cut at blanks.
+    The tokenizer must drop white space, so that texts can be cut at it.
     """
     table, ids, lengths = _pieces(tokenizer), [], []
-    at = 0
-    while at < len(texts):
-        held, total = [], 0
-        while at < len(texts) and total < 1 << 20:
-            held.append((texts[at] or "").replace("\n", " ").split(" "))
-            total += len(texts[at] or "")
-            at += 1
-        sizes = np.fromiter(map(len, held), np.int64, len(held))
-        numbers = table.numbers([x for words in held for x in words])
-        n = np.add.reduceat(table.lengths[numbers], np.cumsum(sizes) - sizes)
-        ids.append(np.insert(table.ids_of(numbers), np.cumsum(n), end_id))
-        lengths.append(n + 1)
+    for _, block in blocks(texts, 1 << 22):
+        numbers, words = table.word_numbers(block)
+        close = np.cumsum(words)
+        reach = np.append(0, np.cumsum(table.lengths[numbers]))
+        ids.append(np.insert(table.ids_of(numbers), reach[close], end_id))
+        lengths.append(np.diff(reach[np.append(0, close)]) + 1)
     return np.concatenate(ids), np.concatenate(lengths)
 
 

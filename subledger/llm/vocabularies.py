@@ -9,6 +9,8 @@ from itertools import chain
 
 import numpy as np
 
+from subledger.llm.arrays import hash_words
+
 # A table over more distinct strings than this starts anew, so memory stays bounded.
 MOST_ENTRIES = 1_000_000
 
@@ -54,6 +56,8 @@ class PieceTable:
         self.tokenizer, self.prefix, self.keep_ids = load_tokenizer(name), prefix, keep_ids
         self.lower = bool(self.tokenizer.encode("A", add_special_tokens=False).ids
                           == self.tokenizer.encode("a", add_special_tokens=False).ids)
+        self.merge = self.tokenizer.model.tokenize
+        self.shown = prefix.translate(_byte_letters())
         self.by_part = True
         self.clear()
         probes = ["the", "Ünder,", "word.)", "Strings|", "é"]
@@ -73,8 +77,9 @@ class PieceTable:
 
     def _word(self, word: str) -> list[int]:
         if (found := self.parts.get(word)) is None:
-            written = (self.prefix + word).encode().decode("latin-1").translate(_byte_letters())
-            found = self.parts[word] = [t.id for t in self.tokenizer.model.tokenize(written)]
+            written = self.shown + word if word.isascii() else (
+                self.prefix + word).encode().decode("latin-1").translate(_byte_letters())
+            found = self.parts[word] = [t.id for t in self.merge(written)]
         return found
 
     def _marks(self, marks: str) -> list[int]:
@@ -84,11 +89,11 @@ class PieceTable:
 
     def _encode(self, pieces: list[str]) -> list[list[int]]:
         out, other = [], []
+        lower, match = self.lower, _PLAIN.fullmatch if self.by_part else lambda _: None
         for piece in pieces:
-            plain = self.by_part and _PLAIN.fullmatch(piece)
-            if plain:
+            if plain := match(piece):
                 word, marks = plain.groups()
-                ids = self._word(word.lower() if self.lower else word)
+                ids = self._word(word.lower() if lower else word)
                 out.append(ids + self._marks(marks) if marks else ids)
             else:
                 other.append(len(out))
@@ -118,6 +123,21 @@ class PieceTable:
             self._add(list(missing))
         return np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
 
+    def word_numbers(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word of encoded texts, and the words of each text.
+
+        Only distinct words are looked up. A-Z are folded first if the
+        tokenizer does so anyway and no special string can be meant.
+        """
+        fold = self.lower and not any(b"<|" in x for x in texts)
+        words = hash_words(texts, fold=fold)
+        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+        joined = b"\n".join(texts)
+        joined = joined.lower() if fold else joined
+        distinct = [joined[a:b].decode("utf-8", "surrogatepass") for a, b in
+                    zip(words.starts[first].tolist(), words.ends[first].tolist())]
+        return self.numbers(distinct)[which], words.counts
+
     @property
     def lengths(self) -> np.ndarray:
         return self._lengths[:len(self.index)]
