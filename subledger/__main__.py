@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -44,7 +45,12 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="subledger", description=__doc__.split("\n")[0])
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--source", required=True, help="folder of the source extracts")
-    parser.add_argument("--as-of", help="evaluation date, YYYY-MM-DD")
+    parser.add_argument("--as-of", default=str(date.today()),
+                        help="evaluation date, YYYY-MM-DD (default: today)")
+    parser.add_argument("--coupon", dest="coupon_id", help="coupon that a promotion job analyses")
+    parser.add_argument("--promo-price", help="its yearly price in dollars")
+    parser.add_argument("--exception-users", dest="override_user_ids", type=int, nargs="*",
+                        help="users whose first annual term counts at any price")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=50, help="rows to print without --output")
     args = parser.parse_args(argv)
@@ -52,9 +58,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"subledger-{args.job}").getOrCreate()
     apply_job_settings(spark)
     fn = available[args.job]
-    kwargs = {}
-    if args.as_of and "as_of" in inspect.signature(fn).parameters:
-        kwargs["as_of"] = args.as_of
+    known = inspect.signature(fn).parameters
+    kwargs = {k: v for k, v in vars(args).items() if k in known and v is not None}
     result = fn(spark, args.source, **kwargs)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -32,7 +32,13 @@ def json_text_field(c, key: str) -> Column:
     """Text of a top-level JSON field: strings as their characters, numbers as
     their JSON text; NULL for JSON null, a missing key, another-case key or an
     unparseable payload."""
-    return F.get_json_object(_col(c), f"$.{key}")
+    text = F.get_json_object(_col(c), f"$.{key}")
+    # The reader above takes what follows an object, and single quotes; a strict parse doesn't.
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]"))).isNotNull()
+    # It also rewrites numbers: 12.50 becomes 12.5.
+    number = F.regexp_extract(_col(c), f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
+    same = number.try_cast("double") == text.try_cast("double")
+    return F.when(whole & text.isNotNull(), F.when(same, number).otherwise(text))
 
 
 # --- money ----------------------------------------------------------------

@@ -23,7 +23,6 @@ from subledger.functions import (
     json_text_field,
     ratio,
 )
-from subledger.operators.sizing import broadcast_if_small
 from subledger.session import checkpoint_root
 from subledger.sources.staging import stage_coupons
 
@@ -31,7 +30,6 @@ SUBSCRIBE_EVENT = "User Subscribed"
 
 # The coupon catalogue is a small dimension; it is broadcast only while it
 # stays under this many rows.
-CATALOGUE_BROADCAST_ROWS = 100_000
 
 COUPON_FACT_COLUMNS = (
     "user_id", "coupon_id", "coupon_name", "coupon_code", "coupon_type", "percent_off",
@@ -113,7 +111,6 @@ def coupon_facts(redemptions: DataFrame, coupons_raw: DataFrame) -> DataFrame:
         "coupon_id", F.col("name").alias("coupon_name"), F.col("code").alias("coupon_code"),
         F.col("type").alias("coupon_type"), "percent_off", "duration", "duration_in_months",
         "trial_period_days", F.col("valid").alias("is_valid"))
-    catalogue = broadcast_if_small(catalogue, CATALOGUE_BROADCAST_ROWS)
     joined = redemptions.join(catalogue, "coupon_id", "left")
     return joined.select(
         "user_id", "coupon_id", "coupon_name", "coupon_code", "coupon_type", "percent_off",
@@ -157,17 +154,10 @@ def upcoming_annual_by_price(renewal_facts: DataFrame, promo_flags: DataFrame, a
 def promo_cohort(facts: DataFrame, coupon_id) -> DataFrame:
     """Users who redeemed the coupon (exact match) with their first redemption.
 
-    ``coupon_id`` is an id, or a one-row frame of ``coupon_id`` (for example
-    the most-redeemed coupon) that is broadcast into a semi-join. Coupon facts
-    hold one row per (user, coupon), so either way the result has one row per
+    Coupon facts hold one row per (user, coupon), so the result has one row per
     user without another shuffle.
     """
-    if isinstance(coupon_id, DataFrame):
-        chosen = F.broadcast(coupon_id.select("coupon_id").limit(1))
-        picked = facts.join(chosen, "coupon_id", "left_semi")
-    else:
-        picked = facts.filter(F.col("coupon_id") == F.lit(coupon_id))
-    return picked.select("user_id", "first_coupon_ts")
+    return facts.filter(F.col("coupon_id") == F.lit(coupon_id)).select("user_id", "first_coupon_ts")
 
 
 def promo_cohort_renewals(renewal_facts: DataFrame, coupon_facts_df: DataFrame,
@@ -274,9 +264,7 @@ def promo_outcomes_by_coupon(renewal_facts: DataFrame, coupon_facts_df: DataFram
     """
     members = coupon_facts_df.select("user_id", "coupon_id", "first_coupon_ts")
     if prices is not None:
-        table = broadcast_if_small(
-            prices.select("coupon_id", F.col("promo_price").cast(MONEY).alias("price")),
-            CATALOGUE_BROADCAST_ROWS)
+        table = prices.select("coupon_id", F.col("promo_price").cast(MONEY).alias("price"))
         members = members.join(table, "coupon_id", "left")
         price = F.coalesce(F.col("price"), F.lit(Decimal(str(default_price))).cast(MONEY))
     else:
@@ -362,10 +350,8 @@ def unknown_coupon_redemptions(redemptions: DataFrame, coupons_raw: DataFrame) -
     once both are lower-cased, pointing at a mis-cased code.
     """
     catalogue = coupon_catalogue(coupons_raw).select("coupon_id")
-    known = broadcast_if_small(catalogue, CATALOGUE_BROADCAST_ROWS)
-    lowered = broadcast_if_small(
-        catalogue.select(F.lower("coupon_id").alias("lower_id")).distinct(),
-        CATALOGUE_BROADCAST_ROWS)
+    known = catalogue
+    lowered = catalogue.select(F.lower("coupon_id").alias("lower_id")).distinct()
     per = redemptions.groupBy("coupon_id").agg(
         F.count(F.lit(1)).alias("redeemers"),
         F.sum("times_coupon_applied").alias("redemptions"))
@@ -377,13 +363,13 @@ def unknown_coupon_redemptions(redemptions: DataFrame, coupons_raw: DataFrame) -
              F.coalesce(F.col("hit"), F.lit(False)).alias("case_insensitive_match"))
 
 
-def approx_redeemers_by_coupon(redemptions: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_redeemers_by_coupon(redemptions: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct redeemers per coupon with HyperLogLog++ sketches."""
     return redemptions.groupBy("coupon_id").agg(
         F.approx_count_distinct("user_id", rsd).alias("approx_redeemers"))
 
 
-def approx_redeemers_from_events(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_redeemers_from_events(events: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate redeemers straight from the event log.
 
     Skips the exact per-(user, coupon) aggregation: each coupon keeps one

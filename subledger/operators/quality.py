@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,17 +49,17 @@ def run_key_tests(spark: SparkSession, tables: dict[str, DataFrame],
     Returns one row per (table, column, test) with the number of failures
     (repeated non-NULL values for 'unique', NULL rows for 'not_null') and
     whether it passed. With ``failures_root`` the failing rows of each failed
-    test are written under it (one folder per test) for inspection.
+    test are written under it, in a folder of this run with one folder per test.
     """
-    rows = []
+    rows, run = [], f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     for table, column in keys:
         df = tables[table]
         counts = key_test_counts(df, column).first()
         for test, failing in (("unique", check_unique), ("not_null", check_not_null)):
             failures = int(counts[test])
             if failures and failures_root:
-                path = f"{failures_root.rstrip('/')}/{table}__{column}__{test}"
-                failing(df, column).write.mode("overwrite").parquet(path)
+                path = f"{failures_root.rstrip('/')}/{run}/{table}__{column}__{test}"
+                failing(df, column).write.parquet(path)
             rows.append((table, column, test, failures, failures == 0))
     return spark.createDataFrame(
         rows, "source_table string, column_name string, test string, failures bigint, "

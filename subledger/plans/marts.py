@@ -1,7 +1,7 @@
 """Nightly mart builds: test source keys, then publish core and report tables.
 
-Core tables are written first; the report tables read the core tables back
-from storage, which both shares one computation of the renewal facts among
+Core tables are written first; the report tables read back the core tables that
+the same run wrote, which both shares one computation of the renewal facts among
 the readers and cuts the lineage between the two layers. Every run resolves
 its evaluation date once and replaces each table whole.
 """
@@ -9,6 +9,7 @@ its evaluation date once and replaces each table whole.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ from subledger.plans.params import (
     DEFAULT_LOOKBACK_MONTHS,
     DEFAULT_PROMO_PRICE,
 )
-from subledger.plans.tables import publish_table, table_path, warehouse_root
+from subledger.plans.tables import publish_table, warehouse_root
 from subledger.session import apply_job_settings, checkpoint_root
 from subledger.sources import SOURCE_KEYS, Sources, as_sources, register_staged_views
 
@@ -63,10 +64,6 @@ def run_source_key_tests(spark: SparkSession, src: Sources, root: str,
     return results
 
 
-def _read_table(spark: SparkSession, root: str, ident: tuple[str, str]) -> DataFrame:
-    return spark.read.parquet(table_path(root, *ident))
-
-
 def write_renewal_facts(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
     """core.fct_subscription_renewals, partitioned by month (``dt``).
 
@@ -138,6 +135,12 @@ def write_promo_outcomes(spark: SparkSession, facts: DataFrame, coupon_facts: Da
     return publish_table(spark, outcomes, *PROMO_OUTCOMES, root=root)
 
 
+def _together(*steps: Callable) -> list:
+    """Run steps whose jobs share the cluster and return their results in order."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        return [future.result() for future in [pool.submit(step) for step in steps]]
+
+
 def _prepare(spark: SparkSession, source_dir: str, target: str | None):
     apply_job_settings(spark)
     return as_sources(spark, source_dir), (target or warehouse_root(spark)).rstrip("/")
@@ -169,8 +172,7 @@ def build_renewal_report_table(spark: SparkSession, source_dir: str, as_of=DEFAU
     src, root = _prepare(spark, source_dir, target)
     as_of = as_date(as_of)
     run_source_key_tests(spark, src, root, ("user_invoices",))
-    write_renewal_facts(spark, src, as_of, root)
-    facts = _read_table(spark, root, FACTS)
+    facts = write_renewal_facts(spark, src, as_of, root)
     return write_renewal_report(spark, facts, as_of, root, lookback_months, horizon_months)
 
 
@@ -181,10 +183,8 @@ def build_annual_by_price_table(spark: SparkSession, source_dir: str, as_of=DEFA
     src, root = _prepare(spark, source_dir, target)
     as_of = as_date(as_of)
     run_source_key_tests(spark, src, root, ("user_invoices", "coupons"))
-    write_renewal_facts(spark, src, as_of, root)
-    write_user_coupons(spark, src, root)
-    facts = _read_table(spark, root, FACTS)
-    coupons = _read_table(spark, root, USER_COUPONS)
+    facts, coupons = _together(lambda: write_renewal_facts(spark, src, as_of, root),
+                               lambda: write_user_coupons(spark, src, root))
     return write_annual_by_price(spark, facts, coupons, as_of, root, horizon_months)
 
 
@@ -196,10 +196,8 @@ def build_promo_outcomes_table(spark: SparkSession, source_dir: str, as_of=DEFAU
     src, root = _prepare(spark, source_dir, target)
     as_of = as_date(as_of)
     run_source_key_tests(spark, src, root, ("user_invoices", "coupons"))
-    write_renewal_facts(spark, src, as_of, root)
-    write_user_coupons(spark, src, root)
-    facts = _read_table(spark, root, FACTS)
-    coupons = _read_table(spark, root, USER_COUPONS)
+    facts, coupons = _together(lambda: write_renewal_facts(spark, src, as_of, root),
+                               lambda: write_user_coupons(spark, src, root))
     return write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id, promo_price,
                                 override_user_ids, lead_days)
 
@@ -218,29 +216,20 @@ def build_all_marts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     as_of = as_date(as_of)
     run_source_key_tests(spark, src, root)
     register_staged_views(spark, src)
-    write_renewal_facts(spark, src, as_of, root)
-    write_user_coupons(spark, src, root)
-    facts = _read_table(spark, root, FACTS)
-    coupons = _read_table(spark, root, USER_COUPONS)
+    facts, coupons = _together(lambda: write_renewal_facts(spark, src, as_of, root),
+                               lambda: write_user_coupons(spark, src, root))
     # The dimension and the three reports only read the written core tables,
     # so their jobs are submitted together and share the cluster.
-    for ns in (CORE, REPORTS):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
     checkpoint_root(spark)
-    steps = [
+    others = _together(
         lambda: write_renewal_users(spark, src, facts, as_of, root),
         lambda: write_renewal_report(spark, facts, as_of, root),
         lambda: write_annual_by_price(spark, facts, coupons, as_of, root),
         lambda: write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id,
-                                     promo_price, override_user_ids),
-    ]
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for future in [pool.submit(step) for step in steps]:
-            future.result()
-    tables = (FACTS, USER_COUPONS, RENEWAL_USERS, RENEWAL_REPORT, ANNUAL_BY_PRICE,
-              PROMO_OUTCOMES)
-    counts = [(f"{ns}.{name}", _read_table(spark, root, (ns, name)).count())
-              for ns, name in tables]
+                                     promo_price, override_user_ids))
+    names = (FACTS, USER_COUPONS, RENEWAL_USERS, RENEWAL_REPORT, ANNUAL_BY_PRICE, PROMO_OUTCOMES)
+    rows = _together(*[table.count for table in (facts, coupons, *others)])
+    counts = [(f"{ns}.{name}", n) for (ns, name), n in zip(names, rows)]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

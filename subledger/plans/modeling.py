@@ -14,7 +14,7 @@ import logging
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,12 +49,14 @@ _STATS_FLAGS = (
 )
 
 
+HASHED_TEXTS = 1024
+
 # Categorical snapshot columns, cleaned (trimmed, blank to NULL, lower-cased)
-# and one-hot encoded for the churn model.
+# and hashed for the churn model.
 _STATS_CATEGORIES = (
     "membership_state", "subscription_type", "subscription_interval", "payment_source",
     "paid_attribution", "free_attribution", "country", "state", "locale", "time_zone",
-    "stripe_plan_name", "stripe_plan_currency", "sections_enabled",
+    "stripe_plan_currency", "sections_enabled",
 )
 
 
@@ -89,16 +91,17 @@ def _model(features: list[str]) -> Pipeline:
 
 
 def _linear_model(features: list[str]) -> Pipeline:
-    """Elastic-net logistic regression over scaled numeric and one-hot
-    categorical features (churn propensity)."""
+    """Elastic-net logistic regression over scaled numeric and hashed
+    categorical features (churn propensity).
+
+    Hashing gives any number of distinct texts a fixed width, without a pass
+    that gathers them.
+    """
     categorical = [f for f in features if f.startswith("c_")]
     numeric = [f for f in features if not f.startswith("c_")]
-    index = [f"{c}_idx" for c in categorical]
-    onehot = [f"{c}_vec" for c in categorical]
     return Pipeline(stages=[
-        StringIndexer(inputCols=categorical, outputCols=index, handleInvalid="keep"),
-        OneHotEncoder(inputCols=index, outputCols=onehot, handleInvalid="keep"),
-        VectorAssembler(inputCols=numeric + onehot, outputCol="raw_features",
+        FeatureHasher(inputCols=categorical, outputCol="texts_vec", numFeatures=HASHED_TEXTS),
+        VectorAssembler(inputCols=[*numeric, "texts_vec"], outputCol="raw_features",
                         handleInvalid="keep"),
         StandardScaler(inputCol="raw_features", outputCol="features"),
         LogisticRegression(labelCol="label", featuresCol="features", maxIter=100,
@@ -116,7 +119,11 @@ def _score(model, df: DataFrame) -> DataFrame:
 
 
 def cross_fit(labelled: DataFrame, key: str, features: list[str], make=_model) -> DataFrame:
-    """Score every labelled row with a model trained on the other folds."""
+    """Score every labelled row with a model trained on the other folds.
+
+    Rows with the same ``key`` share a fold. Keyed by user, no user's label is
+    learned from for their own score.
+    """
     data = labelled.withColumn("__fold", _fold(key))
     parts = []
     for k in range(FOLDS):
@@ -166,7 +173,7 @@ def churn_propensity_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_A
     # them once and keep them in the checkpoint folder.
     checkpoint_root(spark)
     data = data.checkpoint(eager=True)
-    scored = cross_fit(data, "subscription_id", names, _linear_model)
+    scored = cross_fit(data, "user_id", names, _linear_model)
     auc = held_out_auc(scored)
     _save(spark, _linear_model(names).fit(data), "churn_propensity", auc, target)
     return scored.select("subscription_id", "user_id",
@@ -188,9 +195,6 @@ def _term_features(facts: DataFrame, stats: DataFrame, as_of) -> tuple[DataFrame
         "expiring_user_invoice_id", "user_id", "end_dt", "renewed",
         F.when(F.col("period_type") == "annual", 1.0).otherwise(0.0).alias("f_annual"),
         F.coalesce(F.col("expiring_value").cast("double"), F.lit(0.0)).alias("f_value"),
-        F.coalesce(F.col("refund_amount").cast("double"), F.lit(-1.0)).alias("f_refund"),
-        F.month("end_dt").cast("double").alias("f_end_month_of_year"),
-        F.datediff("end_dt", "expiring_invoice_dt").cast("double").alias("f_term_days"),
         expired_before.alias("__expired"))
     per_day = rows.groupBy(F.col("user_id").alias("d_user"), F.col("end_dt").alias("d_day")).agg(
         F.count(F.lit(1)).alias("n"),
@@ -237,7 +241,7 @@ def renewal_likelihood_model(spark: SparkSession, source_dir: str, as_of=DEFAULT
                                                            F.col("renewed").cast("double"))
     upcoming = feats.filter(~F.col("__expired")).withColumn("label",
                                                             F.lit(None).cast("double"))
-    scored = cross_fit(labelled, "expiring_user_invoice_id", names)
+    scored = cross_fit(labelled, "user_id", names)
     auc = held_out_auc(scored)
     final = _model(names).fit(labelled)
     _save(spark, final, "renewal_likelihood", auc, target)

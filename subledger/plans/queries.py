@@ -255,6 +255,15 @@ def _promo_inputs(spark: SparkSession, src: Sources, coupon_id):
     return cf, most_redeemed_coupon(cf)
 
 
+def _cohort_facts(src: Sources, as_of, coupon_facts: DataFrame, coupon_id: str) -> DataFrame:
+    """Renewal facts of one coupon's redeemers.
+
+    Matching never crosses users, so other users' invoices go before it.
+    """
+    users = promo.promo_cohort(coupon_facts, coupon_id).select("user_id")
+    return rn.renewal_facts_from_invoices(src.user_invoices.join(users, "user_id", "left_semi"), as_of)
+
+
 def coupon_redemptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and coupon: redemptions and first redemption time."""
     return promo.coupon_redemptions(_sources(spark, source_dir).subscription_events)
@@ -275,7 +284,7 @@ def upcoming_annual_by_price(spark: SparkSession, source_dir: str, as_of=DEFAULT
     """Upcoming annual renewals split into promo and full-price users."""
     src = _sources(spark, source_dir)
     flags = promo.user_promo_flags(_coupon_facts(src))
-    return promo.upcoming_annual_by_price(_facts(src, as_of), flags, as_of, horizon_months)
+    return promo.upcoming_annual_by_price(_report_facts(src, as_of, 0, horizon_months), flags, as_of, horizon_months)
 
 
 def promo_cohort_renewals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -283,7 +292,7 @@ def promo_cohort_renewals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS
     """All renewal facts of one coupon's redeemers."""
     src = _sources(spark, source_dir)
     cf, coupon = _promo_inputs(spark, src, coupon_id)
-    return promo.promo_cohort_renewals(_facts(src, as_of), cf, coupon)
+    return promo.promo_cohort_renewals(_cohort_facts(src, as_of, cf, coupon), cf, coupon)
 
 
 def promo_first_term(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -292,7 +301,7 @@ def promo_first_term(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     """Each promo user's first annual term at the promo price."""
     src = _sources(spark, source_dir)
     cf, coupon = _promo_inputs(spark, src, coupon_id)
-    cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, coupon)
+    cohort = promo.promo_cohort_renewals(_cohort_facts(src, as_of, cf, coupon), cf, coupon)
     return promo.promo_first_term(cohort, promo_price, override_user_ids)
 
 
@@ -304,7 +313,7 @@ def promo_monthly_switch(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     checkpoint_root(spark)
     src = _sources(spark, source_dir)
     cf, coupon = _promo_inputs(spark, src, coupon_id)
-    cohort = promo.promo_cohort_renewals(_facts(src, as_of), cf, coupon)
+    cohort = promo.promo_cohort_renewals(_cohort_facts(src, as_of, cf, coupon), cf, coupon)
     cohort = cohort.checkpoint(eager=True)
     first = promo.promo_first_term(cohort, promo_price, override_user_ids)
     return promo.promo_monthly_switch(cohort, first, lead_days)
@@ -318,7 +327,7 @@ def promo_outcomes(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     checkpoint_root(spark)
     src = _sources(spark, source_dir)
     cf, coupon = _promo_inputs(spark, src, coupon_id)
-    return promo.promo_outcomes_for(_facts(src, as_of), cf, as_of, coupon,
+    return promo.promo_outcomes_for(_cohort_facts(src, as_of, cf, coupon), cf, as_of, coupon,
                                     promo_price, override_user_ids, lead_days)
 
 

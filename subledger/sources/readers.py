@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 from subledger.sources.schemas import OPEN_SOURCES, SOURCE_SCHEMAS
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, complete: bool = True) -> DataFrame:
     """Cast a raw extract's declared columns to their declared types.
 
-    Columns keep their input order. A declared column that is missing arrives
-    as a typed NULL. Open sources (invoices, events) keep their extra columns;
-    the others drop them.
+    Columns keep their input order. A missing declared column is an error, or
+    a typed NULL if the extract need not be ``complete``. Open sources
+    (invoices, events) keep their extra columns; the others drop them.
     """
     schema = SOURCE_SCHEMAS[name]
     declared = {f.name: f.dataType for f in schema.fields}
     present = set(df.columns)
+    if complete and (missing := sorted(set(declared) - present)):
+        raise ValueError(f"{name} lacks the columns {', '.join(missing)}")
     cols = []
     for c in df.columns:
         if c in declared:
@@ -39,14 +41,16 @@ def source_path(source_dir: str, name: str) -> str:
     return os.path.join(source_dir, f"{name}.parquet")
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str,
+                complete: bool = True) -> DataFrame:
     """Read one source extract (Parquet) and conform it to its schema."""
-    return conform(spark.read.parquet(source_path(source_dir, name)), name)
+    return conform(spark.read.parquet(source_path(source_dir, name)), name, complete)
 
 
-def read_table_source(spark: SparkSession, identifier: str, name: str) -> DataFrame:
+def read_table_source(spark: SparkSession, identifier: str, name: str,
+                      complete: bool = True) -> DataFrame:
     """Read one source from a catalog table and conform it to its schema."""
-    return conform(spark.table(identifier), name)
+    return conform(spark.table(identifier), name, complete)
 
 
 class Sources:
@@ -58,24 +62,26 @@ class Sources:
     ``billing.user_invoices``. Each extract is read once per
     ``Sources``: a job that uses a table in several operators lists its files
     once and hands Spark the same relation, which also lets identical
-    sub-plans share their shuffles.
+    sub-plans share their shuffles. Extracts that lack a declared column are an
+    error unless ``complete`` is off, which fills it with NULLs.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
-                 tables: dict[str, str] | None = None):
+                 tables: dict[str, str] | None = None, complete: bool = True):
         if source_dir is None and not tables:
             raise ValueError("give a source folder or a map of catalog tables")
         self.spark = spark
         self.source_dir = source_dir
         self.tables = dict(tables or {})
+        self.complete = complete
         self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         if name not in self._frames:
             if name in self.tables:
-                frame = read_table_source(self.spark, self.tables[name], name)
+                frame = read_table_source(self.spark, self.tables[name], name, self.complete)
             elif self.source_dir is not None:
-                frame = read_source(self.spark, self.source_dir, name)
+                frame = read_source(self.spark, self.source_dir, name, self.complete)
             else:
                 raise KeyError(f"no table given for source {name!r}")
             self._frames[name] = frame

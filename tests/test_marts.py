@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
+
 from subledger.plans import marts
+from subledger.plans.tables import publish_table, read_table
 
 
 def _counts(spark, sf, target):
@@ -17,11 +22,6 @@ def test_build_is_repeatable_and_leaves_no_stale_rows(spark, sf0001, tmp_path):
         "core.fct_subscription_renewals", "core.fct_user_coupons",
         "core.dim_subscription_renewal_users", "reports.rpt_subscription_renewals",
         "reports.rpt_upcoming_annual_renewals_by_price", "reports.rpt_coupons_performance"}
-    # Rows left behind by an interrupted earlier write of one table.
-    stale = spark.read.parquet(f"{target}/reports/rpt_subscription_renewals")
-    stale.write.mode("append").parquet(f"{target}/reports/rpt_subscription_renewals")
-    assert spark.read.parquet(f"{target}/reports/rpt_subscription_renewals").count() == \
-        2 * first["reports.rpt_subscription_renewals"]
     assert _counts(spark, sf0001, target) == first
 
 
@@ -36,19 +36,45 @@ def test_published_tables_match_the_queries(spark, sf0001, tmp_path):
     assert spark.table("core.fct_subscription_renewals").count() == facts.count()
 
 
-def test_catalog_entry_follows_the_latest_root(spark, sf0001, tmp_path):
-    import os
-    for name in ("a", "b"):
-        marts.build_user_coupons_table(spark, sf0001, target=str(tmp_path / name))
-        rows = spark.sql("DESCRIBE TABLE EXTENDED core.fct_user_coupons").collect()
-        location = [r.data_type for r in rows if r.col_name == "Location"][0]
-        assert location.rstrip("/").endswith(os.path.join(str(tmp_path / name), "core",
-                                                          "fct_user_coupons"))
+def test_catalog_entry_follows_the_latest_run(spark):
+    for n in (3, 5):
+        publish_table(spark, spark.range(n), "scratch", "numbers", root=spark.conf.get(
+            "spark.sql.warehouse.dir"))
+        assert spark.table("scratch.numbers").count() == n
+
+
+def test_failed_write_leaves_the_table_and_earlier_results_stay_readable(spark, tmp_path):
+    first = publish_table(spark, spark.range(3), "scratch", "kept", root=str(tmp_path))
+    with pytest.raises(Exception):
+        publish_table(spark, spark.range(9).selectExpr("raise_error('x') AS id"), "scratch", "kept",
+                      root=str(tmp_path))
+    assert read_table(spark, str(tmp_path), "scratch", "kept").count() == 3
+    publish_table(spark, spark.range(7), "scratch", "kept", root=str(tmp_path))
+    assert first.count() == 3
+    assert read_table(spark, str(tmp_path), "scratch", "kept").count() == 7
+
+
+def test_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
+    empty = spark.range(0).selectExpr("id", "id AS dt")
+    out = publish_table(spark, empty, "scratch", "none", root=str(tmp_path), partition_by=("dt",))
+    assert out.count() == 0 and out.columns == ["id", "dt"]
+    assert spark.table("scratch.none").dtypes == empty.dtypes
+
+
+def test_builds_at_the_same_time_do_not_disturb_each_other(spark, sf0001, tmp_path):
+    builds = (marts.build_renewal_report_table, marts.build_annual_by_price_table,
+              marts.build_promo_outcomes_table)
+    with ThreadPoolExecutor(3) as pool:
+        together = [f.result() for f in [pool.submit(b, spark, sf0001, target=str(tmp_path))
+                                         for b in builds]]
+    for build, out in zip(builds, together):
+        alone = build(spark, sf0001, target=str(tmp_path))
+        assert out.exceptAll(alone).count() == 0 and alone.exceptAll(out).count() == 0
 
 
 def test_builds_publish_their_key_test_results(spark, sf0001, tmp_path):
     marts.build_renewal_facts_table(spark, sf0001, target=str(tmp_path))
-    rows = spark.read.parquet(str(tmp_path / "quality" / "source_key_tests")).collect()
+    rows = read_table(spark, str(tmp_path), "quality", "source_key_tests").collect()
     assert {(r.source_table, r.test) for r in rows} == {
         ("user_invoices", "unique"), ("user_invoices", "not_null")}
     assert all(r.passed for r in rows)
@@ -58,7 +84,7 @@ def test_reports_prune_fact_partitions(spark, sf0001, tmp_path):
     from subledger.operators import renewals
     target = str(tmp_path)
     marts.build_renewal_facts_table(spark, sf0001, target=target)
-    facts = spark.read.parquet(f"{target}/core/fct_subscription_renewals")
+    facts = read_table(spark, target, "core", "fct_subscription_renewals")
     window = marts._report_window_facts(facts, "2025-12-31", 6, 12)
     plan = renewals.renewal_report(window, "2025-12-31")._jdf.queryExecution() \
         .executedPlan().toString()

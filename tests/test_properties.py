@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import math
 
 import pytest
@@ -116,26 +118,17 @@ def test_report_counts_and_price_buckets_add_up(spark, sf001):
     assert buckets == annual
 
 
-def test_facts_equal_the_union_of_date_slices(spark, sf001):
-    for as_of in ("2024-02-29", "2025-01-31", "2025-12-31", "2025-06-15"):
-        matches = renewals.renewal_matches(
-            renewals.valid_invoices(Sources(spark, sf001).user_invoices), as_of)
-        facts = renewals.renewal_facts(matches, as_of).drop("dt")
-        t = F.lit(as_of).cast("date")
-        this_month = F.trunc(t, "month")
-        m = matches.withColumn("end_month", F.col("end_month"))
-        slices = (
-            m.filter(F.col("end_month") < this_month)
-            .unionByName(m.filter((F.col("end_month") > this_month)
-                                  & F.col("refund_amount").isNull()))
-            .unionByName(m.filter((F.col("end_dt") <= F.date_sub(t, 1))
-                                  & (F.col("end_month") >= this_month) & (F.col("renewed") == 1)))
-            .unionByName(m.filter((F.col("end_dt") >= t) & (F.col("end_month") >= this_month)
-                                  & F.col("refund_amount").isNull()))
-            .unionByName(m.filter((F.col("end_dt") <= F.date_sub(t, 1))
-                                  & (F.col("end_month") >= this_month) & (F.col("renewed") == 0)))
-        ).distinct().select(*facts.columns)
-        assert facts.exceptAll(slices).count() == 0 and slices.exceptAll(facts).count() == 0
+def test_only_unexpired_refunded_terms_leave_the_facts(spark):
+    # Terms made up for the test: (id, end, refund), evaluated on 2025-06-15.
+    terms = [(1, "2025-06-14", 500), (2, "2025-06-15", 500), (3, "2025-06-15", None),
+             (4, "2025-07-01", 0), (5, "2025-07-01", None), (6, "2024-01-01", None)]
+    invoices = spark.createDataFrame(
+        [(i, i, datetime(2024, 1, 1), datetime.fromisoformat(end), refund) for i, end, refund in terms],
+        "user_invoice_id long, user_id long, timestamp timestamp_ntz, "
+        "adjusted_end_timestamp timestamp_ntz, refund_amount long").selectExpr(
+        "*", "'sub_x' AS stripe_subscription_id", "31536000L AS period", "7500L AS amount")
+    facts = renewals.renewal_facts_from_invoices(invoices, "2025-06-15")
+    assert {r.expiring_user_invoice_id for r in facts.collect()} == {1, 3, 5, 6}
 
 
 def test_catalog_sources_read_like_folders(spark, sf001):

@@ -92,11 +92,15 @@ CASES = {
 }
 
 
+# Queries that list faults; the sample extract has none of these.
+EMPTY = {"check_unique", "check_not_null", "unknown_coupon_redemptions"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_query_matches_reference_sql(spark, sf001, name):
     fn, sql = CASES[name]
     n = assert_same_rows(fn(spark, sf001), render_sql(sql), sf001)
-    assert n >= 0
+    assert n > 0 or name in EMPTY
 
 
 DATED = {

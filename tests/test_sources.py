@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from subledger.sources import SOURCE_SCHEMAS, Sources, conform
 
+# Rows made up for a test hold only the columns that it needs.
+conform = partial(conform, complete=False)
+
 
 def test_open_source_keeps_extra_columns_and_casts_declared_ones(spark):
     raw = spark.createDataFrame([(1, "2", "usd ")],
@@ -28,13 +33,13 @@ def test_closed_source_drops_unknown_columns(spark):
 
 def test_sources_resolve_tables_before_folders_and_read_once(spark, sf001):
     spark.createDataFrame([(7,)], "id bigint").createOrReplaceTempView("src_coupons_small")
-    src = Sources(spark, sf001, tables={"coupons": "src_coupons_small"})
+    src = Sources(spark, sf001, tables={"coupons": "src_coupons_small"}, complete=False)
     assert src.coupons.count() == 1
     assert src.user_invoices is src.user_invoices
     with pytest.raises(ValueError):
         Sources(spark)
     with pytest.raises(KeyError):
-        Sources(spark, tables={"coupons": "src_coupons_small"}).read("user_invoices")
+        Sources(spark, tables={"coupons": "src_coupons_small"}, complete=False).read("user_invoices")
 
 
 def test_cluster_settings_scale_with_input():

@@ -5,6 +5,8 @@ Every row here is made up for the test; ids, users and coupons are not real.
 
 from __future__ import annotations
 
+from functools import partial
+
 import datetime as dt
 from decimal import Decimal
 
@@ -14,6 +16,9 @@ from pyspark.sql import functions as F
 from subledger.operators import churn, promotions, quality, renewals, subscribers
 from subledger.sources import conform
 
+# Rows made up for a test hold only the columns that it needs.
+conform = partial(conform, complete=False)
+
 T = dt.date(2025, 3, 15)
 A, M = 31536000, 2592000
 
@@ -228,3 +233,13 @@ def test_renewal_users_keep_every_profile_row(spark, facts):
     assert len(got) == 10 and len({u for u, _ in got}) == 9
     assert sorted(u for u, _ in got).count(5) == 2
     assert {u for u, src in got if src is None} == {8, 9, 10}
+
+
+def test_coupon_payloads_parse_strictly(spark):
+    # Payloads made up for the test, three of them broken.
+    from subledger.functions import json_text_field
+    payloads = {'{"coupon":"A"}': "A", '{"coupon":"A"} xyz': None, "{'coupon':'A'}": None,
+                '{"coupon":12.50}': "12.50", '{"coupon":7}': "7", '{"coupon":null}': None,
+                '{"Coupon":"A"}': None, '{"coupon":"A"': None}
+    rows = spark.createDataFrame([(p,) for p in payloads], "p string")
+    assert dict(rows.select("p", json_text_field("p", "coupon")).collect()) == payloads
