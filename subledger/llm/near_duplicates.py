@@ -23,6 +23,7 @@ from subledger.llm.components import join_components, saved
 from subledger.llm.tables import map_batches, read_table
 
 SLOTS, BANDS, ROWS = 64, 21, 3
+PARITY_BITS = 2048
 
 _K = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _RANKS = np.arange(1, SLOTS + 1, dtype=np.uint64) * _K[1]
@@ -79,10 +80,14 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles ^ _K[1]).sum(keepdims=True) + np.uint64(len(shingles)))[0])
 
 
+def _row_name(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["doc_id"].cast("long"), docs["text"])
+
+
 def sketch(docs: DataFrame, words: int) -> DataFrame:
     """The size and digest of each document's set, its bands and one bit a slot.
 
-    ``content`` tells rows of one doc_id apart.
+    ``row`` names a row by its doc_id and text.
     """
     def run(columns: dict) -> Iterator[dict]:
         sizes, digests, bits, bands = [], [], [], []
@@ -97,23 +102,31 @@ def sketch(docs: DataFrame, words: int) -> DataFrame:
             for k in range(ROWS):
                 key = mix(key * _K[1] + rows[:, :, k])
             bands += list(key.view(np.int64))
-        yield {"doc_id": columns["doc_id"], "content": columns["content"], "n": sizes, "bits": np.concatenate(bits or [[]]),
+        yield {"doc_id": columns["doc_id"], "row": columns["row"], "n": sizes, "bits": np.concatenate(bits or [[]]),
                "key": np.array(digests, np.uint64).view(np.int64), "bands": bands}
 
     return map_batches(docs.select(F.col("doc_id").cast("long"), "text",
-                                   F.xxhash64("text").alias("content")), run,
-                       "doc_id long, content long, n long, key long, bits long, bands array<long>")
+                                   _row_name(docs).alias("row")), run,
+                       "doc_id long, row long, n long, key long, bits long, bands array<long>")
+
+
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of `PARITY_BITS` buckets whether it holds an odd number of members."""
+    bucket = (shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(bucket, minlength=PARITY_BITS) & 1).view("<i8")
 
 
 def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """key and shingles of each document's set."""
+    """key, size, parity bits and shingles of each document's set."""
     def run(columns: dict) -> Iterator[dict]:
         sets = [s for _, texts in blocks(columns["text"].to_pylist())
                 for s in shingle_sets(texts, words)]
         yield {"key": np.array([_digest(s) for s in sets], np.uint64).view(np.int64),
+               "size": list(map(len, sets)), "parity": [_parity(s) for s in sets],
                "shingles": [s.view(np.int64) for s in sets]}
 
-    return map_batches(docs.select("text"), run, "key long, shingles array<long>")
+    return map_batches(docs.select("text"), run,
+                       "key long, size long, parity array<long>, shingles array<long>")
 
 
 def _plausible(percent: int) -> Column:
@@ -135,10 +148,25 @@ def _pairs(rows: DataFrame, leader: Column, percent: int) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    left = sets.select(F.col("key").alias("u"), F.col("shingles").alias("x"))
-    right = sets.select(F.col("key").alias("v"), F.col("shingles").alias("y"))
-    both = pairs.join(left, "u").join(right, "v")
+    """The pairs whose full sets are similar enough.
+
+    Two sets differ in at least as many members as parity bits. That rules out
+    most other pairs for sure before any full set is moved.
+    """
+    def ends(*columns: str) -> tuple[DataFrame, DataFrame]:
+        return tuple(sets.select(F.col("key").alias(k), F.struct(*columns).alias(f"{k}_set"))
+                     for k in ("u", "v"))
+
+    left, right = ends("size", "parity")
+    bits = F.aggregate(
+        F.zip_with("u_set.parity", "v_set.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
+        F.lit(0), lambda total, n: total + n)
+    near = (pairs.join(left, "u").join(right, "v")
+            .where((100 + percent) * bits <= (100 - percent) * (F.col("u_set.size") + F.col("v_set.size")))
+            .select("u", "v"))
+    left, right = ends("shingles")
+    both = near.join(left, "u").join(right, "v").select(
+        "u", "v", F.col("u_set.shingles").alias("x"), F.col("v_set.shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("u", "v")
 
@@ -215,15 +243,12 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     the same doc_id and text are one document.
     """
     rows = _grouped(docs, words, percent)
-    who = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "content")
-    kept = (rows.where("n > 0").groupBy("root").agg(F.min(who).alias("who"))
-            .select("who.doc_id", "who.content")
-            .union(rows.where("n = 0").select("doc_id", "content").distinct())
-            .select(F.col("doc_id").alias("_id"), F.col("content").alias("_kept")))
-    here = docs.withColumn("_content", F.xxhash64("text"))
-    return (here.join(kept, (F.col("_content") == F.col("_kept"))
-                      & F.col("doc_id").cast("long").eqNullSafe(F.col("_id")), "leftsemi")
-            .dropDuplicates(["doc_id", "_content"]).select(*docs.columns))
+    who = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    kept = (rows.where("n > 0").groupBy("root").agg(F.min(who).alias("who")).select("who.row")
+            .union(rows.where("n = 0").select("row"))).withColumnRenamed("row", "_row")
+    # One key for the join and for repeated rows, so the texts are shuffled once.
+    return (docs.withColumn("_row", _row_name(docs)).join(kept, "_row", "leftsemi")
+            .dropDuplicates(["_row"]).select(*docs.columns))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

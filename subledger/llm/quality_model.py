@@ -14,9 +14,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from xxhash import xxh64_intdigest
 
 from subledger.llm.arrays import blocks, running
-from subledger.llm.tables import crc_remainder, labelled_texts, map_batches, read_table
+from subledger.llm.tables import (crc_remainder, in_small_batches, labelled_texts, map_batches,
+                                  read_table)
 
 WIDTH, STRIDE = 8, 4
 CHANNELS, FILTERS = 8, 24
@@ -140,7 +142,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, most_labelled: int = 3
     """
     # Very long texts are left out of the sample, so a few more ids are drawn.
     rows = (labelled_texts(docs.where(F.length("text") <= longest), labels, most_labelled)
-            .select("text", "quality").orderBy(F.xxhash64("text"), "quality").collect())
+            .select("text", "quality").collect())
+    rows.sort(key=lambda r: (xxh64_intdigest(r["text"]), r["quality"]))
     model = ByteNetwork()
     model.train([r["text"].encode() for r in rows], np.array([r["quality"] == 1 for r in rows], bool))
     return model
@@ -170,7 +173,7 @@ def keep_good(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -> Da
             scores = [model.score(t) for _, t in blocks(texts, 1 << 17)]
             yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) >= threshold))
 
-    return docs.mapInArrow(run, docs.schema)
+    return in_small_batches(docs).mapInArrow(run, docs.schema)
 
 
 def document_quality_scores(spark: SparkSession, folder: str, folds: int = 4,

@@ -36,7 +36,9 @@ class Rule(NamedTuple):
     conditions: tuple[tuple[str, str, float], ...]
 
     def sql(self) -> str:
-        return " AND ".join(f"{MEASURES[m]} {op} {t!r}D" for m, op, t in self.conditions)
+        # A text without words has no shares, so no rule rejects it.
+        return " AND ".join(f"{MEASURES[m].replace('/ ', '/ nullif(')}, 0) {op} {t!r}D"
+                            for m, op, t in self.conditions)
 
 
 def _without(text: Column, characters: str) -> Column:
@@ -171,12 +173,23 @@ def learn_rules(x: np.ndarray, bad: np.ndarray, precision: float = 0.9, most_rul
     return rules
 
 
+def _share(measure: str, counts) -> float:
+    """The value of a measure, a share of two counts, in one row of counts."""
+    part, whole = (counts[name] for name in measure.split(" / "))
+    return part / whole
+
+
 def fit_rules(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000) -> list[Rule]:
     """Learn rules from the quality labels (1 good, 0 bad) of at most ``most_labelled`` documents."""
-    sample = text_counts(labelled_texts(docs, labels, most_labelled)).where("n_words >= 1")
-    rows = (sample.select("doc_id", "quality", *[F.expr(e).alias(m) for m, e in MEASURES.items()])
-            .orderBy(F.xxhash64("doc_id", F.lit(1)), *MEASURES).collect())
-    x = np.array([[r[m] or 0.0 for m in MEASURES] for r in rows], float).reshape(-1, len(MEASURES))
+    sample = text_counts(labelled_texts(docs, labels, most_labelled))
+    counts = ("n_words", "word_chars", "n_lines", "n_symbols", "n_exclamations", "n_capitals",
+              "n_repeat_words", "n_dup_lines")
+    # Sorted here, since a distributed sort would compute the counts twice.
+    found = sorted(sample.select(F.crc32(F.col("doc_id").cast("string").cast("binary")).alias("at"),
+                                 "quality", *counts).collect())
+    rows = [r.asDict() | {m: _share(e, r) for m, e in MEASURES.items()}
+            for r in found if r["n_words"]]
+    x = np.array([[r[m] for m in MEASURES] for r in rows], float).reshape(-1, len(MEASURES))
     return learn_rules(x, np.array([r["quality"] == 0 for r in rows], bool))
 
 

@@ -18,6 +18,15 @@ def crc_remainder(doc_id, divisor: int):
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor
 
 
+def in_small_batches(df: DataFrame, most: str = "16m") -> DataFrame:
+    """``df``, whose session hands Python batches of at most about ``most`` bytes.
+
+    Batches are else bounded by rows alone, and long texts would fill a worker.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most)
+    return df
+
+
 def map_batches(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str) -> DataFrame:
     """Apply ``fn`` to each Arrow batch of ``df``.
 
@@ -38,7 +47,7 @@ def map_batches(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str
                     [x.cast(f.type) if isinstance(x := out[f.name], pa.Array)
                      else pa.array(x, f.type) for f in arrow], schema=arrow)
 
-    return df.mapInArrow(run, schema)
+    return in_small_batches(df).mapInArrow(run, schema)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
