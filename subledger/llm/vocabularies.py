@@ -12,7 +12,7 @@ import numpy as np
 from subledger.llm.arrays import hash_words
 
 # A table over more distinct strings than this starts anew, so memory stays bounded.
-MOST_ENTRIES = 1_000_000
+MOST_ENTRIES = 400_000
 
 
 def tokenizer_path(name: str) -> str:
