@@ -132,17 +132,12 @@ def _by_powers(pieces: list[tuple[int, int, int]], total: int) -> list[list[tupl
     return out
 
 
-@lru_cache(maxsize=2)
-def _pieces(tokenizer: str) -> PieceTable:
-    return PieceTable(tokenizer)
-
-
-def token_ids(texts: list[str | None], tokenizer: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: list[str | None], table: PieceTable, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each closed by ``end_id``, and each text's number of ids.
 
     The tokenizer must drop white space, so that texts can be cut at it.
     """
-    table, ids, lengths = _pieces(tokenizer), [], []
+    ids, lengths = [], []
     for _, block in blocks(texts, 1 << 22):
         numbers, words = table.word_numbers(block)
         close = np.cumsum(words)
@@ -157,11 +152,14 @@ class _Packer:
 
     def __init__(self, tokenizer: str, window: int, end_id: int) -> None:
         self.tokenizer, self.window, self.end_id, self.next = tokenizer, window, end_id, 0
+        # Made in the task and gone with it, so that idle workers hold no words.
+        self.table: PieceTable | None = None
 
     def __call__(self, columns: dict) -> Iterator[dict]:
         if not len(columns["doc_id"]):
             return
-        ids, lengths = token_ids(columns["text"].to_pylist(), self.tokenizer, self.end_id)
+        self.table = self.table or PieceTable(self.tokenizer)
+        ids, lengths = token_ids(columns["text"].to_pylist(), self.table, self.end_id)
         ids, begin = ids.astype("<u4"), np.cumsum(lengths) - lengths
         sequences = pack(lengths, self.window)
         pieces = np.array([p for s in sequences for p in s], np.int64).reshape(-1, 3)

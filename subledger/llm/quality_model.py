@@ -172,6 +172,7 @@ def keep_good(docs: DataFrame, model: ByteNetwork, threshold: float = 0.7) -> Da
             texts = batch.column(batch.schema.names.index("text")).to_pylist()
             scores = [model.score(t) for _, t in blocks(texts, 1 << 17)]
             yield batch.filter(pa.array(np.concatenate([*scores, np.zeros(0)]) >= threshold))
+        pa.default_memory_pool().release_unused()
 
     return in_small_batches(docs).mapInArrow(run, docs.schema)
 

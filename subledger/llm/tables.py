@@ -46,6 +46,7 @@ def map_batches(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str
                 yield pa.RecordBatch.from_arrays(
                     [x.cast(f.type) if isinstance(x := out[f.name], pa.Array)
                      else pa.array(x, f.type) for f in arrow], schema=arrow)
+        pa.default_memory_pool().release_unused()
 
     return in_small_batches(df).mapInArrow(run, schema)
 
