@@ -24,6 +24,8 @@ from subledger.llm.tables import map_batches, read_table
 
 SLOTS, BANDS, ROWS = 64, 21, 3
 PARITY_BITS = 2048
+# 16 bytes each.
+SENT_PAIRS = 100_000
 
 _K = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _RANKS = np.arange(1, SLOTS + 1, dtype=np.uint64) * _K[1]
@@ -147,25 +149,32 @@ def _pairs(rows: DataFrame, leader: Column, percent: int) -> DataFrame:
             .distinct())
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Each pair with columns of both its sets, as u_set and v_set.
+
+    Up to `SENT_PAIRS` pairs are sent to where the sets are, so that only the
+    sets of pairs are moved; more pairs are joined by shuffling.
+    """
+    pairs = saved(pairs)
+    sent = F.broadcast(pairs) if pairs.count() <= SENT_PAIRS else pairs
+    left, right = (sent.join(sets.select(F.col("key").alias(k), F.struct(*columns).alias(f"{k}_set")), k)
+                   for k in ("u", "v"))
+    return left.join(right, ["u", "v"])
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough.
 
     Two sets differ in at least as many members as parity bits. That rules out
     most other pairs for sure before any full set is moved.
     """
-    def ends(*columns: str) -> tuple[DataFrame, DataFrame]:
-        return tuple(sets.select(F.col("key").alias(k), F.struct(*columns).alias(f"{k}_set"))
-                     for k in ("u", "v"))
-
-    left, right = ends("size", "parity")
     bits = F.aggregate(
         F.zip_with("u_set.parity", "v_set.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
         F.lit(0), lambda total, n: total + n)
-    near = (pairs.join(left, "u").join(right, "v")
+    near = (_with_sets(pairs, sets, "size", "parity")
             .where((100 + percent) * bits <= (100 - percent) * (F.col("u_set.size") + F.col("v_set.size")))
             .select("u", "v"))
-    left, right = ends("shingles")
-    both = near.join(left, "u").join(right, "v").select(
+    both = _with_sets(near, sets, "shingles").select(
         "u", "v", F.col("u_set.shingles").alias("x"), F.col("v_set.shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("u", "v")
