@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, functions as F
 
 from subledger.session import checkpoint_root
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` written to the shared checkpoint folder and read from there."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """``df`` written to the shared checkpoint folder as Parquet and read from there.
+
+    Unlike a checkpoint, the table read back has its true size, which joins in
+    long loops are planned by.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/saved-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _lowest(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,9 @@ confirmed on the full sets.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
@@ -138,58 +140,60 @@ def _plausible(percent: int) -> Column:
 
 
 def _pairs(rows: DataFrame, leader: Column, percent: int) -> DataFrame:
-    """Each row of a band against the band's leader, if a link is plausible."""
+    """Each row ``v`` of a band against the band's leader ``u``, if a link is plausible."""
     leaders = rows.groupBy("band").agg(leader.alias("a"), F.count("*").alias("size")).where("size > 1")
     b = F.struct("key", "n", "bits").alias("b")
     return (rows.select("band", b).join(leaders.select("band", "a"), "band")
             .where("a.key <> b.key").where(_plausible(percent))
-            .select(F.least("a.key", "b.key").alias("u"), F.greatest("a.key", "b.key").alias("v"))
-            .distinct())
+            .select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct())
+
+
+@contextmanager
+def _bucketed(sets: DataFrame) -> Iterator[DataFrame]:
+    """``sets`` as a table bucketed by key, so that joins on it never shuffle it; dropped at the end."""
+    spark = sets.sparkSession
+    name, buckets = f"shingle_sets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        (sets.repartition(buckets, "key").write.bucketBy(buckets, "key").sortBy("key")
+         .format("parquet").saveAsTable(name))
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough.
+    """The pairs of leader ``u`` and member ``v`` whose full sets are similar enough.
 
     Two sets differ in at least as many members as parity bits. That rules out
-    most other pairs for sure before any full set is moved.
+    most other pairs for sure before any full set is moved. Members' sets are
+    read in place; only the few leaders' sets go to where the pairs are, so a
+    leader with very many members can be split over tasks.
     """
+    pairs = saved(pairs)
+    leaders = saved(sets.join(pairs.select(F.col("u").alias("key")).distinct(), "key", "leftsemi"))
+
     def ends(*columns: str) -> tuple[DataFrame, DataFrame]:
-        return tuple(sets.select(F.col("key").alias(k), F.struct(*columns).alias(f"{k}_set"))
-                     for k in ("u", "v"))
+        return tuple(side.select(F.col("key").alias(k), F.struct(*columns).alias(f"{k}_set"))
+                     for k, side in (("u", leaders), ("v", sets)))
 
     left, right = ends("size", "parity")
     bits = F.aggregate(
         F.zip_with("u_set.parity", "v_set.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
         F.lit(0), lambda total, n: total + n)
-    near = (pairs.join(left, "u").join(right, "v")
-            .where((100 + percent) * bits <= (100 - percent) * (F.col("u_set.size") + F.col("v_set.size")))
-            .select("u", "v"))
+    near = saved(
+        pairs.join(right, "v").join(left, "u")
+        .where((100 + percent) * bits <= (100 - percent) * (F.col("u_set.size") + F.col("v_set.size")))
+        .select("u", "v"))
     left, right = ends("shingles")
-    both = near.join(left, "u").join(right, "v").select(
+    both = near.join(right, "v").join(left, "u").select(
         "u", "v", F.col("u_set.shingles").alias("x"), F.col("v_set.shingles").alias("y"))
     common = F.size(F.array_intersect("x", "y"))
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("u", "v")
 
 
-def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The sketches with ``root``, a key that all documents of a group share."""
-    sketches = saved(sketch(docs, words))
-    classes = saved(sketches.where("n > 0").groupBy("key").agg(
-        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("bits").alias("bits"),
-        F.any_value("bands").alias("bands")))
-    rows = classes.select("key", "n", "bits", F.explode("bands").alias("band"))
-    # Most bands hold one class and can never give a pair.
-    shared = rows.groupBy("band").count().where("count > 1").select("band")
-    rows = saved(rows.join(shared, "band"))
-
-    member = F.struct("key", "n", "bits")
-    chosen = rows.select("key").distinct().join(classes, "key").select("doc_id").distinct()
-    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(
-        chosen.select(F.col("doc_id").alias("_wanted")), F.col("doc_id").eqNullSafe(F.col("_wanted")),
-        "leftsemi")
-    sets = saved(full_sets(wanted, words).dropDuplicates(["key"]))
-
-    groups = None
+def _linked(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The groups (node, root) of classes that confirmed links join."""
+    member, groups = F.struct("key", "n", "bits"), None
     for turn in count():
         if turn < 2:
             pairs = _pairs(rows, (F.min if turn == 0 else F.max)(member), percent)
@@ -197,7 +201,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
             pairs = _pairs(rows, F.min_by(member, F.xxhash64("key", "band", F.lit(turn))), percent)
         if turn == 0:
             # One link is enough to join a group: the lowest leader first.
-            pairs = pairs.groupBy("v").agg(F.min("u").alias("u"))
+            pairs = pairs.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")
         else:
             for end in ("u", "v"):
                 root = groups.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
@@ -205,10 +209,29 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
             pairs = pairs.where("coalesce(u_root, u) <> coalesce(v_root, v)").select("u", "v")
         links = saved(_confirmed(pairs, sets, percent))
         if turn > 1 and links.isEmpty():
-            break
+            return groups
         known = groups.select(F.col("node").alias("u"), F.col("root").alias("v")) if groups else None
         groups = join_components(links.union(known) if known else links)
 
+
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The sketches with ``root``, a key that all documents of a group share."""
+    sketches = saved(sketch(docs, words))
+    classes = saved(sketches.where("n > 0").groupBy("key").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n").alias("n"), F.min("bits").alias("bits"),
+        F.any_value("bands").alias("bands")))
+    rows = classes.select("key", "n", "bits", F.explode("bands").alias("band"))
+    # Most bands hold one class and can never give a pair.
+    shared = rows.groupBy("band").count().where("count > 1").select("band")
+    rows = saved(rows.join(shared, "band"))
+
+    chosen = rows.select("key").distinct().join(classes, "key").select("doc_id").distinct()
+    wanted = docs.select(F.col("doc_id").cast("long"), "text").join(
+        chosen.select(F.col("doc_id").alias("_wanted")), F.col("doc_id").eqNullSafe(F.col("_wanted")),
+        "leftsemi")
+    with _bucketed(full_sets(wanted, words).dropDuplicates(["key"])) as sets:
+        groups = _linked(rows, sets, percent)
+
     roots = groups.withColumnRenamed("node", "key")
     return sketches.drop("bands", "bits").join(roots, "key", "left").withColumn(
         "root", F.when(F.col("n") > 0, F.coalesce("root", "key")))
