@@ -25,6 +25,7 @@ from subledger.llm.components import join_components, saved
 from subledger.llm.tables import map_batches, read_table
 
 SLOTS, BANDS, ROWS = 64, 21, 3
+LEADERS = 4
 PARITY_BITS = 2048
 
 _K = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -139,12 +140,16 @@ def _plausible(percent: int) -> Column:
     return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (alike >= least))
 
 
-def _pairs(rows: DataFrame, leader: Column, percent: int) -> DataFrame:
-    """Each row ``v`` of a band against the band's leader ``u``, if a link is plausible."""
-    leaders = rows.groupBy("band").agg(leader.alias("a"), F.count("*").alias("size")).where("size > 1")
-    b = F.struct("key", "n", "bits").alias("b")
-    return (rows.select("band", b).join(leaders.select("band", "a"), "band")
-            .where("a.key <> b.key").where(_plausible(percent))
+def _pairs(rows: DataFrame, percent: int, *within: Column) -> DataFrame:
+    """Each row ``v`` of a band against the band's leaders ``u``, if a link is plausible.
+
+    The leader is the row of the highest ``weight``, of each part of a band if
+    ``within`` divides it.
+    """
+    leaders = rows.groupBy("band", *within).agg(
+        F.max(F.struct("weight", "key", "n", "bits", "root")).alias("a")).select("band", "a")
+    return (rows.select("band", F.struct("key", "n", "bits", "root").alias("b")).join(leaders, "band")
+            .where("a.root <> b.root").where(_plausible(percent))
             .select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct())
 
 
@@ -192,26 +197,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _linked(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The groups (node, root) of classes that confirmed links join."""
-    member, groups = F.struct("key", "n", "bits"), None
+    """The groups (node, root) of classes that confirmed links join.
+
+    First each band is led by the class that meets the most others in all its
+    bands: of a text and its edited copies, the text itself.
+    """
+    met = rows.groupBy("key").agg(F.sum("count").alias("weight"))
+    pairs = _pairs(rows.join(met, "key").withColumn("root", F.col("key")), percent)
+    groups = join_components(saved(_confirmed(pairs, sets, percent)))
     for turn in count():
-        if turn < 2:
-            pairs = _pairs(rows, (F.min if turn == 0 else F.max)(member), percent)
-        else:
-            pairs = _pairs(rows, F.min_by(member, F.xxhash64("key", "band", F.lit(turn))), percent)
-        if turn == 0:
-            # One link is enough to join a group: the lowest leader first.
-            pairs = pairs.groupBy("v").agg(F.min("u").alias("u")).select("u", "v")
-        else:
-            for end in ("u", "v"):
-                root = groups.select(F.col("node").alias(end), F.col("root").alias(f"{end}_root"))
-                pairs = pairs.join(root, end, "left")
-            pairs = pairs.where("coalesce(u_root, u) <> coalesce(v_root, v)").select("u", "v")
-        links = saved(_confirmed(pairs, sets, percent))
-        if turn > 1 and links.isEmpty():
+        # Bands whose rows are all of one group can't join anything any more.
+        rooted = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+            "root", F.coalesce("root", "key"))
+        mixed = rooted.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+        open_rows = saved(rooted.join(mixed.where("a <> b").select("band"), "band", "leftsemi")
+                          .withColumn("weight", F.xxhash64("key", "band", F.lit(turn))))
+        part = F.pmod(F.xxhash64("weight"), F.lit(LEADERS))
+        links = saved(_confirmed(_pairs(open_rows, percent, part), sets, percent))
+        if links.isEmpty():
             return groups
-        known = groups.select(F.col("node").alias("u"), F.col("root").alias("v")) if groups else None
-        groups = join_components(links.union(known) if known else links)
+        groups = join_components(links.union(groups.select("node", "root")))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -222,7 +227,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
         F.any_value("bands").alias("bands")))
     rows = classes.select("key", "n", "bits", F.explode("bands").alias("band"))
     # Most bands hold one class and can never give a pair.
-    shared = rows.groupBy("band").count().where("count > 1").select("band")
+    shared = rows.groupBy("band").count().where("count > 1")
     rows = saved(rows.join(shared, "band"))
 
     chosen = rows.select("key").distinct().join(classes, "key").select("doc_id").distinct()
@@ -247,9 +252,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     words have no links. Rows without a doc_id lend none to their group; kept
     is true for them only if no row of their group has one.
 
-    In the first round every class meets the lowest and the highest class of
-    each of its bands, in each later one a class drawn anew, as long as their
-    groups differ; it ends after a drawing round without a new link.
+    In the first round every class meets one leader of each of its bands. In each
+    later one it meets `LEADERS` drawn anew in every band that still holds several
+    groups; the work ends after such a round without a new link.
     """
     rows = _grouped(docs, words, percent)
     lowest = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
