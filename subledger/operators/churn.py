@@ -69,11 +69,13 @@ def churn_winbacks(churned_raw: DataFrame, valid: DataFrame) -> DataFrame:
     # Same day: churn events and that day's invoices, latest first; a churn
     # event sorts ahead of an invoice at the same instant, which therefore
     # does not count as after it.
+    churn_days = events.select("user_id", "day").distinct()
     same_day_rows = (events.select("user_id", "day", F.col("churn_at").alias("ts"),
                                    F.lit(0).alias("__kind"),
                                    F.lit(None).cast(inv.schema["inv"].dataType).alias("inv"))
-                     .unionByName(inv.select("user_id", "day", F.col("inv.ts").alias("ts"),
-                                             F.lit(1).alias("__kind"), "inv")))
+                     .unionByName(inv.join(churn_days, ["user_id", "day"], "leftsemi")
+                                  .select("user_id", "day", F.col("inv.ts").alias("ts"),
+                                          F.lit(1).alias("__kind"), "inv")))
     ahead = (Window.partitionBy("user_id", "day")
              .orderBy(F.col("ts").desc(), F.col("__kind").asc())
              .rowsBetween(Window.unboundedPreceding, -1))

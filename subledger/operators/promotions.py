@@ -258,9 +258,9 @@ def promo_outcomes_by_coupon(renewal_facts: DataFrame, coupon_facts_df: DataFram
     ``prices`` maps ``coupon_id`` to its ``promo_price`` (dollars); coupons it
     does not list use ``default_price``. Each redeemer is labelled once per
     coupon redeemed, exactly as :func:`promo_outcomes_for` labels one
-    coupon's cohort, with ``coupon_id`` leading the key. A user's terms are
-    repeated once per coupon they redeemed, so the work grows with
-    redemptions, not with coupons times users.
+    coupon's cohort, with ``coupon_id`` leading the key. An outcome depends on
+    the user and the promo price alone, so it is found once for each such pair
+    and only then given to the coupons.
     """
     members = coupon_facts_df.select("user_id", "coupon_id", "first_coupon_ts")
     if prices is not None:
@@ -271,15 +271,19 @@ def promo_outcomes_by_coupon(renewal_facts: DataFrame, coupon_facts_df: DataFram
         price = F.lit(Decimal(str(default_price))).cast(MONEY)
     members = members.select("user_id", "coupon_id", "first_coupon_ts",
                              price.alias("promo_price"))
-    cohort = renewal_facts.join(members, "user_id", "inner").select(
-        "coupon_id", "promo_price", *PROMO_COHORT_COLUMNS)
+    buyers = members.select("user_id", "promo_price").distinct().withColumn(
+        "first_coupon_ts", F.lit(None).cast(members.schema["first_coupon_ts"].dataType))
+    cohort = renewal_facts.join(buyers, "user_id", "inner").select(
+        "promo_price", *PROMO_COHORT_COLUMNS)
     if materialize:
         checkpoint_root(cohort.sparkSession)
         cohort = cohort.checkpoint(eager=True)
-    keys = ("coupon_id", "user_id")
+    keys = ("promo_price", "user_id")
     first = promo_first_term(cohort, F.col("promo_price"), (), keys)
     switch = promo_monthly_switch(cohort, first, lead_days, keys)
-    return promo_outcomes(first, switch, as_of, keys)
+    outcomes = promo_outcomes(first, switch, as_of, keys)
+    columns = ["coupon_id", *[c for c in outcomes.columns if c != "promo_price"]]
+    return outcomes.drop("first_coupon_ts").join(members, list(keys)).select(*columns)
 
 
 def promo_outcomes_for(renewal_facts: DataFrame, coupon_facts_df: DataFrame, as_of,

@@ -8,12 +8,14 @@ its evaluation date once and replaces each table whole.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from subledger.functions import add_months, as_date, first_of_month
 from subledger.operators import promotions as promo
@@ -27,7 +29,7 @@ from subledger.plans.params import (
     DEFAULT_LOOKBACK_MONTHS,
     DEFAULT_PROMO_PRICE,
 )
-from subledger.plans.tables import publish_table, warehouse_root
+from subledger.plans.tables import publish_table, read_table, warehouse_root
 from subledger.session import apply_job_settings, checkpoint_root
 from subledger.sources import SOURCE_KEYS, Sources, as_sources, register_staged_views
 
@@ -64,6 +66,25 @@ def run_source_key_tests(spark: SparkSession, src: Sources, root: str,
     return results
 
 
+def _label(src: Sources, *params) -> str:
+    """Names the sources and parameters that a core table was built from."""
+    what = repr((src.source_dir, sorted(src.tables.items()), *map(str, params)))
+    return "-" + hashlib.sha256(what.encode()).hexdigest()[:16]
+
+
+def _existing(spark: SparkSession, root: str, table: tuple[str, str], label: str) -> DataFrame | None:
+    """A core table that an earlier run left, or None if there is none with rows."""
+    try:
+        return read_table(spark, root, *table, label)
+    except FileNotFoundError:
+        return None
+    except AnalysisException as error:
+        # A partitioned table without rows has no files.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return None
+
+
 def write_renewal_facts(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
     """core.fct_subscription_renewals, partitioned by month (``dt``).
 
@@ -71,13 +92,14 @@ def write_renewal_facts(spark: SparkSession, src: Sources, as_of, root: str) ->
     19 months, prune the rest of the table.
     """
     facts = rn.renewal_facts_from_invoices(src.user_invoices, as_of)
-    return publish_table(spark, facts, *FACTS, root=root, partition_by=("dt",))
+    return publish_table(spark, facts, *FACTS, root=root, partition_by=("dt",),
+                         label=_label(src, as_of))
 
 
 def write_user_coupons(spark: SparkSession, src: Sources, root: str) -> DataFrame:
     """core.fct_user_coupons from the event log and the catalogue."""
     facts = promo.coupon_facts(promo.coupon_redemptions(src.subscription_events), src.coupons)
-    return publish_table(spark, facts, *USER_COUPONS, root=root)
+    return publish_table(spark, facts, *USER_COUPONS, root=root, label=_label(src))
 
 
 def write_renewal_users(spark: SparkSession, src: Sources, facts: DataFrame, as_of,
@@ -202,6 +224,56 @@ def build_promo_outcomes_table(spark: SparkSession, source_dir: str, as_of=DEFAU
                                 override_user_ids, lead_days)
 
 
+def _core_facts(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
+    """The renewal facts that an earlier build left for ``as_of``, else built now."""
+    found = _existing(spark, root, FACTS, _label(src, as_of))
+    return write_renewal_facts(spark, src, as_of, root) if found is None else found
+
+
+def _core_coupons(spark: SparkSession, src: Sources, root: str) -> DataFrame:
+    """The coupon facts that an earlier build left, else built now."""
+    found = _existing(spark, root, USER_COUPONS, _label(src))
+    return write_user_coupons(spark, src, root) if found is None else found
+
+
+def build_renewal_users_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                              target: str | None = None) -> DataFrame:
+    """Replace core.dim_subscription_renewal_users, from the existing renewal facts if there are any."""
+    src, root = _prepare(spark, source_dir, target)
+    as_of = as_date(as_of)
+    run_source_key_tests(spark, src, root, ("subscription_stats",))
+    return write_renewal_users(spark, src, _core_facts(spark, src, as_of, root), as_of, root)
+
+
+def _table_counts(spark: SparkSession, tables: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    """Name and row count of published tables, as read back from storage."""
+    rows = _together(*[table.count for table in tables.values()])
+    return spark.createDataFrame([(f"{ns}.{name}", n) for (ns, name), n in zip(tables, rows)],
+                                 "table_name string, row_count bigint")
+
+
+def build_reports_from_core(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                            coupon_id: str | None = None, promo_price=DEFAULT_PROMO_PRICE,
+                            override_user_ids=(), target: str | None = None) -> DataFrame:
+    """Replace the three report tables from core tables that an earlier build left.
+
+    Core tables count if they were built from the same sources for the same
+    evaluation date; those stay as they are and no extract is read. Missing
+    ones are built first. Returns each report's row count.
+    """
+    src, root = _prepare(spark, source_dir, target)
+    as_of = as_date(as_of)
+    facts, coupons = _together(lambda: _core_facts(spark, src, as_of, root),
+                               lambda: _core_coupons(spark, src, root))
+    checkpoint_root(spark)
+    reports = _together(
+        lambda: write_renewal_report(spark, facts, as_of, root),
+        lambda: write_annual_by_price(spark, facts, coupons, as_of, root),
+        lambda: write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id,
+                                     promo_price, override_user_ids))
+    return _table_counts(spark, dict(zip((RENEWAL_REPORT, ANNUAL_BY_PRICE, PROMO_OUTCOMES), reports)))
+
+
 def build_all_marts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                     coupon_id: str | None = None, promo_price=DEFAULT_PROMO_PRICE,
                     override_user_ids=(), target: str | None = None) -> DataFrame:
@@ -228,25 +300,24 @@ def build_all_marts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
         lambda: write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id,
                                      promo_price, override_user_ids))
     names = (FACTS, USER_COUPONS, RENEWAL_USERS, RENEWAL_REPORT, ANNUAL_BY_PRICE, PROMO_OUTCOMES)
-    rows = _together(*[table.count for table in (facts, coupons, *others)])
-    counts = [(f"{ns}.{name}", n) for (ns, name), n in zip(names, rows)]
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
-
-
-def _build_all_marts_sql() -> str:
-    from subledger.operators import subscribers
-    parts = [
-        ("core.fct_subscription_renewals", rn.RENEWAL_FACTS_SQL),
-        ("core.fct_user_coupons", promo.COUPON_FACTS_SQL),
-        ("core.dim_subscription_renewal_users", subscribers.RENEWAL_USERS_SQL),
-        ("reports.rpt_subscription_renewals", rn.RENEWAL_REPORT_SQL),
-        ("reports.rpt_upcoming_annual_renewals_by_price", promo.UPCOMING_ANNUAL_BY_PRICE_SQL),
-        ("reports.rpt_coupons_performance", promo.PROMO_OUTCOMES_SQL),
-    ]
+    return _table_counts(spark, dict(zip(names, (facts, coupons, *others))))
+
+
+def _count_rows_sql(*parts: tuple[str, str]) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS table_name, CAST((SELECT count(*) FROM ({sql})) AS BIGINT) "
         "AS row_count" for name, sql in parts)
 
 
+_REPORTS_SQL = (
+    ("reports.rpt_subscription_renewals", rn.RENEWAL_REPORT_SQL),
+    ("reports.rpt_upcoming_annual_renewals_by_price", promo.UPCOMING_ANNUAL_BY_PRICE_SQL),
+    ("reports.rpt_coupons_performance", promo.PROMO_OUTCOMES_SQL),
+)
 # Reference SQL (DuckDB dialect): the row count of each published table.
-BUILD_ALL_MARTS_SQL = _build_all_marts_sql()
+BUILD_REPORTS_SQL = _count_rows_sql(*_REPORTS_SQL)
+BUILD_ALL_MARTS_SQL = _count_rows_sql(
+    ("core.fct_subscription_renewals", rn.RENEWAL_FACTS_SQL),
+    ("core.fct_user_coupons", promo.COUPON_FACTS_SQL),
+    ("core.dim_subscription_renewal_users", subs.RENEWAL_USERS_SQL),
+    *_REPORTS_SQL)

@@ -27,21 +27,22 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def latest_run(spark: SparkSession, root: str, namespace: str, name: str) -> str:
-    """Folder of the latest complete run of table ``namespace.name``."""
+def latest_run(spark: SparkSession, root: str, namespace: str, name: str, label: str = "") -> str:
+    """Folder of the latest complete run of table ``namespace.name``, of those with ``label`` if given."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{namespace}/{name}")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = [f.getPath() for f in files.listStatus(path)] if files.exists(path) else []
-    complete = [r for r in runs if files.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+    complete = [r for r in runs if r.getName().endswith(label)
+                and files.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
     if not complete:
         raise FileNotFoundError(f"{namespace}.{name} has no complete run under {root}")
     return max(complete, key=lambda r: r.getName()).toString()
 
 
-def read_table(spark: SparkSession, root: str, namespace: str, name: str) -> DataFrame:
-    """Table ``namespace.name`` as its latest complete run left it."""
-    return spark.read.parquet(latest_run(spark, root, namespace, name))
+def read_table(spark: SparkSession, root: str, namespace: str, name: str, label: str = "") -> DataFrame:
+    """Table ``namespace.name`` as its latest complete run (with ``label``) left it."""
+    return spark.read.parquet(latest_run(spark, root, namespace, name, label))
 
 
 def _switch(spark: SparkSession, qualified: str, path: str, schema: StructType, empty: bool) -> None:
@@ -54,19 +55,21 @@ def _switch(spark: SparkSession, qualified: str, path: str, schema: StructType,
 
 
 def publish_table(spark: SparkSession, df: DataFrame, namespace: str, name: str,
-                  root: str | None = None, partition_by: tuple[str, ...] = ()) -> DataFrame:
+                  root: str | None = None, partition_by: tuple[str, ...] = (),
+                  label: str = "") -> DataFrame:
     """Replace table ``namespace.name`` with ``df`` and return it as read back.
 
     The rows go to a new folder ``<root>/<namespace>/<name>/<run>``. After the
     write the catalog's view ``namespace.name`` shows it and `read_table` finds
     it; a failed write changes neither. The result reads exactly the files of
-    this run, in the input's column order, whatever later runs do.
+    this run, in the input's column order, whatever later runs do. ``label``
+    ends the folder's name and says what the run was built from.
     """
     for part in (namespace, name):
         if not _NAME.match(part):
             raise ValueError(f"not a table identifier: {part!r}")
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    path = f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}/{name}/{now}-{uuid.uuid4().hex[:8]}"
+    path = f"{(root or warehouse_root(spark)).rstrip('/')}/{namespace}/{name}/{now}-{uuid.uuid4().hex[:8]}{label}"
     if partition_by:
         # One writer per partition value instead of one per (task, value):
         # adaptive execution splits an oversized value and merges small ones.

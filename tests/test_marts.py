@@ -90,3 +90,34 @@ def test_reports_prune_fact_partitions(spark, sf0001, tmp_path):
         .executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan" in line][0]
     assert "PartitionFilters: [" in scan and "dt#" in scan.split("PartitionFilters: [")[1]
+
+
+def test_reports_are_built_from_existing_core_tables(spark, sf0001, tmp_path):
+    from subledger.plans import queries as q
+    target = str(tmp_path / "warehouse")
+
+    def core():
+        return sorted(p.name for t in ("fct_subscription_renewals", "fct_user_coupons")
+                      for p in (tmp_path / "warehouse" / "core" / t).iterdir())
+
+    first = marts.build_reports_from_core(spark, sf0001, target=target).collect()
+    built = core()
+    assert len(built) == 2
+    again = marts.build_reports_from_core(spark, sf0001, target=target).collect()
+    assert again == first and core() == built
+    for name, expected in (("rpt_subscription_renewals", q.renewal_report(spark, sf0001)),
+                           ("rpt_coupons_performance", q.promo_outcomes(spark, sf0001))):
+        found = read_table(spark, target, "reports", name)
+        assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
+    # Another evaluation date needs facts of its own.
+    marts.build_reports_from_core(spark, sf0001, as_of="2025-06-30", target=target)
+    assert len(core()) == 3
+
+
+def test_renewal_users_table_reuses_the_facts(spark, sf0001, tmp_path):
+    from subledger.plans import queries as q
+    target = str(tmp_path / "warehouse")
+    marts.build_renewal_facts_table(spark, sf0001, target=target)
+    users = marts.build_renewal_users_table(spark, sf0001, target=target)
+    assert users.count() == q.renewal_users(spark, sf0001).count()
+    assert len(list((tmp_path / "warehouse" / "core" / "fct_subscription_renewals").iterdir())) == 1
