@@ -25,8 +25,8 @@ from subledger.llm.components import join_components, saved
 from subledger.llm.tables import map_batches, read_table
 
 SLOTS, BANDS, ROWS = 64, 21, 3
-LEADERS = 4
-PARITY_BITS = 2048
+LEADERS = 8
+PARITY_BITS = 1024
 
 _K = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _RANKS = np.arange(1, SLOTS + 1, dtype=np.uint64) * _K[1]
