@@ -5,8 +5,10 @@ the slots of a signature, so the slots are correlated and the similarity
 estimate varies less than with independent hashes; once every slot holds a rank
 no later one can undercut, the rest is skipped. Equal sets become one class
 before anything is compared. Classes that share a band of their signatures are
-compared with a few leaders of that band, never all with all; every link is
-confirmed on the full sets.
+first compared with a few leaders of that band, which joins most groups. Bands
+that then still hold several groups are finished exactly: every two of their
+classes that are in different groups are compared. Every link is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
@@ -18,15 +20,18 @@ from contextlib import contextmanager
 from itertools import count
 
 import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from subledger.llm.arrays import blocks, hash_words, mix
+from subledger.llm.arrays import blocks, hash_words, mix, running
 from subledger.llm.components import join_components, saved
 from subledger.llm.tables import map_batches, read_table
 
 SLOTS, BANDS, ROWS = 64, 21, 3
 LEADERS = 8
 PARITY_BITS = 1024
+# Large bands are compared in parts of about so many classes, two parts at a time.
+PART = 512
 
 _K = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 _RANKS = np.arange(1, SLOTS + 1, dtype=np.uint64) * _K[1]
@@ -166,11 +171,12 @@ def _bucketed(sets: DataFrame) -> Iterator[DataFrame]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, sifted: bool = False) -> DataFrame:
     """The pairs of leader ``u`` and member ``v`` whose full sets are similar enough.
 
     Two sets differ in at least as many members as parity bits. That rules out
-    most other pairs for sure before any full set is moved. Members' sets are
+    most other pairs for sure before any full set is moved, unless the pairs
+    are already ``sifted`` that way. Members' sets are
     read in place; only the few leaders' sets go to where the pairs are, so a
     leader with very many members can be split over tasks.
     """
@@ -185,7 +191,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     bits = F.aggregate(
         F.zip_with("u_set.parity", "v_set.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b))),
         F.lit(0), lambda total, n: total + n)
-    near = saved(
+    near = pairs if sifted else saved(
         pairs.join(right, "v").join(left, "u")
         .where((100 + percent) * bits <= (100 - percent) * (F.col("u_set.size") + F.col("v_set.size")))
         .select("u", "v"))
@@ -196,27 +202,86 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("u", "v")
 
 
+def _compare(columns: dict, percent: int, most: int = 1 << 17) -> Iterator[dict]:
+    """Pairs of each cell's members that differ in root and that sizes and parity bits allow.
+
+    Members are sorted by part. Those of a ``whole`` cell, of one part, all meet
+    each other; else those of one part meet those of the other. About ``most``
+    pairs are held at a time.
+    """
+    members, sizes = columns["members"], pc.list_value_length(columns["members"]).to_numpy()
+    part, key, root, size, parity = members.flatten().flatten()
+    part, key, root, size = (x.to_numpy() for x in (part, key, root, size))
+    parity = parity.flatten().to_numpy().view(np.uint64).reshape(-1, PARITY_BITS // 64)
+    cell, row = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(key))
+    # Each member's partners stand in a row, up to the end of its cell.
+    new_part = np.flatnonzero((np.diff(cell) != 0) | (np.diff(part) != 0)) + 1
+    next_part = np.append(new_part, len(key))[np.searchsorted(new_part, row, "right")]
+    first = np.where(columns["whole"].to_numpy(zero_copy_only=False)[cell], row + 1, next_part)
+    partners = np.cumsum(sizes)[cell] - first
+    reach, at = np.cumsum(partners), 0
+    while at < len(key):
+        to = max(at + 1, int(np.searchsorted(reach, reach[at] + most, "right")))
+        a = np.repeat(row[at:to], partners[at:to])
+        b = first[a] + running(partners[at:to])
+        at = to
+        fits = (root[a] != root[b]) & (
+            100 * np.minimum(size[a], size[b]) >= percent * np.maximum(size[a], size[b]))
+        a, b = a[fits], b[fits]
+        bits = np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64)
+        fits = (100 + percent) * bits <= (100 - percent) * (size[a] + size[b])
+        u, v = key[a[fits]], key[b[fits]]
+        yield {"u": np.minimum(u, v), "v": np.maximum(u, v)}
+
+
+def _all_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a band's classes that are in different groups and can be similar enough.
+
+    Only exact bounds rule pairs out. A band's parts meet in cells of two, so a
+    large band is spread over tasks and only pairs that remain become rows.
+    """
+    parts = F.ceil(F.col("count") / PART)
+    cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.struct(
+        F.least(other, "part").alias("low"), F.greatest(other, "part").alias("high")))
+    met = (rows.select("band", "key", "root", "count").join(sets.select("key", "size", "parity"), "key")
+           .withColumn("part", F.pmod(F.xxhash64("key"), parts))
+           .select("band", F.explode(cells).alias("cell"),
+                   F.struct("part", "key", "root", "size", "parity").alias("member"))
+           .groupBy("band", "cell").agg(F.sort_array(F.collect_list("member")).alias("members"))
+           .select("members", (F.col("cell.low") == F.col("cell.high")).alias("whole")))
+    return map_batches(met, lambda columns: _compare(columns, percent), "u long, v long").distinct()
+
+
+def _open_rows(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows of bands that hold several groups, with each row's group as ``root``."""
+    rooted = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+        "root", F.coalesce("root", "key"))
+    mixed = rooted.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
+    return rooted.join(mixed.where("a <> b").select("band"), "band", "leftsemi")
+
+
 def _linked(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups (node, root) of classes that confirmed links join.
 
     First each band is led by the class that meets the most others in all its
-    bands: of a text and its edited copies, the text itself.
+    bands: of a text and its edited copies, the text itself. Rounds of leaders
+    only save work: once they find few links, all pairs that are left are compared.
     """
     met = rows.groupBy("key").agg(F.sum("count").alias("weight"))
     pairs = _pairs(rows.join(met, "key").withColumn("root", F.col("key")), percent)
     groups = join_components(saved(_confirmed(pairs, sets, percent)))
     for turn in count():
-        # Bands whose rows are all of one group can't join anything any more.
-        rooted = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
-            "root", F.coalesce("root", "key"))
-        mixed = rooted.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
-        open_rows = saved(rooted.join(mixed.where("a <> b").select("band"), "band", "leftsemi")
-                          .withColumn("weight", F.xxhash64("key", "band", F.lit(turn))))
+        open_rows = saved(_open_rows(rows, groups).withColumn(
+            "weight", F.xxhash64("key", "band", F.lit(turn))))
         part = F.pmod(F.xxhash64("weight"), F.lit(LEADERS))
         links = saved(_confirmed(_pairs(open_rows, percent, part), sets, percent))
-        if links.isEmpty():
-            return groups
-        groups = join_components(links.union(groups.select("node", "root")))
+        found = links.count()
+        if found:
+            groups = join_components(links.union(groups.select("node", "root")))
+        if 100 * found <= open_rows.count():
+            break
+    links = saved(_confirmed(_all_pairs(_open_rows(rows, groups), sets, percent), sets, percent, sifted=True))
+    return groups if links.isEmpty() else join_components(links.union(groups.select("node", "root")))
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -254,7 +319,8 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     In the first round every class meets one leader of each of its bands. In each
     later one it meets `LEADERS` drawn anew in every band that still holds several
-    groups; the work ends after such a round without a new link.
+    groups. After a round with few new links, all classes of such bands meet all
+    those of other groups, so no link between classes that share a band is missed.
     """
     rows = _grouped(docs, words, percent)
     lowest = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))

@@ -97,6 +97,20 @@ def test_near_duplicates_equal_brute_force(docs, words, percent):
          [(i,) for i in (1, 2, 3, 4, 7, None, 9, 10, 11, 12, 13, 14)])
 
 
+def test_near_duplicates_find_one_link_in_a_large_band(spark, monkeypatch):
+    # Made up for the test: all texts share a passage, 81 % of any two. Two texts add less
+    # of their own and share 87 %, but no band that the others don't share too.
+    passage = " ".join(f"shared{i}" for i in range(120))
+    texts = [f"{passage} " + " ".join(f"own{k}x{i}" for i in range(9 if k in (300, 900) else 14))
+             for k in range(1200)]
+    # Leaders may be drawn so that none of them meets its near duplicate.
+    monkeypatch.setattr(near_duplicates, "_pairs", lambda rows, percent, *within: rows.select(
+        F.col("key").alias("u"), F.col("key").alias("v")).limit(0))
+    many = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.group_near_duplicates(many, 3, 85).where("not kept").collect()
+    same([(r.doc_id, r.component_id) for r in found], [(900, 300)])
+
+
 def test_segmentations_restore_texts_and_repeat(docs):
     rows = segmentation.sample_segmentations(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.restored for r in rows)
