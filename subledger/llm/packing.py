@@ -11,17 +11,17 @@ batch is cut at powers of two, which need no padding.
 
 from __future__ import annotations
 
-import zlib
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from subledger.llm.arrays import blocks, running
-from subledger.llm.tables import map_batches, read_table
+from subledger.llm.tables import map_batches
 from subledger.llm.vocabularies import PieceTable
 
 # Lengths are planned in so many steps of a window, and in up to so many parts.
@@ -160,7 +160,7 @@ class _Packer:
             return
         self.table = self.table or PieceTable(self.tokenizer)
         ids, lengths = token_ids(columns["text"].to_pylist(), self.table, self.end_id)
-        ids, begin = ids.astype("<u4"), np.cumsum(lengths) - lengths
+        begin = np.cumsum(lengths) - lengths
         sequences = pack(lengths, self.window)
         pieces = np.array([p for s in sequences for p in s], np.int64).reshape(-1, 3)
         document, start, length = pieces.T
@@ -169,9 +169,9 @@ class _Packer:
         first = np.repeat((ends - length)[np.cumsum(sizes) - sizes], sizes)
         base = (TaskContext.get().partitionId() << 33) + self.next
         self.next += len(sequences)
-        at = begin[document] + start
+        held = ids[np.repeat(begin[document] + start - (ends - length), length) + np.arange(length.sum())]
         yield {"doc_id": columns["doc_id"].take(document), "start": start, "length": length,
-               "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(at, at + length)],
+               "ids": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), held.astype(np.int32)),
                "doc_tokens": lengths[document], "offset": ends - length - first,
                "sequence_id": base + np.repeat(np.arange(len(sequences)), sizes)}
 
@@ -182,16 +182,12 @@ def pack_documents(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", window
 
     ``docs`` needs doc_id and text; a null text counts as empty and gives only
     the end id. Returns one row per piece of a document: doc_id, start (the
-    document's ids before it), length, ids_crc32 (of its ids as little-endian
-    unsigned 32-bit numbers), doc_tokens, sequence_id and offset (its place in
-    the sequence). Repeated rows are packed as often as they occur.
+    document's ids before it), length, ids (its token ids), doc_tokens,
+    sequence_id and offset (its place in the sequence): a sequence is the ids of
+    its pieces in the order of their offsets. Repeated rows are packed as often
+    as they occur.
     """
     return map_batches(docs.select(docs["doc_id"].cast("long"), "text"),
                        _Packer(tokenizer, window, end_id),
-                       "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+                       "doc_id long, start long, length long, ids array<int>, doc_tokens long, "
                        "sequence_id long, offset long")
-
-
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's ``documents`` packed into sequences."""
-    return pack_documents(read_table(spark, folder, "documents"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 import re
-import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -149,8 +148,8 @@ def test_packing_holds_every_token_once(docs):
            for i, t in TEXTS}
     rows = packing.pack_documents(docs).collect()
     for r in rows:
-        part = np.array(ids[r.doc_id][r.start:r.start + r.length], "<u4")
-        assert zlib.crc32(part) == r.ids_crc32 and r.doc_tokens == len(ids[r.doc_id])
+        assert r.ids == ids[r.doc_id][r.start:r.start + r.length] and len(r.ids) == r.length
+        assert r.doc_tokens == len(ids[r.doc_id])
     assert sum(r.length for r in rows) == sum(len(ids[i]) for i, _ in TEXTS)
     ends = defaultdict(int)
     for r in sorted(rows, key=lambda r: (r.sequence_id, r.offset)):
