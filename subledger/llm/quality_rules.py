@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from subledger.llm.tables import labelled_texts, read_table
 
 WHITE = " \t\n\x0b\f\r"
+LEAST_WORDS = 50
 
 # What rules may test. All are shares, so they hold for texts of any length.
 MEASURES = {
@@ -200,6 +201,11 @@ def rejected(rules: list[Rule]) -> Column:
     return F.expr("CASE " + " ".join(f"WHEN {r.sql()} THEN true" for r in rules) + " ELSE false END")
 
 
+def _mostly_repeats() -> Column:
+    """Whether more than half of a text's words are in repeated windows."""
+    return 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
+
+
 def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     """Judge every document.
 
@@ -208,7 +214,7 @@ def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
     them in repeated windows) and kept (neither base_failed nor rejected by a
     rule), one row per input row. A null or blank text has no words and fails.
     """
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | _mostly_repeats()
     return (text_counts(docs.select(F.col("doc_id").cast("long"), "text"))
             .withColumn("base_failed", failed)
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
@@ -217,9 +223,15 @@ def apply_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
 
 
 def keep_by_rules(docs: DataFrame, rules: list[Rule]) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text no rule rejects."""
+    """The rows of ``docs``, unchanged, whose text no rule rejects.
+
+    Texts with more than half of their words in repeated windows go too, also
+    if there are no rules. Those of fewer than 50 words are left to the rules:
+    a short text repeats itself easily and can still be good.
+    """
+    bad = rejected(rules) | ((F.col("n_words") >= LEAST_WORDS) & _mostly_repeats())
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    judged = text_counts(docs.select("text", row)).select("row", rejected(rules).alias("bad"))
+    judged = text_counts(docs.select("text", row)).select("row", bad.alias("bad"))
     # A filter would be moved below the counts and compute them once for each use;
     # exploding an array that is null for rejected rows isn't.
     return judged.select(F.explode(F.when(~F.col("bad"), F.array("row"))).alias("row")).select("row.*")

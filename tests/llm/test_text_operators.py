@@ -184,9 +184,11 @@ def test_rule_counts_equal_brute_force(docs, labels):
     rules = [quality_rules.Rule((("symbols_per_word", ">", 0.5),))]
     same([r[:7] for r in quality_rules.apply_rules(docs, rules).collect()], expected)
     kept = quality_rules.keep_by_rules(docs, rules)
-    # Rows 9 and 13 have more than a symbol for every two words.
+    # Rows 9 and 13 have more than a symbol for every two words; 10 and 14 repeat one phrase.
     assert kept.columns == docs.columns
-    same([(r.doc_id,) for r in kept.collect()], [(i,) for i, _ in TEXTS if i not in (9, 13)])
+    same([(r.doc_id,) for r in kept.collect()], [(i,) for i, _ in TEXTS if i not in (9, 10, 13, 14)])
+    same([(r.doc_id,) for r in quality_rules.keep_by_rules(docs, []).collect()],
+         [(i,) for i, _ in TEXTS if i not in (10, 13, 14)])
     assert quality_rules.fit_rules(docs.limit(0), labels) == []
 
 
