@@ -11,6 +11,7 @@ wherever they stand.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -49,6 +50,39 @@ NOTICES = {
     "This work is dedicated to the public domain under CC0 1.0": "cc0",
 }
 
+# The short licences in full, by paragraph, so that a text with only some of them is found too.
+_PARAGRAPHS = {
+    "mit": """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+""",
+    "bsd": """
+Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.
+Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+""",
+    "isc": """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
+""",
+    "zlib": """
+This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software.
+Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:
+The origin of this software must not be misrepresented; you must not claim that you wrote the original software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but is not required.
+Altered source versions must be plainly marked as such, and must not be misrepresented as being the original software.
+This notice may not be removed or altered from any source distribution.
+""",
+    "unlicense": """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+""",
+}
+NOTICES |= {p: label for label, text in _PARAGRAPHS.items() for p in text.strip().split("\n")}
+
 # A match of fewer words is chance; a notice counts from this share of its words on.
 LEAST_MATCH = 2
 LEAST_COVER = 0.75
@@ -180,12 +214,13 @@ class Scanner:
                 length, state = a.length[a.link[state]], a.link[state]
 
 
-def covered(matches: list[Match]) -> dict[int, tuple[int, int, int]]:
-    """The best chain of each notice: words covered, first and last word in the text.
+def covered(matches: list[Match]) -> dict[int, list[tuple[int, int, int]]]:
+    """The chains of each notice, best first: words covered, first and last word in the text.
 
-    Links of a chain follow each other in the text and in the notice.
+    Links of a chain follow each other in the text and in the notice. Chains of
+    one notice don't overlap, so each place where it stands has its own.
     """
-    best: dict[int, tuple[int, int, int]] = {}
+    best: dict[int, list[tuple[int, int, int]]] = {}
     by_notice = defaultdict(set)
     for m in matches:
         by_notice[m.notice].add(m)
@@ -197,11 +232,34 @@ def covered(matches: list[Match]) -> dict[int, tuple[int, int, int]]:
                           if e.start + e.length <= m.start < e.start + e.length + 16
                           and e.place + e.length <= m.place), default=(0, m.start))
             chains.append((before[0] + m.length, m, before[1]))
-        n, last, first = max(chains, key=lambda c: (c[0], -c[2]))
-        best[notice] = (n, first, last.start + last.length - 1)
+        taken: list[tuple[int, int]] = []
+        best[notice] = []
+        for n, last, first in sorted(chains, key=lambda c: (-c[0], c[2])):
+            end = last.start + last.length - 1
+            at = bisect(taken, (first, end))
+            if (at == 0 or taken[at - 1][1] < first) and (at == len(taken) or end < taken[at][0]):
+                taken.insert(at, (first, end))
+                best[notice].append((n, first, end))
     return best
 
 
+def spans_of(chains: dict[int, list[tuple[int, int, int]]], sizes: list[int]) -> list[tuple[int, int, int, float]]:
+    """First and last word, notice and share of each chain that covers enough of its notice.
+
+    Where notices overlap, those with a smaller share than another are left out.
+    """
+    enough = sorted((first, end, k, n / sizes[k]) for k, found in chains.items()
+                    for n, first, end in found if n >= LEAST_COVER * sizes[k])
+    beaten, near = set(), []
+    for span in enough:
+        near = [x for x in near if x[1] >= span[0]]
+        for other in near:
+            if other[3] != span[3]:
+                beaten.add(min(span, other, key=lambda x: x[3]))
+        near.append(span)
+    return [x for x in enough if x not in beaten]
+
+
 @lru_cache(maxsize=2)
 def _scanner(notices: tuple, phrases: tuple) -> Scanner:
     return Scanner(dict(notices), dict(phrases))
@@ -215,8 +273,10 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
     n_words, n_base (places where a phrase's words stand in a row), first_word
     and last_word (the first and last such place, counted in words from 0, else
     null), base_labels (of the phrases), labels (of phrases and notices), both
-    distinct, sorted and joined by commas, empty if none, and score: the
-    largest share of a notice or phrase that the text covers.
+    distinct, sorted and joined by commas, empty if none, score: the largest
+    share of a notice or phrase that the text covers, and spans: label, first
+    and last word and share covered of each place of a notice or phrase, in the
+    order of the text.
     """
     notices = tuple((NOTICES if notices is None else notices).items())
     phrases = tuple((PHRASES if phrases is None else phrases).items())
@@ -224,7 +284,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
     def scan(columns: dict) -> Iterator[dict]:
         scanner = _scanner(notices, phrases)
         out = {k: [] for k in ("n_words", "n_base", "first_word", "last_word", "base_labels",
-                               "labels", "score")}
+                               "labels", "score", "spans")}
         for _, texts in blocks(columns["text"].to_pylist()):
             words = hash_words(texts, _OTHER)
             numbers = scanner.numbers(words.hashes)
@@ -239,12 +299,11 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
             for d, n in enumerate(words.counts):
                 base = [m for m in found.get(d, ()) if m.notice >= scanner.first_phrase]
                 chains = covered([m for m in found.get(d, ()) if m.notice < scanner.first_phrase])
-                shares = {k: c[0] / scanner.sizes[k] for k, c in chains.items()}
+                spans = spans_of(chains, scanner.sizes)
+                best = max((c[0][0] / scanner.sizes[k] for k, c in chains.items()), default=0.0)
                 labels = {scanner.labels[m.notice] for m in base}
-                more = {scanner.labels[k] for k, s in shares.items()
-                        if s >= LEAST_COVER and s == max(
-                            shares[j] for j in shares if chains[j][1] <= chains[k][2]
-                            and chains[k][1] <= chains[j][2])}
+                more = {scanner.labels[k] for _, _, k, _ in spans}
+                spans += [(m.start, m.start + m.length - 1, m.notice, 1.0) for m in base]
                 places = [m.start for m in base]
                 out["n_words"].append(int(n))
                 out["n_base"].append(len(base))
@@ -252,12 +311,15 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
                 out["last_word"].append(max(places, default=None))
                 out["base_labels"].append(",".join(sorted(labels)))
                 out["labels"].append(",".join(sorted(labels | more)))
-                out["score"].append(1.0 if base else min(1.0, max(shares.values(), default=0.0)))
+                out["score"].append(1.0 if base else min(1.0, best))
+                out["spans"].append([{"label": scanner.labels[k], "first_word": a, "last_word": b, "share": s}
+                                     for a, b, k, s in sorted(spans)])
         yield {"doc_id": columns["doc_id"], **out}
 
     return map_batches(docs.select(docs["doc_id"].cast("long"), "text"), scan,
                        "doc_id long, n_words long, n_base long, first_word long, last_word long, "
-                       "base_labels string, labels string, score double")
+                       "base_labels string, labels string, score double, "
+                       "spans array<struct<label: string, first_word: long, last_word: long, share: double>>")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

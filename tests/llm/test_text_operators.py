@@ -172,6 +172,19 @@ def test_license_phrases_equal_brute_force(docs):
     assert next(r.labels for r in rows if r.doc_id == 12) == "cc-by,cc-by-nc,gpl,reserved"
 
 
+def test_license_spans_show_every_place(spark):
+    # Texts made up for the test around real notices.
+    isc = next(n for n, label in licenses.NOTICES.items() if label == "isc")
+    last_of_mit = [n for n, label in licenses.NOTICES.items() if label == "mit"][-1]
+    gap = " ".join(f"code{i}" for i in range(40))
+    texts = [f"start {isc} {gap} {isc} end", f"{gap} {last_of_mit}", "nothing here"]
+    rows = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    n, m = len(licenses.words_of(isc)), len(licenses.words_of(last_of_mit))
+    same([(r.doc_id, r.labels, *map(tuple, r.spans)) for r in rows.collect()],
+         [(0, "isc", ("isc", 1, n, 1.0), ("isc", n + 41, 2 * n + 40, 1.0)),
+          (1, "mit", ("mit", 40, 39 + m, 1.0)), (2, "")])
+
+
 def test_rule_counts_equal_brute_force(docs, labels):
     expected = []
     for i, text in TEXTS:
