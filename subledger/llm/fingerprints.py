@@ -21,13 +21,15 @@ import pandas as pd
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType
 
-from subledger.llm.arrays import blocks, fold, hash_spans, running
+from subledger.llm.arrays import blocks, fold, hash_spans, mix, running
 
 # The first words of a text are leaves of their own, so short texts still compare.
 OPENING_WORDS = 16
 # After these a leaf holds 4 words on average, a section 8 paragraphs.
 LEAF_WORDS = np.uint64(4)
 SECTION_PARAGRAPHS = np.uint64(8)
+# Words of more bytes, such as unspaced scripts or encoded data, are cut by their content.
+LONG_WORD = 64
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
@@ -44,6 +46,24 @@ def _unpack(level: str) -> np.ndarray:
     return raw.astype(np.uint32) @ np.array([1, 1 << 8, 1 << 16], np.uint32)
 
 
+def _cuts(joined: bytes, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places inside long words where the eight bytes before decide for a cut.
+
+    Of places in a row only the first is cut, so repeated characters stay together.
+    """
+    long = ends - starts > LONG_WORD
+    sizes = (ends - starts)[long] - 8
+    place = running(sizes)
+    at = np.repeat(starts[long] + 8, sizes) + place
+    eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    hit = mix(eight[at - 8]) % np.uint64(8) == 0
+    first = hit.copy()
+    first[1:] &= ~hit[:-1] | (place[1:] == 0)
+    at = at[first]
+    # Neither at white space nor inside a character.
+    return at[~_WHITE[data[at]] & ~_WHITE[data[at - 1]] & (data[at] & 0xC0 != 0x80)]
+
+
 def fingerprints_of(texts: list[bytes]) -> list[str]:
     """Fingerprints of encoded texts."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -58,6 +78,8 @@ def fingerprints_of(texts: list[bytes]) -> list[str]:
     starts = np.flatnonzero(begins)
     if len(starts) == 0:
         return [f"{hashlib.blake2b(b'', digest_size=16).hexdigest()}..." for _ in texts]
+    begins[_cuts(joined, data, starts, np.append(starts[1:], len(data)))] = True
+    starts = np.flatnonzero(begins)
     ends = np.append(starts[1:], len(data))
     spans = hash_spans(joined, starts, ends)
     bounds = np.searchsorted(starts, offsets)

@@ -58,6 +58,15 @@ def test_fingerprints_show_equality_and_locate_edits():
         assert left[:32] != right[:32]
 
 
+def test_fingerprints_compare_texts_without_white_space():
+    # Made up for the test: random Chinese characters, of which the last third is replaced.
+    draw = np.random.default_rng(0).integers(0x4E00, 0x9FA5, 4000)
+    text, other = "".join(map(chr, draw[:3000])), "".join(map(chr, draw[3000:]))
+    a, b = fingerprints.fingerprints_of([text.encode(), (text[:2000] + other).encode()])
+    assert 0.5 < fingerprints.likeness_of(a, b) < 0.8
+    assert len(fingerprints.fingerprints_of([b"=" * 5000])[0]) < 100
+
+
 def test_language_model_base_scores_and_normalisation(docs):
     training = [(i, t) for i, t in TEXTS if i != 5]
     count = Counter(w for _, t in training for w in [*folded(t), "\n"])
