@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import calendar
 import datetime as _dt
-from decimal import Decimal
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,13 +32,27 @@ def json_text_field(c, key: str) -> Column:
     """Text of a top-level JSON field: strings as their characters, numbers as
     their JSON text; NULL for JSON null, a missing key, another-case key or an
     unparseable payload."""
-    text = F.get_json_object(_col(c), f"$.{key}")
-    # The reader above takes what follows an object, and single quotes; a strict parse doesn't.
-    whole = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit("]"))).isNotNull()
-    # It also rewrites numbers: 12.50 becomes 12.5.
-    number = F.regexp_extract(_col(c), f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)', 1)
-    same = number.try_cast("double") == text.try_cast("double")
-    return F.when(whole & text.isNotNull(), F.when(same, number).otherwise(text))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+    def read(kind: str) -> Column:
+        # Within an array nothing may follow the object.
+        whole = F.concat(F.lit("["), _col(c), F.lit("]"))
+        return _once(F.from_json(whole, f"array<struct<`{key}`: {kind}>>", strict),
+                     lambda objects: F.when(F.size(objects) == 1, objects[0][key]))
+
+    def as_written(text: Column) -> Column:
+        # The parser rewrites numbers with a fraction or exponent: 12.50 becomes 12.5.
+        numbers = F.regexp_extract_all(_col(c), F.lit(f'"{key}"\\s*:\\s*(-?[0-9][0-9.eE+-]*)'))
+        same = F.filter(numbers, lambda n: n.try_cast("double") == text.try_cast("double"))
+        return F.when(text.contains(".") & read("double").isNotNull(),
+                      F.try_element_at(same, F.lit(-1))).otherwise(text)
+
+    return _once(read("string"), as_written)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 # --- money ----------------------------------------------------------------
@@ -48,11 +62,6 @@ def cents_to_usd(c) -> Column:
     return (_col(c).cast("decimal(20,0)") / F.lit(100)).cast(MONEY)
 
 
-def usd_literal(value) -> Column:
-    """A dollar amount as an exact two-decimal literal."""
-    return F.lit(Decimal(str(value))).cast(MONEY)
-
-
 # --- dates ----------------------------------------------------------------
 
 def calendar_date(c) -> Column:
@@ -94,14 +103,9 @@ def add_months(d: _dt.date, months: int) -> _dt.date:
     return _dt.date(year, month, day)
 
 
-def last_day_of_month(d: _dt.date) -> _dt.date:
-    """The last day of ``d``'s month."""
-    return d.replace(day=calendar.monthrange(d.year, d.month)[1])
-
-
 def date_lit(d) -> Column:
-    """A date literal from a date, datetime or ISO string."""
-    return F.lit(as_date(d))
+    """A date literal from a date, datetime or ISO string; a date column stays as it is."""
+    return d if isinstance(d, Column) else F.lit(as_date(d))
 
 
 # --- numbers --------------------------------------------------------------

@@ -67,11 +67,11 @@ def redemption_rows(events: DataFrame) -> DataFrame:
     as their JSON text), case kept. Blank, JSON null, missing, other-case keys
     and unparseable payloads give no redemption. Re-delivered rows count.
     """
-    coupon = blank_to_null(json_text_field("event_data", "coupon"))
+    # Exploding an array of none or one keeps the payload to one parse a row.
+    coupon = F.transform(F.array(json_text_field("event_data", "coupon")), blank_to_null)
     return (events
             .filter((F.col("event") == F.lit(SUBSCRIBE_EVENT)) & F.col("user_id").isNotNull())
-            .select("user_id", coupon.alias("coupon_id"), "timestamp")
-            .filter(F.col("coupon_id").isNotNull()))
+            .select("user_id", F.explode(F.filter(coupon, lambda c: c.isNotNull())).alias("coupon_id"), "timestamp"))
 
 
 def coupon_redemptions(events: DataFrame) -> DataFrame:

@@ -177,6 +177,20 @@ def renewal_facts(matches: DataFrame, as_of) -> DataFrame:
         *RENEWAL_FACT_COLUMNS)
 
 
+def upcoming_terms(valid: DataFrame, as_of, horizon_months: int) -> DataFrame:
+    """Unrefunded terms that end within ``horizon_months`` from ``as_of`` on.
+
+    These are the upcoming rows of :func:`renewal_facts`, without the columns
+    that need matching.
+    """
+    t = as_date(as_of)
+    due = ((F.col("end_dt") >= date_lit(t)) & (F.col("end_dt") < date_lit(add_months(t, horizon_months)))
+           & F.col("refund_amount").isNull())
+    return valid.filter(due).select(
+        F.col("user_invoice_id").alias("expiring_user_invoice_id"), "user_id",
+        period_type("period").alias("period_type"), "end_dt", F.col("amount_usd").alias("expiring_value"))
+
+
 def invoices_for_window(invoices: DataFrame, start, stop) -> DataFrame:
     """Raw invoices that can matter for terms ending in [start, stop).
 

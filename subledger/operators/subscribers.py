@@ -291,7 +291,7 @@ def engagement_by_renewal_status(latest: DataFrame, profiles: DataFrame, as_of)
 # rounded here.
 # ---------------------------------------------------------------------------
 
-_SCORE_PARTS_SQL = """
+SCORE_PARTS_SQL = """
 SELECT *,
   datediff('day', CAST(last_opened_at AS DATE), {as_of}) AS d_open,
   CASE WHEN coalesce(num_emails_received_last_30d, 0) > 0
@@ -322,12 +322,12 @@ SELECT subscription_id, user_id, open_rate_pct AS email_open_rate_30d_pct,
        coalesce(num_comments_last_30d, 0) + coalesce(num_shares_last_30d, 0)
          AS community_actions_30d,
        CAST(d_open AS INTEGER) AS days_since_open
-FROM (""" + _SCORE_PARTS_SQL + """)
+FROM (""" + SCORE_PARTS_SQL + """)
 """
 
 ENGAGEMENT_SCORE_SQL = """
 SELECT subscription_id, user_id, score AS engagement_score
-FROM (""" + _SCORE_PARTS_SQL + """)
+FROM (""" + SCORE_PARTS_SQL + """)
 """
 
 SUBSCRIBER_PROFILES_SQL = """
@@ -352,7 +352,7 @@ SELECT user_id,
          AS community_actions_30d,
        CAST(d_open AS INTEGER) AS days_since_open,
        score AS engagement_score
-FROM (""" + _SCORE_PARTS_SQL + """)
+FROM (""" + SCORE_PARTS_SQL + """)
 """
 
 RENEWAL_USERS_SQL = """
@@ -374,7 +374,7 @@ WITH p AS (
          row_number() OVER (PARTITION BY s.user_id
                             ORDER BY s.subscription_updated_at DESC NULLS LAST,
                                      s.subscription_id DESC) AS rk
-  FROM (""" + _SCORE_PARTS_SQL + """) s
+  FROM (""" + SCORE_PARTS_SQL + """) s
 )
 SELECT user_id, subscription_id, country, attribution_source, membership_state,
        engagement_score, CAST(subscriptions AS BIGINT) AS subscriptions
@@ -394,7 +394,7 @@ ENGAGEMENT_SCORE_BANDS_SQL = """
 SELECT CAST(least(floor(score / 10) * 10, 90) AS INTEGER) AS band_start,
        CAST(count(*) AS BIGINT) AS subscriptions,
        CAST(count(DISTINCT user_id) AS BIGINT) AS users
-FROM (""" + _SCORE_PARTS_SQL + """)
+FROM (""" + SCORE_PARTS_SQL + """)
 GROUP BY 1
 """
 
@@ -403,7 +403,7 @@ SELECT publication_id, CAST(count(*) AS BIGINT) AS subscriptions,
        CAST(count(DISTINCT user_id) AS BIGINT) AS users,
        CAST(count(*) FILTER (WHERE is_paying_regular_member) AS BIGINT) AS paying,
        avg(score) AS avg_engagement_score
-FROM (""" + _SCORE_PARTS_SQL + """)
+FROM (""" + SCORE_PARTS_SQL + """)
 GROUP BY publication_id
 """
 
@@ -453,4 +453,12 @@ _DETAIL_SQL_EXPRESSIONS = {
 
 SUBSCRIBER_PROFILE_DETAILS_SQL = "SELECT " + ", ".join(
     f"{_DETAIL_SQL_EXPRESSIONS[c]} AS {c}" if c in _DETAIL_SQL_EXPRESSIONS else c
-    for c in PROFILE_DETAIL_COLUMNS) + " FROM (" + _SCORE_PARTS_SQL + ")"
+    for c in PROFILE_DETAIL_COLUMNS) + " FROM (" + SCORE_PARTS_SQL + ")"
+
+RENEWAL_USER_DETAILS_SQL = """
+WITH f AS ({renewal_facts_sql}),
+p AS (""" + SUBSCRIBER_PROFILE_DETAILS_SQL + """),
+u AS (SELECT DISTINCT user_id FROM f)
+SELECT u.user_id, p.* EXCLUDE (user_id)
+FROM u LEFT JOIN p ON p.user_id = u.user_id
+"""

@@ -66,7 +66,7 @@ def run_source_key_tests(spark: SparkSession, src: Sources, root: str,
     return results
 
 
-def _label(src: Sources, *params) -> str:
+def source_label(src: Sources, *params) -> str:
     """Names the sources and parameters that a core table was built from."""
     what = repr((src.source_dir, sorted(src.tables.items()), *map(str, params)))
     return "-" + hashlib.sha256(what.encode()).hexdigest()[:16]
@@ -93,13 +93,13 @@ def write_renewal_facts(spark: SparkSession, src: Sources, as_of, root: str) ->
     """
     facts = rn.renewal_facts_from_invoices(src.user_invoices, as_of)
     return publish_table(spark, facts, *FACTS, root=root, partition_by=("dt",),
-                         label=_label(src, as_of))
+                         label=source_label(src, as_of))
 
 
-def write_user_coupons(spark: SparkSession, src: Sources, root: str) -> DataFrame:
-    """core.fct_user_coupons from the event log and the catalogue."""
+def write_user_coupons(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
+    """core.fct_user_coupons from the event log and the catalogue as they are at ``as_of``."""
     facts = promo.coupon_facts(promo.coupon_redemptions(src.subscription_events), src.coupons)
-    return publish_table(spark, facts, *USER_COUPONS, root=root, label=_label(src))
+    return publish_table(spark, facts, *USER_COUPONS, root=root, label=source_label(src, as_of))
 
 
 def write_renewal_users(spark: SparkSession, src: Sources, facts: DataFrame, as_of,
@@ -177,12 +177,12 @@ def build_renewal_facts_table(spark: SparkSession, source_dir: str, as_of=DEFAUL
     return write_renewal_facts(spark, src, as_of, root)
 
 
-def build_user_coupons_table(spark: SparkSession, source_dir: str,
+def build_user_coupons_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                              target: str | None = None) -> DataFrame:
     """Test the coupon key, then replace core.fct_user_coupons."""
     src, root = _prepare(spark, source_dir, target)
     run_source_key_tests(spark, src, root, ("coupons",))
-    return write_user_coupons(spark, src, root)
+    return write_user_coupons(spark, src, as_date(as_of), root)
 
 
 def build_renewal_report_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -206,7 +206,7 @@ def build_annual_by_price_table(spark: SparkSession, source_dir: str, as_of=DEFA
     as_of = as_date(as_of)
     run_source_key_tests(spark, src, root, ("user_invoices", "coupons"))
     facts, coupons = _together(lambda: write_renewal_facts(spark, src, as_of, root),
-                               lambda: write_user_coupons(spark, src, root))
+                               lambda: write_user_coupons(spark, src, as_of, root))
     return write_annual_by_price(spark, facts, coupons, as_of, root, horizon_months)
 
 
@@ -219,21 +219,21 @@ def build_promo_outcomes_table(spark: SparkSession, source_dir: str, as_of=DEFAU
     as_of = as_date(as_of)
     run_source_key_tests(spark, src, root, ("user_invoices", "coupons"))
     facts, coupons = _together(lambda: write_renewal_facts(spark, src, as_of, root),
-                               lambda: write_user_coupons(spark, src, root))
+                               lambda: write_user_coupons(spark, src, as_of, root))
     return write_promo_outcomes(spark, facts, coupons, as_of, root, coupon_id, promo_price,
                                 override_user_ids, lead_days)
 
 
 def _core_facts(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
     """The renewal facts that an earlier build left for ``as_of``, else built now."""
-    found = _existing(spark, root, FACTS, _label(src, as_of))
+    found = _existing(spark, root, FACTS, source_label(src, as_of))
     return write_renewal_facts(spark, src, as_of, root) if found is None else found
 
 
-def _core_coupons(spark: SparkSession, src: Sources, root: str) -> DataFrame:
-    """The coupon facts that an earlier build left, else built now."""
-    found = _existing(spark, root, USER_COUPONS, _label(src))
-    return write_user_coupons(spark, src, root) if found is None else found
+def _core_coupons(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
+    """The coupon facts that an earlier build left for ``as_of``, else built now."""
+    found = _existing(spark, root, USER_COUPONS, source_label(src, as_of))
+    return write_user_coupons(spark, src, as_of, root) if found is None else found
 
 
 def build_renewal_users_table(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -264,7 +264,7 @@ def build_reports_from_core(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     src, root = _prepare(spark, source_dir, target)
     as_of = as_date(as_of)
     facts, coupons = _together(lambda: _core_facts(spark, src, as_of, root),
-                               lambda: _core_coupons(spark, src, root))
+                               lambda: _core_coupons(spark, src, as_of, root))
     checkpoint_root(spark)
     reports = _together(
         lambda: write_renewal_report(spark, facts, as_of, root),
@@ -289,7 +289,7 @@ def build_all_marts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     run_source_key_tests(spark, src, root)
     register_staged_views(spark, src)
     facts, coupons = _together(lambda: write_renewal_facts(spark, src, as_of, root),
-                               lambda: write_user_coupons(spark, src, root))
+                               lambda: write_user_coupons(spark, src, as_of, root))
     # The dimension and the three reports only read the written core tables,
     # so their jobs are submitted together and share the cluster.
     checkpoint_root(spark)

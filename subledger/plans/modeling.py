@@ -1,29 +1,35 @@
-"""Churn propensity and renewal likelihood models on Spark ML.
+"""Churn and renewal models on Spark ML.
 
-Both models are scored by cross-fitting: rows are split into folds by a hash
-of their key, and each fold is scored by a model trained on the other folds,
-so every reported score comes from a model that never saw that row's label.
-A final model fit on all labelled rows is saved for later scoring, together
-with the held-out area under the ROC curve.
+The churn propensity and renewal likelihood models are scored by cross-fitting:
+rows are split into folds by a hash of their key, and each fold is scored by a
+model trained on the other folds, so every reported score comes from a model
+that never saw that row's label. A final model fit on all labelled rows is saved
+for later scoring, together with the held-out area under the ROC curve.
+
+The churn early warning model moves forward in time instead: each dated snapshot
+is scored by a model that knows only outcomes of its own day and before.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.functions import as_date
 from subledger.operators import renewals as rn
+from subledger.operators import snapshots as snap
 from subledger.operators import subscribers as subs
 from subledger.plans.params import DEFAULT_AS_OF
-from subledger.plans.tables import warehouse_root
+from subledger.plans.tables import publish_table, warehouse_root
 from subledger.session import apply_job_settings, checkpoint_root
 from subledger.sources import as_sources
 
@@ -142,11 +148,16 @@ def held_out_auc(scored: DataFrame) -> float:
     return float(evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double"))))
 
 
+def _new_run(spark: SparkSession, name: str, target: str | None) -> str:
+    """A folder of its own for a run's models, so a failed run never leaves none."""
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{(target or warehouse_root(spark)).rstrip('/')}/models/{name}/{now}-{uuid.uuid4().hex[:8]}"
+
+
 def _save(spark: SparkSession, model, name: str, auc: float, target: str | None) -> str:
-    path = f"{(target or warehouse_root(spark)).rstrip('/')}/models/{name}"
-    model.write().overwrite().save(f"{path}/model")
-    (spark.createDataFrame([(name, auc)], "model string, held_out_auc double")
-     .write.mode("overwrite").json(f"{path}/metrics"))
+    path = _new_run(spark, name, target)
+    model.write().save(f"{path}/model")
+    spark.createDataFrame([(name, auc)], "model string, held_out_auc double").write.json(f"{path}/metrics")
     log.info("model %s saved to %s, held-out AUC %.4f", name, path, auc)
     return path
 
@@ -249,3 +260,96 @@ def renewal_likelihood_model(spark: SparkSession, source_dir: str, as_of=DEFAULT
     return out.select("expiring_user_invoice_id", "user_id",
                       F.col("label").cast("int").alias("label"),
                       F.col("score").alias("renew_score"))
+
+
+def labelled_snapshots(snapshots: DataFrame, churned: DataFrame, as_of,
+                       horizon_days: int) -> tuple[DataFrame, list[str]]:
+    """One row per subscription and snapshot date: its features and whether the user churned soon after.
+
+    ``label`` is 1 if the user was last seen within ``horizon_days`` days after
+    the snapshot, and NULL if that time isn't over by ``as_of``. Features come from
+    the snapshot and the one before it.
+    """
+    t = as_date(as_of)
+    date = F.col("snapshot_date")
+    by_date = Window.partitionBy("subscription_id").orderBy("snapshot_date")
+
+    def number(c) -> Column:
+        return F.coalesce((F.col(c) if isinstance(c, str) else c).cast("double"), F.lit(-1.0))
+
+    active, score = F.col("days_active_last_30d"), F.col("engagement")
+    rows = (snap.current_snapshots(snapshots).withColumn("engagement", subs.engagement_score(date))
+            .select("subscription_id", "snapshot_date", "user_id",
+                    *[number(c).alias(f"f_{c}") for c in (
+                        "days_active_last_30d", "num_emails_received_last_30d", "num_email_opens_last_30d",
+                        "num_unique_web_posts_seen_last_30d", "stripe_plan_amount", "is_paying_regular_member",
+                        "engagement")],
+                    active.isNull().cast("double").alias("f_active_unknown"),
+                    F.least(number(F.datediff(date, F.to_date("last_opened_at"))), F.lit(365.0))
+                     .alias("f_days_since_open"),
+                    F.coalesce((active - F.lag(active).over(by_date)).cast("double"), F.lit(0.0))
+                     .alias("f_active_change"),
+                    F.coalesce(score - F.lag(score).over(by_date), F.lit(0.0)).alias("f_score_change"),
+                    *[F.coalesce(c, F.lit("(none)")).alias(f"c_{c}")
+                      for c in ("membership_state", "stripe_plan_interval")]))
+    # At most one entry per calendar day and user.
+    left = (churned.filter(F.col("user_id").isNotNull() & F.col("last_seen_at").isNotNull())
+            .groupBy(F.col("user_id").alias("left_user"))
+            .agg(F.collect_set(F.to_date("last_seen_at")).alias("left_on")))
+    soon = F.exists("left_on", lambda day: (day > date) & (day <= F.date_add(date, horizon_days)))
+    label = F.when(F.date_add(date, horizon_days) <= F.lit(t), F.coalesce(soon, F.lit(False)).cast("double"))
+    out = (rows.join(left, F.col("user_id") == F.col("left_user"), "left")
+           .withColumn("label", label).drop("left_user", "left_on"))
+    return out, [c for c in out.columns if c.startswith(("f_", "c_"))]
+
+
+def _warning_model(features: list[str]) -> Pipeline:
+    categorical = [f for f in features if f.startswith("c_")]
+    numeric = [f for f in features if not f.startswith("c_")]
+    return Pipeline(stages=[
+        FeatureHasher(inputCols=categorical, outputCol="texts_vec", numFeatures=64),
+        VectorAssembler(inputCols=[*numeric, "texts_vec"], outputCol="features"),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=50, regParam=0.001)])
+
+
+def training_dates(dates: list[dt.date], horizon_days: int) -> dict[dt.date, list[dt.date]]:
+    """For each snapshot date that can be scored, the dates whose outcome was known by then."""
+    known = {d: [e for e in dates if e + dt.timedelta(days=horizon_days) <= d] for d in dates}
+    return {d: earlier for d, earlier in known.items() if earlier}
+
+
+def churn_early_warning_model(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                              horizon_days: int = 90, target: str | None = None) -> DataFrame:
+    """Score every dated snapshot's likelihood of churn within ``horizon_days`` days.
+
+    The model for a date is fit on the snapshots at least ``horizon_days`` days
+    older, whose outcome was known on that date; dates without such snapshots
+    get no score. Each date's model is saved, and the area under the ROC curve
+    per date is published as ``quality.churn_early_warning``.
+    """
+    apply_job_settings(spark)
+    src = as_sources(spark, source_dir)
+    data, names = labelled_snapshots(src.subscription_snapshots, src.churned_subscriptions, as_of, horizon_days)
+    # Every date's fit reads the rows of the dates before it.
+    checkpoint_root(spark)
+    data = data.checkpoint(eager=True)
+    labels = {r.snapshot_date: r.classes for r in data.groupBy("snapshot_date").agg(
+        F.countDistinct("label").alias("classes")).collect()}
+    path = _new_run(spark, "churn_early_warning", target)
+    parts, quality = {}, []
+    for date, earlier in training_dates(sorted(labels), horizon_days).items():
+        known = data.filter(F.col("snapshot_date").isin(earlier) & F.col("label").isNotNull())
+        if known.isEmpty():
+            continue
+        model = _warning_model(names).fit(known)
+        model.write().save(f"{path}/{date}")
+        parts[date] = _score(model, data.filter(F.col("snapshot_date") == F.lit(date)))
+        if labels[date] == 2:
+            quality.append((date, held_out_auc(parts[date].filter(F.col("label").isNotNull()))))
+    publish_table(spark, spark.createDataFrame(quality, "snapshot_date date, auc double"),
+                  "quality", "churn_early_warning", root=target)
+    out = data.filter(~F.col("snapshot_date").isin(list(parts))).withColumn("score", F.lit(None).cast("double"))
+    for rows in parts.values():
+        out = out.unionByName(rows)
+    return out.select("subscription_id", "snapshot_date", "user_id",
+                      F.col("label").cast("int").alias("churn_label"), F.col("score").alias("churn_score"))

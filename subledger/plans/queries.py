@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.operators import churn as churn_ops
+from subledger.operators import customer_value
 from subledger.operators import events as event_ops
+from subledger.operators import payments
 from subledger.operators import promotions as promo
 from subledger.operators import quality
 from subledger.operators import renewals as rn
 from subledger.operators import revenue
+from subledger.operators import snapshots
 from subledger.operators import subscribers as subs
 from subledger.plans.params import (
     DEFAULT_AS_OF,
@@ -231,6 +234,30 @@ def lapsed_term_return_gap(spark: SparkSession, source_dir: str,
     return revenue.lapsed_term_return_gap(facts, valid, as_of)
 
 
+def recurring_revenue_movements(spark: SparkSession, source_dir: str,
+                                as_of=DEFAULT_AS_OF) -> DataFrame:
+    """New, returning, growing, shrinking and lost yearly revenue per month."""
+    valid = rn.valid_invoices(_sources(spark, source_dir).user_invoices)
+    return customer_value.recurring_revenue_movements(valid, as_of)
+
+
+def lifetime_value_by_source(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                             max_months: int = 24) -> DataFrame:
+    """Dollars per paying subscriber and source within 1 to 24 months."""
+    src = _sources(spark, source_dir)
+    return customer_value.lifetime_value_by_source(
+        rn.valid_invoices(src.user_invoices),
+        subs.latest_profile_per_user(src.subscription_stats, as_of), as_of, max_months)
+
+
+def failed_payment_recovery(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                            retry_days: int = 14, recovery_days: int = 30) -> DataFrame:
+    """Episodes of failed payments: recovered, pending or lost."""
+    src = _sources(spark, source_dir)
+    return payments.failed_payment_recovery(
+        src.subscription_events, rn.valid_invoices(src.user_invoices), as_of, retry_days, recovery_days)
+
+
 # --- promotions -----------------------------------------------------------------
 
 def _coupon_facts(src: Sources) -> DataFrame:
@@ -264,6 +291,14 @@ def _cohort_facts(src: Sources, as_of, coupon_facts: DataFrame, coupon_id: str)
     return rn.renewal_facts_from_invoices(src.user_invoices.join(users, "user_id", "left_semi"), as_of)
 
 
+def promotion_payback(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per coupon: discounts given, renewals, and later payments without a coupon."""
+    src = _sources(spark, source_dir)
+    return payments.promotion_payback(
+        rn.renewal_matches(rn.valid_invoices(src.user_invoices), as_of), src.invoice_plans,
+        src.plan_prices, as_of)
+
+
 def coupon_redemptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per user and coupon: redemptions and first redemption time."""
     return promo.coupon_redemptions(_sources(spark, source_dir).subscription_events)
@@ -461,6 +496,22 @@ def engagement_by_renewal_status(spark: SparkSession, source_dir: str,
         latest, subs.subscriber_profiles(src.subscription_stats, as_of), as_of)
 
 
+# --- dated snapshots -------------------------------------------------------------
+
+def engagement_score_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Engagement score of every snapshot with its change since the one before."""
+    return snapshots.engagement_score_history(_sources(spark, source_dir).subscription_snapshots)
+
+
+def upcoming_renewal_engagement(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                                horizon_months: int = 3, lookback_months: int = 3) -> DataFrame:
+    """Terms due soon with their reader's engagement now and some months ago."""
+    src = _sources(spark, source_dir)
+    return snapshots.upcoming_renewal_engagement(
+        rn.valid_invoices(src.user_invoices), src.subscription_snapshots, as_of, horizon_months,
+        lookback_months)
+
+
 # --- churn ------------------------------------------------------------------------
 
 def churn_history(spark: SparkSession, source_dir: str, repeat_returning: bool = True

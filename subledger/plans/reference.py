@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from subledger.operators import promotions as promo
 from subledger.operators import renewals as rn
+from subledger.operators import subscribers as subs
 from subledger.plans.params import (
     DEFAULT_AS_OF,
     DEFAULT_LEAD_DAYS,
@@ -36,6 +37,7 @@ def default_sql_params() -> dict[str, str]:
         "valid_invoices_sql": rn.VALID_INVOICES_SQL,
         "renewal_matches_sql": rn.RENEWAL_MATCHES_SQL,
         "renewal_facts_sql": rn.RENEWAL_FACTS_SQL,
+        "latest_profile_sql": subs.LATEST_PROFILE_PER_USER_SQL,
         "table": "subscription_events",
         "column": "id",
     }

@@ -27,17 +27,21 @@ def warehouse_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
-def latest_run(spark: SparkSession, root: str, namespace: str, name: str, label: str = "") -> str:
-    """Folder of the latest complete run of table ``namespace.name``, of those with ``label`` if given."""
+def complete_runs(spark: SparkSession, root: str, namespace: str, name: str) -> list[str]:
+    """Folders of the complete runs of table ``namespace.name``, oldest first."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{namespace}/{name}")
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     runs = [f.getPath() for f in files.listStatus(path)] if files.exists(path) else []
-    complete = [r for r in runs if r.getName().endswith(label)
-                and files.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS"))]
+    return sorted(r.toString() for r in runs if files.exists(jvm.org.apache.hadoop.fs.Path(r, "_SUCCESS")))
+
+
+def latest_run(spark: SparkSession, root: str, namespace: str, name: str, label: str = "") -> str:
+    """Folder of the latest complete run of table ``namespace.name``, of those with ``label`` if given."""
+    complete = [r for r in complete_runs(spark, root, namespace, name) if r.endswith(label)]
     if not complete:
         raise FileNotFoundError(f"{namespace}.{name} has no complete run under {root}")
-    return max(complete, key=lambda r: r.getName()).toString()
+    return complete[-1]
 
 
 def read_table(spark: SparkSession, root: str, namespace: str, name: str, label: str = "") -> DataFrame:

@@ -54,7 +54,7 @@ def read_table_source(spark: SparkSession, identifier: str, name: str,
 
 
 class Sources:
-    """Lazy access to the five source extracts.
+    """Lazy access to the source extracts.
 
     Sources come from a folder holding one Parquet file per extract, or from
     catalog tables: ``tables`` maps a logical source name (``user_invoices``,
@@ -107,6 +107,18 @@ class Sources:
     def churned_subscriptions(self) -> DataFrame:
         return self.read("churned_subscriptions")
 
+    @property
+    def subscription_snapshots(self) -> DataFrame:
+        return self.read("subscription_snapshots")
+
+    @property
+    def invoice_plans(self) -> DataFrame:
+        return self.read("invoice_plans")
+
+    @property
+    def plan_prices(self) -> DataFrame:
+        return self.read("plan_prices")
+
 
 def as_sources(spark: SparkSession, source) -> "Sources":
     """A job's sources: a folder path, or a ready :class:`Sources` (for

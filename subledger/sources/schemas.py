@@ -1,4 +1,4 @@
-"""Declared schemas of the five source extracts.
+"""Declared schemas of the source extracts.
 
 Each source declares the columns the jobs compute on, with their types. The
 reader casts those columns and keeps any other column as it arrives, so the
@@ -94,12 +94,29 @@ SUBSCRIPTION_STATS = _struct(
       for suffix in ("", "_last_7d", "_last_30d")],
 )
 
+# Dated snapshots: how each subscription stood at the end of a month.
+SUBSCRIPTION_SNAPSHOTS = _struct(
+    ("snapshot_id", _BIG), ("subscription_id", _BIG), ("user_id", _BIG), ("snapshot_date", _DATE),
+    ("membership_state", _STR), ("is_paying_regular_member", _BOOL), ("stripe_plan_interval", _STR),
+    ("stripe_plan_amount", _BIG), ("last_opened_at", _TS), ("days_active_last_30d", _BIG),
+    ("num_emails_received_last_30d", _BIG), ("num_email_opens_last_30d", _BIG),
+    ("num_unique_web_posts_seen_last_30d", _BIG),
+)
+
+# Plan and coupon of each invoice, and the plans' list prices.
+INVOICE_PLANS = _struct(("user_invoice_id", _BIG), ("plan_id", _STR), ("coupon_id", _STR))
+PLAN_PRICES = _struct(("price_id", _BIG), ("plan_id", _STR), ("list_price", _BIG),
+                      ("valid_from", _DATE), ("valid_to", _DATE))
+
 SOURCE_SCHEMAS = {
     "user_invoices": USER_INVOICES,
     "subscription_events": SUBSCRIPTION_EVENTS,
     "coupons": COUPONS,
     "subscription_stats": SUBSCRIPTION_STATS,
     "churned_subscriptions": CHURNED_SUBSCRIPTIONS,
+    "subscription_snapshots": SUBSCRIPTION_SNAPSHOTS,
+    "invoice_plans": INVOICE_PLANS,
+    "plan_prices": PLAN_PRICES,
 }
 
 # Sources whose unknown columns travel with the known ones.

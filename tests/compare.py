@@ -12,7 +12,7 @@ import duckdb
 import pandas as pd
 
 SOURCE_TABLES = ("user_invoices", "subscription_events", "coupons", "subscription_stats",
-                 "churned_subscriptions")
+                 "churned_subscriptions", "subscription_snapshots", "invoice_plans", "plan_prices")
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:

@@ -109,9 +109,30 @@ def test_reports_are_built_from_existing_core_tables(spark, sf0001, tmp_path):
                            ("rpt_coupons_performance", q.promo_outcomes(spark, sf0001))):
         found = read_table(spark, target, "reports", name)
         assert found.exceptAll(expected).count() == 0 and expected.exceptAll(found).count() == 0
-    # Another evaluation date needs facts of its own.
+    # Another evaluation date needs core tables of its own.
     marts.build_reports_from_core(spark, sf0001, as_of="2025-06-30", target=target)
-    assert len(core()) == 3
+    assert len(core()) == 4
+
+
+def test_reports_of_a_new_date_read_the_new_extract(spark, tmp_path):
+    """An extract of made-up events is replaced before the next day's reports."""
+    from subledger.sources.schemas import SOURCE_SCHEMAS
+
+    folder, target = tmp_path / "extracts", str(tmp_path / "warehouse")
+
+    def deliver(users):
+        rows = spark.range(1, users + 1).selectExpr(
+            "id", "id AS user_id", "'User Subscribed' AS event", """'{"coupon":"A"}' AS event_data""",
+            "TIMESTAMP_NTZ'2025-01-01 00:00:00' AS timestamp")
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{folder}/subscription_events.parquet")
+
+    for name, schema in SOURCE_SCHEMAS.items():
+        if name != "subscription_events":
+            spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    for date, users in (("2025-06-29", 3), ("2025-06-30", 7)):
+        deliver(users)
+        marts.build_reports_from_core(spark, str(folder), as_of=date, target=target)
+        assert read_table(spark, target, "core", "fct_user_coupons").count() == users
 
 
 def test_renewal_users_table_reuses_the_facts(spark, sf0001, tmp_path):

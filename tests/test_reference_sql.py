@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from subledger.operators import chains, churn, events, promotions, quality, renewals, revenue
-from subledger.operators import subscribers
-from subledger.plans import marts, queries as q
+from subledger.operators import chains, churn, customer_value, events, payments, promotions, quality
+from subledger.operators import renewals, revenue, snapshots, subscribers
+from subledger.plans import history, marts, queries as q
 from subledger.sources import staging
 from subledger.plans.reference import render_sql
 
@@ -89,6 +89,16 @@ CASES = {
                                     staging.STAGE_CHURNED_SUBSCRIPTIONS_SQL),
     "stage_subscription_stats": (q.stage_subscription_stats, staging.STAGE_SUBSCRIPTION_STATS_SQL),
     "build_all_marts": (marts.build_all_marts, marts.BUILD_ALL_MARTS_SQL),
+    "subscription_state_history": (history.subscription_state_history,
+                                   snapshots.SUBSCRIPTION_STATE_HISTORY_SQL),
+    "engagement_score_history": (q.engagement_score_history, snapshots.ENGAGEMENT_SCORE_HISTORY_SQL),
+    "upcoming_renewal_engagement": (q.upcoming_renewal_engagement,
+                                    snapshots.UPCOMING_RENEWAL_ENGAGEMENT_SQL),
+    "recurring_revenue_movements": (q.recurring_revenue_movements,
+                                    customer_value.RECURRING_REVENUE_MOVEMENTS_SQL),
+    "lifetime_value_by_source": (q.lifetime_value_by_source, customer_value.LIFETIME_VALUE_BY_SOURCE_SQL),
+    "failed_payment_recovery": (q.failed_payment_recovery, payments.FAILED_PAYMENT_RECOVERY_SQL),
+    "promotion_payback": (q.promotion_payback, payments.PROMOTION_PAYBACK_SQL),
 }
 
 
@@ -113,6 +123,11 @@ DATED = {
     "first_term_retention_by_cohort": (q.first_term_retention_by_cohort,
                                        revenue.FIRST_TERM_RETENTION_BY_COHORT_SQL),
     "renewal_cohort_survival": (q.renewal_cohort_survival, revenue.RENEWAL_COHORT_SURVIVAL_SQL),
+    "upcoming_renewal_engagement": CASES["upcoming_renewal_engagement"],
+    "recurring_revenue_movements": CASES["recurring_revenue_movements"],
+    "lifetime_value_by_source": CASES["lifetime_value_by_source"],
+    "failed_payment_recovery": CASES["failed_payment_recovery"],
+    "promotion_payback": CASES["promotion_payback"],
 }
 
 

@@ -236,10 +236,13 @@ def test_renewal_users_keep_every_profile_row(spark, facts):
 
 
 def test_coupon_payloads_parse_strictly(spark):
-    # Payloads made up for the test, three of them broken.
+    # Payloads made up for the test, some of them broken.
     from subledger.functions import json_text_field
     payloads = {'{"coupon":"A"}': "A", '{"coupon":"A"} xyz': None, "{'coupon':'A'}": None,
                 '{"coupon":12.50}': "12.50", '{"coupon":7}': "7", '{"coupon":null}': None,
-                '{"Coupon":"A"}': None, '{"coupon":"A"': None}
+                '{"Coupon":"A"}': None, '{"coupon":"A"': None, '{"coupon":1e3}': "1e3",
+                '{"coupon":"A"}{"coupon":"B"}': None, '{"coupon":"A"} ,1': None, '[{"coupon":"A"}]': None,
+                '{"old":{"coupon":12.0},"coupon":"12"}': "12", '{"old":{"coupon":12.5},"coupon":"12.50"}': "12.50",
+                '{"old":{"coupon":"B"}}': None, '{"coupon":"v1.5"}': "v1.5", "": None}
     rows = spark.createDataFrame([(p,) for p in payloads], "p string")
     assert dict(rows.select("p", json_text_field("p", "coupon")).collect()) == payloads
