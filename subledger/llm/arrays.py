@@ -7,6 +7,7 @@ Python object.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ import xxhash
 _WHITE = np.zeros(256, bool)
 _WHITE[[0x20, *range(0x09, 0x0E)]] = True
 
+_WHITE_BYTE = re.compile(rb"[\x20\x09-\x0D]")
+
 # Words longer than this are hashed one by one.
 _LANES = 32
 
@@ -60,6 +63,16 @@ def blocks(texts: Iterable[str | None], size: int = 1 << 20) -> Iterator[tuple[i
         yield first, held
 
 
+def pieces(data: bytes, size: int = 1 << 20) -> Iterator[bytes]:
+    """Cut a text into parts of about ``size`` bytes that never cut a word in two."""
+    at = 0
+    while len(data) - at > size:
+        cut = next((m.end() for m in _WHITE_BYTE.finditer(data, at + size)), len(data))
+        yield data[at:cut]
+        at = cut
+    yield data[at:]
+
+
 def hash_spans(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash each span of a buffer; at least eight bytes must follow the last span."""
     size = ends - starts

@@ -51,6 +51,24 @@ def map_batches(df: DataFrame, fn: Callable[[dict], Iterator[dict]], schema: str
     return in_small_batches(df).mapInArrow(run, schema)
 
 
+def map_stream(df: DataFrame, fn: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    """Like `map_batches`, but ``fn`` takes all batches of a partition, one after another.
+
+    It can carry what it needs from one batch to the next.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import _parse_datatype_string
+
+    arrow = to_arrow_schema(_parse_datatype_string(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = (dict(zip(batch.schema.names, batch.columns)) for batch in batches)
+        for out in fn(columns):
+            yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
+
+    return in_small_batches(df).mapInArrow(run, schema)
+
+
 def labelled_texts(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
     """At most ``most`` labelled documents: doc_id, text and quality.
 
