@@ -86,6 +86,11 @@ def _strongest(heard: list[np.ndarray], begin: np.ndarray) -> np.ndarray:
     return np.concatenate([np.maximum.reduceat(h, begin) for h in heard], axis=1)
 
 
+def _listen(net: Network, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    lay = _lay_out(counts)
+    return _strongest(_hear(net, words, lay)[1], lay.begin)
+
+
 def _probability(net: Network, strongest: np.ndarray) -> np.ndarray:
     hidden = np.maximum(strongest + net.offsets, 0)
     return 1 / (1 + np.exp(-np.clip(hidden @ net.weights + net.bias, -30, 30)))
@@ -97,24 +102,19 @@ def score_texts(net: Network, texts: list[bytes]) -> np.ndarray:
     A text that stands alone is heard in parts, so that memory doesn't follow its
     length. Filters don't see across the parts' borders, a megabyte apart.
     """
-    def strongest(some: list[bytes]) -> np.ndarray:
-        words, counts = word_buckets(some)
-        lay = _lay_out(counts)
-        return _strongest(_hear(net, words, lay)[1], lay.begin)
-
     if len(texts) == 1:
-        return _probability(net, np.max([strongest([piece]) for piece in pieces(texts[0])], axis=0))
-    return _probability(net, strongest(texts))
+        return _probability(net, np.max([_listen(net, *word_buckets([p])) for p in pieces(texts[0])], axis=0))
+    return _probability(net, _listen(net, *word_buckets(texts)))
 
 
-def _first_network(words: np.ndarray, counts: np.ndarray, toxic: np.ndarray, rng: np.random.Generator) -> Network:
+def _first_network(words: list[np.ndarray], toxic: np.ndarray, rng: np.random.Generator) -> Network:
     """A network whose vectors start with how much more often toxic texts hold their words.
 
     The difference is measured in its own standard deviations, so rare words start near zero.
     """
-    text = np.repeat(np.arange(len(counts)), counts)
-    seen = np.unique(text[:, None] * BUCKETS + words.astype(np.int64))
-    held = [np.bincount(seen[toxic[seen // BUCKETS] == t] % BUCKETS, minlength=BUCKETS) + 0.1 for t in (0, 1)]
+    held = np.full((2, BUCKETS), 0.1)
+    for text, kind in zip(words, toxic.astype(int)):
+        held[kind, np.unique(text)] += 1
     odds = [np.log(h / (n + 1)) for h, n in zip(held, np.bincount(toxic.astype(int), minlength=2))]
     lead = np.where(held[0] + held[1] > 2, (odds[1] - odds[0]) / np.sqrt(1 / held[0] + 1 / held[1]), 0)
     vectors = rng.normal(0, 0.02, (BUCKETS, SIZE)).astype(np.float32)
@@ -131,7 +131,7 @@ def train(words: list[np.ndarray], toxic: np.ndarray, seed: int = 0) -> Network:
     """Fit a network to texts, each given as its `word_buckets`, by gradient descent with a step size per number."""
     rng = np.random.default_rng(seed)
     counts = np.fromiter(map(len, words), np.int64, len(words))
-    net = _first_network(np.concatenate(words), counts, toxic, rng)
+    net = _first_network(words, toxic, rng)
     bias, moved = np.array([net.bias], np.float32), {}
 
     def step(name: str, values: np.ndarray, slope: np.ndarray, rows=slice(None)) -> None:
@@ -221,9 +221,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most: int = 10_000, m
         raise ValueError("training needs labelled texts of both kinds")
     net = train([w for w, a in zip(words, aside) if not a], toxic[~aside])
 
-    kept = [w for w, a in zip(words, aside) if a]
-    lay = _lay_out(np.fromiter(map(len, kept), np.int64, len(kept)))
-    scores = _probability(net, _strongest(_hear(net, np.concatenate(kept), lay)[1], lay.begin))
+    scores = np.array([_probability(net, _listen(net, w, np.array([len(w)])))[0] for w, a in zip(words, aside) if a])
     lang, known = rows["lang"][aside].to_numpy(), toxic[aside]
     thresholds = {name: best_threshold(scores[lang == name], known[lang == name])
                   for name in set(lang[known]) - {None} if known[lang == name].sum() >= least}
