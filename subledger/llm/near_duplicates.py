@@ -5,10 +5,9 @@ the slots of a signature, so the slots are correlated and the similarity
 estimate varies less than with independent hashes; once every slot holds a rank
 no later one can undercut, the rest is skipped. Equal sets become one class
 before anything is compared. Classes that share a band of their signatures are
-first compared with a few leaders of that band, which joins most groups. Bands
-that then still hold several groups are finished exactly: every two of their
-classes that are in different groups are compared. Every link is confirmed on
-the full sets.
+first compared with a leader of that band, which joins most groups. The classes
+of bands that then still hold several groups meet on their rarest shingles, one
+of which any two similar sets must share. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from itertools import count
 
 import numpy as np
 import pyarrow.compute as pc
@@ -28,9 +26,8 @@ from subledger.llm.components import join_components, saved
 from subledger.llm.tables import map_batches, read_table
 
 SLOTS, BANDS, ROWS = 64, 21, 3
-LEADERS = 8
 PARITY_BITS = 1024
-# Large bands are compared in parts of about so many classes, two parts at a time.
+# Classes that share a frequent shingle are compared in parts of about so many, two parts at a time.
 PART = 512
 
 _K = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -145,16 +142,11 @@ def _plausible(percent: int) -> Column:
     return ((100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")) & (alike >= least))
 
 
-def _pairs(rows: DataFrame, percent: int, *within: Column) -> DataFrame:
-    """Each row ``v`` of a band against the band's leaders ``u``, if a link is plausible.
-
-    The leader is the row of the highest ``weight``, of each part of a band if
-    ``within`` divides it.
-    """
-    leaders = rows.groupBy("band", *within).agg(
-        F.max(F.struct("weight", "key", "n", "bits", "root")).alias("a")).select("band", "a")
-    return (rows.select("band", F.struct("key", "n", "bits", "root").alias("b")).join(leaders, "band")
-            .where("a.root <> b.root").where(_plausible(percent))
+def _leader_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Each band's class of the highest ``weight`` against its others, if a link is plausible."""
+    leaders = rows.groupBy("band").agg(F.max(F.struct("weight", "key", "n", "bits")).alias("a"))
+    return (rows.select("band", F.struct("key", "n", "bits").alias("b")).join(leaders, "band")
+            .where("a.key <> b.key").where(_plausible(percent))
             .select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct())
 
 
@@ -162,7 +154,9 @@ def _pairs(rows: DataFrame, percent: int, *within: Column) -> DataFrame:
 def _bucketed(sets: DataFrame) -> Iterator[DataFrame]:
     """``sets`` as a table bucketed by key, so that joins on it never shuffle it; dropped at the end."""
     spark = sets.sparkSession
-    name, buckets = f"shingle_sets_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"shingle_sets_{uuid.uuid4().hex}"
+    buckets = min(int(spark.conf.get(f"spark.sql.{limit}"))
+                  for limit in ("shuffle.partitions", "sources.bucketing.maxBuckets"))
     try:
         (sets.repartition(buckets, "key").write.bucketBy(buckets, "key").sortBy("key")
          .format("parquet").saveAsTable(name))
@@ -202,12 +196,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int, sifted: bool = F
     return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("u", "v")
 
 
-def _compare(columns: dict, percent: int, most: int = 1 << 17) -> Iterator[dict]:
+def _compare(columns: dict, percent: int, closest: bool, most: int = 1 << 17) -> Iterator[dict]:
     """Pairs of each cell's members that differ in root and that sizes and parity bits allow.
 
     Members are sorted by part. Those of a ``whole`` cell, of one part, all meet
     each other; else those of one part meet those of the other. About ``most``
-    pairs are held at a time.
+    pairs are held at a time. With ``closest``, of each two roots only the pair
+    with the fewest different bits for its size is returned.
     """
     members, sizes = columns["members"], pc.list_value_length(columns["members"]).to_numpy()
     part, key, root, size, parity = members.flatten().flatten()
@@ -230,58 +225,106 @@ def _compare(columns: dict, percent: int, most: int = 1 << 17) -> Iterator[dict]
         a, b = a[fits], b[fits]
         bits = np.bitwise_count(parity[a] ^ parity[b]).sum(1, dtype=np.int64)
         fits = (100 + percent) * bits <= (100 - percent) * (size[a] + size[b])
-        u, v = key[a[fits]], key[b[fits]]
-        yield {"u": np.minimum(u, v), "v": np.maximum(u, v)}
+        a, b, bits = a[fits], b[fits], bits[fits]
+        low, high = np.minimum(root[a], root[b]), np.maximum(root[a], root[b])
+        u, v, far = np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), bits / (size[a] + size[b])
+        if closest:
+            order = np.lexsort((far, high, low))
+            new = np.diff(low[order], prepend=0) != 0
+            new |= np.diff(high[order], prepend=0) != 0
+            new[:1] = True
+            low, high, u, v, far = (x[order[new]] for x in (low, high, u, v, far))
+        yield {"low": low, "high": high, "u": u, "v": v, "far": far}
+
+
+def _rare_shingles(classes: DataFrame, percent: int) -> DataFrame:
+    """The shingles on which each class must meet any similar class of another group.
+
+    Of two sets, one of ``s`` members can only be similar to the other if they
+    share ``percent`` of the ``s``. However all shingles are ordered, they then
+    share one of the first of each set, up to the last so many. Shingles found in
+    one group alone come first here, as they make no pairs, then the rarest ones.
+    So classes without enough in common with other groups are left out at once.
+    """
+    each = classes.select("key", "root", "size", F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(
+        F.count("*").alias("classes"), F.min("root").alias("a"), F.max("root").alias("b")).where("a <> b")
+    found = (each.join(shared.select("shingle", "classes"), "shingle").groupBy("key", "root", "size")
+             .agg(F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("found")))
+    first = (F.size("found") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
+    return (found.withColumn("first", first).where("first > 0")
+            .select("key", "root", F.explode(F.slice("found", F.lit(1), F.col("first"))).alias("f"))
+            .select("key", "root", "f.shingle"))
+
+
+def _cells(rows: DataFrame) -> DataFrame:
+    """Deal the classes of each shingle to cells in which two parts of them meet.
+
+    Classes of one group needn't meet. So those of a shingle's largest group meet
+    the others only, and however large it is, few others cost few rows.
+    """
+    groups = rows.groupBy("shingle", "root").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", "root")).alias("main")).where("n > main.n")
+    main, others = (F.ceil(n / PART) for n in (F.col("main.n"), F.col("n") - F.col("main.n")))
+
+    def parts(count: Column, cell) -> Column:
+        return F.transform(F.sequence(F.lit(0).cast("long"), count - 1), cell)
 
+    def cell(across: bool, low: Column, high: Column, part: Column) -> Column:
+        return F.struct(F.struct(F.lit(across).alias("across"), low.alias("low"), high.alias("high")).alias("cell"),
+                        part.cast("long").alias("part"))
 
-def _all_pairs(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a band's classes that are in different groups and can be similar enough.
+    own, zero, one = F.col("own"), F.lit(0), F.lit(1)
+    of_main = parts(others, lambda other: cell(True, own, other, zero))
+    of_others = F.concat(parts(main, lambda other: cell(True, other, own, one)), parts(
+        others, lambda other: cell(False, F.least(other, own), F.greatest(other, own), own)))
+    in_main = F.col("root") == F.col("main.root")
+    return (rows.join(groups, "shingle").withColumn(
+        "own", F.pmod(F.xxhash64("key"), F.when(in_main, main).otherwise(others)))
+        .select("shingle", "key", "root", F.explode(F.when(in_main, of_main).otherwise(of_others)).alias("c"))
+        .select("shingle", "key", "root", "c.*"))
 
-    Only exact bounds rule pairs out. A band's parts meet in cells of two, so a
-    large band is spread over tasks and only pairs that remain become rows.
+
+def _close_pairs(classes: DataFrame, percent: int, closest: bool) -> DataFrame:
+    """Pairs of classes of different groups that can be similar enough.
+
+    Only exact bounds rule pairs out. With ``closest``, one pair stands for each two groups.
     """
-    parts = F.ceil(F.col("count") / PART)
-    cells = F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), lambda other: F.struct(
-        F.least(other, "part").alias("low"), F.greatest(other, "part").alias("high")))
-    met = (rows.select("band", "key", "root", "count").join(sets.select("key", "size", "parity"), "key")
-           .withColumn("part", F.pmod(F.xxhash64("key"), parts))
-           .select("band", F.explode(cells).alias("cell"),
-                   F.struct("part", "key", "root", "size", "parity").alias("member"))
-           .groupBy("band", "cell").agg(F.sort_array(F.collect_list("member")).alias("members"))
-           .select("members", (F.col("cell.low") == F.col("cell.high")).alias("whole")))
-    return map_batches(met, lambda columns: _compare(columns, percent), "u long, v long").distinct()
-
-
-def _open_rows(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of bands that hold several groups, with each row's group as ``root``."""
-    rooted = rows.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
+    met = (_cells(saved(_rare_shingles(classes, percent))).join(classes.select("key", "size", "parity"), "key")
+           .groupBy("shingle", "cell")
+           .agg(F.sort_array(F.collect_list(F.struct("part", "key", "root", "size", "parity"))).alias("members"))
+           .select("members", (~F.col("cell.across") & (F.col("cell.low") == F.col("cell.high"))).alias("whole")))
+    pairs = map_batches(met, lambda columns: _compare(columns, percent, closest),
+                        "low long, high long, u long, v long, far double")
+    if closest:
+        pairs = pairs.groupBy("low", "high").agg(F.min(F.struct("far", "u", "v")).alias("p")).select("p.u", "p.v")
+    return pairs.select("u", "v").distinct()
+
+
+def _open_classes(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The classes of bands that hold several groups, with each class's group as ``root``."""
+    rooted = rows.select("band", "key").join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn(
         "root", F.coalesce("root", "key"))
     mixed = rooted.groupBy("band").agg(F.min("root").alias("a"), F.max("root").alias("b"))
-    return rooted.join(mixed.where("a <> b").select("band"), "band", "leftsemi")
+    return rooted.join(mixed.where("a <> b").select("band"), "band", "leftsemi").select("key", "root").distinct()
 
 
 def _linked(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The groups (node, root) of classes that confirmed links join.
 
     First each band is led by the class that meets the most others in all its
-    bands: of a text and its edited copies, the text itself. Rounds of leaders
-    only save work: once they find few links, all pairs that are left are compared.
+    bands: of a text and its edited copies, the text itself. Then groups are
+    joined by their closest pairs, which saves work: what is left for the last
+    step, all pairs between groups, is little.
     """
     met = rows.groupBy("key").agg(F.sum("count").alias("weight"))
-    pairs = _pairs(rows.join(met, "key").withColumn("root", F.col("key")), percent)
-    groups = join_components(saved(_confirmed(pairs, sets, percent)))
-    for turn in count():
-        open_rows = saved(_open_rows(rows, groups).withColumn(
-            "weight", F.xxhash64("key", "band", F.lit(turn))))
-        part = F.pmod(F.xxhash64("weight"), F.lit(LEADERS))
-        links = saved(_confirmed(_pairs(open_rows, percent, part), sets, percent))
-        found = links.count()
-        if found:
+    groups = join_components(saved(_confirmed(_leader_pairs(rows.join(met, "key"), percent), sets, percent)))
+    for closest in (True, False):
+        classes = saved(_open_classes(rows, groups)).join(sets, "key")
+        links = saved(_confirmed(_close_pairs(classes, percent, closest), sets, percent, sifted=True))
+        if not links.isEmpty():
             groups = join_components(links.union(groups.select("node", "root")))
-        if 100 * found <= open_rows.count():
-            break
-    links = saved(_confirmed(_all_pairs(_open_rows(rows, groups), sets, percent), sets, percent, sifted=True))
-    return groups if links.isEmpty() else join_components(links.union(groups.select("node", "root")))
+    return groups
 
 
 def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -317,10 +360,9 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     words have no links. Rows without a doc_id lend none to their group; kept
     is true for them only if no row of their group has one.
 
-    In the first round every class meets one leader of each of its bands. In each
-    later one it meets `LEADERS` drawn anew in every band that still holds several
-    groups. After a round with few new links, all classes of such bands meet all
-    those of other groups, so no link between classes that share a band is missed.
+    Every class meets one leader of each of its bands. Then all classes of bands
+    that still hold several groups meet those of other groups with which they share
+    a rare shingle, so no link between classes that share a band is missed.
     """
     rows = _grouped(docs, words, percent)
     lowest = rows.where("n > 0").groupBy("root").agg(F.min("doc_id").alias("lowest"))
@@ -336,13 +378,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     Returns the columns of ``docs``. Documents without words stay. Rows with
     the same doc_id and text are one document.
     """
-    rows = _grouped(docs, words, percent)
+    rows, name = _grouped(docs, words, percent), f"row_{uuid.uuid4().hex}"
     who = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     kept = (rows.where("n > 0").groupBy("root").agg(F.min(who).alias("who")).select("who.row")
-            .union(rows.where("n = 0").select("row"))).withColumnRenamed("row", "_row")
+            .union(rows.where("n = 0").select("row"))).withColumnRenamed("row", name)
     # One key for the join and for repeated rows, so the texts are shuffled once.
-    return (docs.withColumn("_row", _row_name(docs)).join(kept, "_row", "leftsemi")
-            .dropDuplicates(["_row"]).select(*docs.columns))
+    return (docs.withColumn(name, _row_name(docs)).join(kept, name, "leftsemi")
+            .dropDuplicates([name]).drop(name))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

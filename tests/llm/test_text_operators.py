@@ -112,13 +112,45 @@ def test_near_duplicates_find_one_link_in_a_large_band(spark, monkeypatch):
     texts = [f"{passage} " + " ".join(f"own{k}x{i}" for i in range(9 if k in (300, 900) else 14))
              for k in range(1200)]
     # Leaders may be drawn so that none of them meets its near duplicate.
-    monkeypatch.setattr(near_duplicates, "_pairs", lambda rows, percent, *within: rows.select(
+    monkeypatch.setattr(near_duplicates, "_leader_pairs", lambda rows, percent: rows.select(
         F.col("key").alias("u"), F.col("key").alias("v")).limit(0))
     many = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = near_duplicates.group_near_duplicates(many, 3, 85).where("not kept").collect()
     same([(r.doc_id, r.component_id) for r in found], [(900, 300)])
 
 
+@pytest.mark.parametrize("part", [3, 512])
+def test_near_duplicates_link_groups_of_edited_copies(spark, monkeypatch, part):
+    # Made up for the test: copies of a few texts with some words changed, so that many pairs are just
+    # about similar enough, and groups hang together by single links. Few classes meet at a time.
+    monkeypatch.setattr(near_duplicates, "PART", part)
+    rng = np.random.default_rng(part)
+    texts = []
+    for k in range(240):
+        words = [f"w{k % 3}x{i}" for i in range(60)]
+        for i in rng.integers(0, 60, rng.integers(0, 4)):
+            words[i] = f"edit{rng.integers(6)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(w[i:i + 3]) for i in range(58)} for w in map(str.split, texts)]
+    lowest = list(range(len(texts)))
+    for a, x in enumerate(sets):
+        for b in range(a):
+            if lowest[a] != lowest[b] and 100 * len(x & sets[b]) >= 85 * len(x | sets[b]):
+                low, high = sorted((lowest[a], lowest[b]))
+                lowest = [low if g == high else g for g in lowest]
+    found = near_duplicates.group_near_duplicates(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 3, 85)
+    same([(r.doc_id, r.component_id) for r in found.collect()], list(enumerate(lowest)))
+
+
+def test_dropping_near_duplicates_keeps_other_columns(spark):
+    docs = spark.createDataFrame([(1, "a b", 5, "x"), (2, "a b", 6, "y"), (3, "c", 7, "z")],
+                                 "doc_id long, text string, _row long, `my.column` string")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    same(kept.collect(), [(1, "a b", 5, "x"), (3, "c", 7, "z")])
+
+
 def test_segmentations_restore_texts_and_repeat(docs):
     rows = segmentation.sample_segmentations(docs).collect()
     assert len(rows) == len(TEXTS) and all(r.restored for r in rows)
