@@ -1,12 +1,13 @@
 """A log-bilinear language model with exactly normalised token probabilities.
 
-Frequent words are classes of their own, the others share a class by their
-frequency. The next class depends on the one before it: its score is the
-product of two learned vectors plus a bias. The vectors are fitted in numpy by
-noise-contrastive estimation to the class pairs of the whole training corpus,
-and matrix products over all contexts at once give normalised
-log-probabilities. Within its class a word is as likely as it is frequent; the
-share of words never seen is that of words seen once.
+The most frequent words are classes of their own, the others share a class by
+their frequency. A word's probability has two steps, the class and the word within
+it, and both depend on the class before: a score is the product of two learned
+vectors plus a bias. The vectors are fitted in numpy by noise-contrastive estimation
+to the pairs of the whole training corpus, and matrix products over all contexts at
+once give normalised log-probabilities. Words too rare for a vector are as likely
+within their class as they are frequent. Words never seen share the probability of
+words seen once, by how they are spelled: each byte depends on the one before.
 """
 
 from __future__ import annotations
@@ -17,28 +18,37 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from subledger.llm.arrays import Words, blocks, hash_words
+from subledger.llm.arrays import Words, blocks, hash_words, running
 from subledger.llm.components import saved
 from subledger.llm.tables import crc_remainder, map_batches, read_table
 
 # Words that every task holds in memory; the counts of all others are joined.
 HEAD = 1 << 17
-# The most frequent words are classes of their own, the rest of the head falls in bands.
-SINGLE, SHARED = 224, 30
-CLASSES = SINGLE + SHARED + 1
+# The most frequent words are classes of their own. The next ones have vectors and fall in
+# bands of about equal weight, and so does the rest of the head, without vectors.
+SINGLE, VECTORS = 224, 1 << 13
+VECTOR_BANDS, OTHER_BANDS = 20, 10
+CLASSES = SINGLE + VECTOR_BANDS + OTHER_BANDS + 1
 RARE = CLASSES - 1
 FEATURES = 32
 
 # Stands for the end of a text among the hashed words.
 END = np.uint64(0x656E64206F662074)
 
+# What a word's spelling is made of: its bytes, with a blank before and after.
+BLANK = 0x20
+
 
 class Vocabulary(NamedTuple):
-    """Counts of the training corpus; ``keys`` are the head's words, sorted."""
+    """Counts of the training corpus; ``keys`` are the head's words, sorted.
+
+    ``vectors`` holds the column of each word in the table of word pairs, or -1.
+    """
 
     keys: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
+    vectors: np.ndarray
     class_counts: np.ndarray
     tokens: int
     words: int
@@ -69,15 +79,17 @@ def build_vocabulary(counts: DataFrame) -> Vocabulary:
                        F.count_if(F.col("n") == 2)).first()
     top = counts.where("n > 2").orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
     n = top["n"].to_numpy()
-    classes = np.minimum(np.arange(len(n)), SINGLE)
-    rest = n[SINGLE:]
-    if len(rest):
+    rank = np.arange(len(n))
+    classes, begin = np.minimum(rank, SINGLE), SINGLE
+    for some, bands in ((slice(SINGLE, SINGLE + VECTORS), VECTOR_BANDS), (slice(SINGLE + VECTORS, None), OTHER_BANDS)):
         # Each band holds about the same number of tokens.
-        share = (np.cumsum(rest) - rest) / rest.sum()
-        classes[SINGLE:] = SINGLE + (share * SHARED).astype(int)
+        share = (np.cumsum(n[some]) - n[some]) / max(n[some].sum(), 1)
+        classes[some] = begin + (share * bands).astype(int)
+        begin += bands
+    vectors = np.where((rank >= SINGLE) & (rank < SINGLE + VECTORS), rank - SINGLE, -1)
     keys = top["word"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return Vocabulary(keys[order], n[order], classes[order],
+    return Vocabulary(keys[order], n[order], classes[order], vectors[order],
                       np.bincount(classes, n, CLASSES), *[int(x or 0) for x in total])
 
 
@@ -96,24 +108,74 @@ def _contexts(classes: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return before
 
 
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each other class, or the start of a text."""
+def _spelling(texts: list[bytes], words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of all words, and the blank behind them, with the byte before it; where each word begins."""
+    joined = np.frombuffer((b"\n" + b"\n".join(texts) + b"\n").lower(), np.uint8)
+    length = words.ends - words.starts + 1
+    # One byte stands before the first text.
+    at = np.repeat(words.starts + 1, length) + running(length)
+    begin = np.cumsum(length) - length
+    before, after = joined[at - 1].astype(np.int64), joined[at].astype(np.int64)
+    before[begin] = BLANK
+    after[begin + length - 1] = BLANK
+    return before * 256 + after, begin
+
+
+class Pairs(NamedTuple):
+    """How often each class, word with a vector and byte follows each class, class and byte."""
+
+    classes: np.ndarray
+    words: np.ndarray
+    bytes: np.ndarray
+
+
+def count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> Pairs:
+    """Count what follows what, in one pass. Spellings are those of words outside the head."""
+    shapes = ((CLASSES + 1, CLASSES), (CLASSES + 1, VECTORS), (256, 256))
+    sizes = [a * b for a, b in shapes]
+
     def run(columns: dict) -> Iterator[dict]:
-        pairs = np.zeros((CLASSES + 1) * CLASSES, np.int64)
+        pairs = np.zeros(sum(sizes), np.int64)
+        class_pairs, word_pairs, byte_pairs = np.split(pairs, np.cumsum(sizes)[:-1])
         for _, texts in blocks(columns["text"].to_pylist()):
-            tokens, begin = with_ends(hash_words(texts))
+            words = hash_words(texts)
+            tokens, begin = with_ends(words)
             at, known = _lookup(vocabulary, tokens)
             classes = np.full(len(tokens), RARE)
             classes[known] = vocabulary.classes[at[known]]
-            pairs += np.bincount(_contexts(classes, begin) * CLASSES + classes, minlength=len(pairs))
+            before = _contexts(classes, begin)
+            class_pairs += np.bincount(before * CLASSES + classes, minlength=sizes[0])
+            own = known & (vocabulary.vectors[at] >= 0) if len(vocabulary.keys) else known
+            np.add.at(word_pairs, before[own] * VECTORS + vocabulary.vectors[at[own]], 1)
+            spelled, first = _spelling(texts, words)
+            rare = np.repeat(~_lookup(vocabulary, words.hashes)[1], np.diff(np.append(first, len(spelled))))
+            byte_pairs += np.bincount(spelled[rare], minlength=sizes[2])
         some = np.flatnonzero(pairs)
         yield {"pair": some, "n": pairs[some]}
 
     rows = (map_batches(docs.select("text"), run, "pair int, n long")
             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
-    out = np.zeros((CLASSES + 1) * CLASSES)
+    out = np.zeros(sum(sizes))
     out[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return out.reshape(-1, CLASSES)
+    return Pairs(*[part.reshape(shape) for part, shape in zip(np.split(out, np.cumsum(sizes)[:-1]), shapes)])
+
+
+def within_classes(scores: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Normalise the scores of words, whose classes are in ascending order, within each class."""
+    if not len(classes):
+        return scores
+    first = np.flatnonzero(np.diff(classes, prepend=-1))
+    top = scores.max(1, keepdims=True)
+    total = np.log(np.add.reduceat(np.exp(scores - top) + 1e-300, first, axis=1)) + top
+    return scores - np.repeat(total, np.diff(np.append(first, len(classes))), axis=1)
+
+
+def spelling_scores(pairs: np.ndarray) -> np.ndarray:
+    """log10 probability of each byte after each byte; a word is never empty."""
+    often = pairs + 0.02
+    often[BLANK, BLANK] = 0
+    with np.errstate(divide="ignore"):
+        return np.log10(often / often.sum(1, keepdims=True)).ravel()
 
 
 def train_log_bilinear(pairs: np.ndarray, noise: int = 16, steps: int = 600, rate: float = 0.03,
@@ -149,12 +211,13 @@ def train_log_bilinear(pairs: np.ndarray, noise: int = 16, steps: int = 600, rat
     return scores - np.log(np.exp(scores).sum(1, keepdims=True))
 
 
-def _rare_score(n: Column, v: Vocabulary) -> Column:
-    """log10 probability of a word within the rare class, by its count (0: never seen)."""
+def _rare_score(n: Column, spelling: Column, v: Vocabulary) -> Column:
+    """log10 probability of a word within the rare class, by its count (0: never seen) and ``spelling``."""
     unseen, single = v.once + 1.0, (2.0 * v.twice + 1.0) / max(v.once, 1) if v.once else 0.0
     head = float(v.counts.sum())
     mass = unseen + single * v.once + max(v.tokens - head - v.once, 0.0)
-    return F.log10(F.when(n == 0, unseen).when(n == 1, single).otherwise(n) / F.lit(mass))
+    share = F.log10(F.when(n == 0, unseen).when(n == 1, single).otherwise(n) / F.lit(mass))
+    return share + F.when(n == 0, spelling).otherwise(0)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -171,44 +234,64 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     training = rows.where("learned")
     counts = saved(count_words(training))
     vocabulary = build_vocabulary(counts)
-    following = train_log_bilinear(count_pairs(training, vocabulary)) / np.log(10)
+    pairs = count_pairs(training, vocabulary)
+    following = train_log_bilinear(pairs.classes) / np.log(10)
     inside = np.log10(vocabulary.counts / np.maximum(vocabulary.class_counts[vocabulary.classes], 1))
+    own = vocabulary.vectors >= 0
+    by_column = vocabulary.classes[own][np.argsort(vocabulary.vectors[own])]
+    chosen = (within_classes(train_log_bilinear(pairs.words[:, :len(by_column)], steps=150), by_column)
+              / np.log(10)).astype(np.float32) if own.any() else np.zeros((CLASSES + 1, 1), np.float32)
+    spelled = spelling_scores(pairs.bytes)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, following, inside, chosen))
     smooth = np.log10(vocabulary.counts + 0.5)
 
     def run(columns: dict) -> Iterator[dict]:
-        out = {k: [] for k in ("n_tokens", "n_known", "base", "model", "rare", "times")}
+        vocabulary, following, inside, chosen = shared.value
+        out = {k: [] for k in ("n_tokens", "n_known", "base", "model", "rare", "times", "spelling")}
         for _, texts in blocks(columns["text"].to_pylist()):
-            tokens, begin = with_ends(hash_words(texts))
+            words = hash_words(texts)
+            tokens, begin = with_ends(words)
             at, known = _lookup(vocabulary, tokens)
             classes = np.full(len(tokens), RARE)
             classes[known] = vocabulary.classes[at[known]]
-            base, model = np.zeros(len(tokens)), following[_contexts(classes, begin), classes]
+            before = _contexts(classes, begin)
+            base, model = np.zeros(len(tokens)), following[before, classes]
             base[known] = smooth[at[known]]
-            model[known] += inside[at[known]]
+            column = np.full(len(tokens), -1)
+            column[known] = vocabulary.vectors[at[known]]
+            model[known] += np.where(column[known] >= 0, chosen[before[known], column[known]], inside[at[known]])
+            spelling = np.zeros(len(tokens))
+            pairs, first = _spelling(texts, words)
+            if len(first):
+                # Ends aren't spelled.
+                spelling[np.delete(np.arange(len(tokens)), np.append(begin[1:], len(tokens)) - 1)] = np.add.reduceat(
+                    spelled[pairs], first)
             out["n_tokens"].append(np.diff(np.append(begin, len(tokens))))
             for name, values in (("n_known", known.astype(int)), ("base", base), ("model", model)):
                 out[name].append(np.add.reduceat(values, begin))
             for a, b in zip(begin, np.append(begin[1:], len(tokens))):
-                word, times = np.unique(tokens[a:b][~known[a:b]], return_counts=True)
+                rare = ~known[a:b]
+                word, place, times = np.unique(tokens[a:b][rare], return_index=True, return_counts=True)
                 out["rare"].append(word.view(np.int64))
                 out["times"].append(times)
-        yield {k: v if k in ("rare", "times") else np.concatenate(v or [[]])
+                out["spelling"].append(spelling[a:b][rare][place])
+        yield {k: v if k in ("rare", "times", "spelling") else np.concatenate(v or [[]])
                for k, v in out.items()} | {k: columns[k] for k in ("doc_id", "learned", "row")}
 
     scored = saved(map_batches(
         rows.withColumn("row", F.monotonically_increasing_id()), run,
         "row long, doc_id long, learned boolean, n_tokens long, n_known long, base double, "
-        "model double, rare array<long>, times array<int>"))
+        "model double, rare array<long>, times array<int>, spelling array<float>"))
     n = F.coalesce("n", F.lit(0))
-    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x"))
-            .select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
+    rare = (scored.select("row", F.explode(F.arrays_zip("rare", "times", "spelling")).alias("x"))
+            .select("row", F.col("x.rare").alias("word"), "x.times", "x.spelling")
             .join(counts, "word", "left").groupBy("row").agg(
                 F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("more_known"),
                 F.sum(F.col("times") * F.log10(n + 0.5)).alias("more_base"),
-                F.sum(F.col("times") * _rare_score(n, vocabulary)).alias("more_model")))
+                F.sum(F.col("times") * _rare_score(n, F.col("spelling"), vocabulary)).alias("more_model")))
     whole = float(np.log10(vocabulary.tokens + 0.5 * (vocabulary.words + 1)))
     more = {k: F.coalesce(f"more_{k}", F.lit(0)) for k in ("known", "base", "model")}
-    return scored.drop("rare", "times").join(rare, "row", "left").select(
+    return scored.drop("rare", "times", "spelling").join(rare, "row", "left").select(
         "doc_id", "learned", "n_tokens", (F.col("n_known") + more["known"]).alias("n_known"),
         F.lit(vocabulary.tokens).cast("long").alias("train_tokens"),
         (F.col("base") + more["base"] - F.col("n_tokens") * whole).alias("base_score"),
