@@ -11,7 +11,7 @@ wherever they stand.
 from __future__ import annotations
 
 import re
-from bisect import bisect
+from bisect import bisect, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -214,6 +214,30 @@ class Scanner:
                 length, state = a.length[a.link[state]], a.link[state]
 
 
+class BestSoFar:
+    """The best of the chains that end at one word of the text, by how far they have come in the notice."""
+
+    def __init__(self) -> None:
+        self.places: list[int] = []
+        self.values: list[tuple[int, int]] = []
+
+    def up_to(self, place: int) -> tuple[int, int]:
+        """The best chain that has come no further than ``place``; (0, 0) if there is none."""
+        at = bisect_right(self.places, place)
+        return self.values[at - 1] if at else (0, 0)
+
+    def add(self, place: int, value: tuple[int, int]) -> None:
+        at = bisect_right(self.places, place)
+        if at and self.values[at - 1] >= value:
+            return
+        # Chains that came further for less are never the best again.
+        begin = at - 1 if at and self.places[at - 1] == place else at
+        end = at
+        while end < len(self.places) and self.values[end] <= value:
+            end += 1
+        self.places[begin:end], self.values[begin:end] = [place], [value]
+
+
 def covered(matches: list[Match]) -> dict[int, list[tuple[int, int, int]]]:
     """The chains of each notice, best first: words covered, first and last word in the text.
 
@@ -226,12 +250,14 @@ def covered(matches: list[Match]) -> dict[int, list[tuple[int, int, int]]]:
         by_notice[m.notice].add(m)
     for notice, found in by_notice.items():
         chains: list[tuple[int, Match, int]] = []
+        ended = defaultdict(BestSoFar)
         for m in sorted(found):
-            # Only the latest chains can still be near; a gap is shorter than 16 words.
-            before = max(((n, s) for n, e, s in chains[-32:]
-                          if e.start + e.length <= m.start < e.start + e.length + 16
-                          and e.place + e.length <= m.place), default=(0, m.start))
-            chains.append((before[0] + m.length, m, before[1]))
+            # A gap in the text is shorter than 16 words.
+            before = max((ended[end].up_to(m.place) for end in range(m.start - 15, m.start + 1) if end in ended),
+                         default=(0, m.start))
+            n, first = before if before[0] else (0, m.start)
+            chains.append((n + m.length, m, first))
+            ended[m.start + m.length].add(m.place + m.length, (n + m.length, first))
         taken: list[tuple[int, int]] = []
         best[notice] = []
         for n, last, first in sorted(chains, key=lambda c: (-c[0], c[2])):
@@ -276,7 +302,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None,
     distinct, sorted and joined by commas, empty if none, score: the largest
     share of a notice or phrase that the text covers, and spans: label, first
     and last word and share covered of each place of a notice or phrase, in the
-    order of the text.
+    order of the text. Notices and phrases need two words or more; others are never found.
     """
     notices = tuple((NOTICES if notices is None else notices).items())
     phrases = tuple((PHRASES if phrases is None else phrases).items())
