@@ -1,4 +1,4 @@
-"""What subscribers are worth: recurring revenue movements and lifetime value."""
+"""What subscribers are worth and when: conversion, recurring, lifetime and earned revenue."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from subledger.functions import (
     date_lit,
     first_of_month,
     month_start,
+    period_type,
     ratio,
 )
 
@@ -127,6 +128,73 @@ def lifetime_value_by_source(valid: DataFrame, profiles: DataFrame, as_of,
             .withColumn("value_per_user", ratio("revenue_usd", "users")))
 
 
+def revenue_recognition_schedule(valid: DataFrame, as_of) -> DataFrame:
+    """Dollars billed, earned and still owed as future issues, per period type and month.
+
+    A term billed by ``as_of`` earns its amount day by day until it ends, rounded
+    down to whole cents at each month's end. Months after ``as_of`` show when
+    money already billed will be earned; months without terms are included.
+
+    Terms with the same dates and amount are counted first, so only distinct
+    ones are spread over their months.
+    """
+    terms = valid.filter(F.col("refund_amount").isNull() & (F.col("amount_usd") > 0)
+                         & (F.col("invoice_dt") <= date_lit(as_of)) & (F.col("invoice_dt") < F.col("end_dt")))
+    kinds = terms.groupBy(period_type("period").alias("period_type"), "invoice_dt", "end_dt",
+                          (F.col("amount_usd") * 100).cast("bigint").alias("cents")).agg(F.count("*").alias("terms"))
+    days = F.datediff("end_dt", "invoice_dt")
+
+    def earned_by(day: Column) -> Column:
+        passed = F.least(F.greatest(F.datediff(day, F.col("invoice_dt")), F.lit(0)), days)
+        return F.floor(F.col("cents").cast("decimal(20,0)") * passed / days)
+
+    one_month = F.expr("INTERVAL 1 MONTH")
+    spread = kinds.withColumn("month", F.explode(F.sequence(
+        month_start("invoice_dt"), month_start(F.date_sub("end_dt", 1)), one_month)))
+    month = F.col("month")
+    billed = F.when(month == month_start("invoice_dt"), F.col("cents")).otherwise(0)
+    months = spread.groupBy("period_type", "month").agg(
+        F.sum(F.col("terms") * billed).alias("billed"),
+        F.sum(F.col("terms") * (earned_by(F.add_months(month, 1)) - earned_by(month))).alias("earned"))
+
+    # One row per period type and month.
+    calendar = Window.partitionBy("period_type").orderBy("month")
+    filled = (months.withColumn("deferred", F.sum(F.col("billed") - F.col("earned")).over(calendar))
+              .withColumn("next_month", F.coalesce(F.lead("month").over(calendar), F.add_months(month, 1)))
+              .withColumn("day", F.explode(F.sequence(month, F.add_months("next_month", -1), one_month))))
+    active = F.col("day") == month
+
+    def dollars(cents: Column) -> Column:
+        return (cents.cast("decimal(26,0)") / 100).cast(MONEY_TOTAL)
+
+    return filled.select(
+        F.col("day").alias("month"), "period_type",
+        *[dollars(F.when(active, F.col(c)).otherwise(0)).alias(f"{c}_usd") for c in ("billed", "earned")],
+        dollars(F.col("deferred")).alias("deferred_usd"))
+
+
+def free_to_paid_conversion(valid: DataFrame, stats: DataFrame, churned: DataFrame, as_of) -> DataFrame:
+    """Per signup month: readers who joined, and who paid within 30, 90 and 365 days.
+
+    A reader joined on the earliest date that any current or former subscription
+    or payment tells, up to ``as_of``. A count stays NULL until all who joined in
+    the month have had that many days, so it never changes later.
+    """
+    t = date_lit(as_of)
+    none = F.lit(None).cast("date")
+    joined = stats.select("user_id", "subscription_created_at").unionByName(
+        churned.select("user_id", "subscription_created_at")).select(
+        "user_id", F.to_date("subscription_created_at").alias("day"), none.alias("paid"))
+    paid = _paid(valid).select("user_id", F.col("invoice_dt").alias("day"), F.col("invoice_dt").alias("paid"))
+    users = (joined.unionByName(paid).filter(F.col("user_id").isNotNull()).groupBy("user_id")
+             .agg(F.min("day").alias("signup"), F.min("paid").alias("paid")).filter(F.col("signup") <= t))
+    within = {n: F.datediff("paid", "signup") < n for n in (30, 90, 365)}
+    months = users.groupBy(month_start("signup").alias("month")).agg(
+        F.count("*").alias("signups"), *[F.count(F.when(c, 1)).alias(f"paid_{n}d") for n, c in within.items()])
+    return months.select("month", "signups", *[
+        F.when(F.date_add(F.last_day("month"), n) <= t, F.col(f"paid_{n}d")).alias(f"paid_{n}d") for n in within])
+
+
 # Reference SQL (DuckDB dialect).
 
 _PAID_SQL = """
@@ -170,3 +238,40 @@ SELECT coalesce(attribution_source, 'unknown') AS attribution_source, months, co
        sum(usd) AS revenue_usd, CAST(sum(usd) AS DOUBLE) / count(*) AS value_per_user
 FROM per_user LEFT JOIN ({latest_profile_sql}) s USING (user_id) GROUP BY ALL
 """
+
+REVENUE_RECOGNITION_SCHEDULE_SQL = """
+WITH t AS (
+  SELECT CASE WHEN period > 30000000 THEN 'annual' ELSE 'monthly' END AS period_type, invoice_dt, end_dt,
+         CAST(amount_usd * 100 AS BIGINT) AS cents, end_dt - invoice_dt AS n
+  FROM ({valid_invoices_sql}) WHERE refund_amount IS NULL AND amount_usd > 0
+    AND invoice_dt <= {as_of} AND invoice_dt < end_dt),
+m AS (SELECT period_type, CAST(unnest(generate_series(date_trunc('month', min(invoice_dt)),
+             max(end_dt) - INTERVAL 1 DAY, INTERVAL 1 MONTH)) AS DATE) AS month FROM t GROUP BY period_type),
+e AS (
+  SELECT period_type, month, CAST(month + INTERVAL 1 MONTH AS DATE) AS next, invoice_dt, cents,
+         cents * least(greatest(month - invoice_dt, 0), n) // n AS at_start,
+         cents * least(greatest(CAST(month + INTERVAL 1 MONTH AS DATE) - invoice_dt, 0), n) // n AS at_end
+  FROM m JOIN t USING (period_type))
+SELECT month, period_type,
+  coalesce(sum(cents) FILTER (invoice_dt >= month AND invoice_dt < next), 0) * 0.01 AS billed_usd,
+  sum(at_end - at_start) * 0.01 AS earned_usd,
+  coalesce(sum(cents - at_end) FILTER (invoice_dt < next), 0) * 0.01 AS deferred_usd
+FROM e GROUP BY ALL
+"""
+
+FREE_TO_PAID_CONVERSION_SQL = """
+WITH p AS (SELECT user_id, min(invoice_dt) AS paid FROM (""" + _PAID_SQL + """) GROUP BY ALL),
+d AS (SELECT user_id, CAST(subscription_created_at AS DATE) AS day FROM subscription_stats
+      UNION ALL SELECT user_id, CAST(subscription_created_at AS DATE) FROM churned_subscriptions
+      UNION ALL SELECT user_id, paid FROM p),
+u AS (SELECT user_id, min(day) AS signup FROM d WHERE user_id IS NOT NULL GROUP BY ALL
+      HAVING min(day) <= {as_of}),
+m AS (SELECT CAST(date_trunc('month', signup) AS DATE) AS month, count(*) AS signups,
+        count(*) FILTER (paid < signup + 30) AS a, count(*) FILTER (paid < signup + 90) AS b,
+        count(*) FILTER (paid < signup + 365) AS c
+      FROM u LEFT JOIN p USING (user_id) GROUP BY ALL)
+SELECT month, signups, CASE WHEN last_day(month) + 30 <= {as_of} THEN a END AS paid_30d,
+       CASE WHEN last_day(month) + 90 <= {as_of} THEN b END AS paid_90d,
+       CASE WHEN last_day(month) + 365 <= {as_of} THEN c END AS paid_365d
+FROM m
+"""

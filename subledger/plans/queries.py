@@ -250,6 +250,20 @@ def lifetime_value_by_source(spark: SparkSession, source_dir: str, as_of=DEFAULT
         subs.latest_profile_per_user(src.subscription_stats, as_of), as_of, max_months)
 
 
+def revenue_recognition_schedule(spark: SparkSession, source_dir: str,
+                                 as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Dollars billed, earned and deferred per month and period type."""
+    valid = rn.valid_invoices(_sources(spark, source_dir).user_invoices)
+    return customer_value.revenue_recognition_schedule(valid, as_of)
+
+
+def free_to_paid_conversion(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Signups per month and how many paid within 30, 90 and 365 days."""
+    src = _sources(spark, source_dir)
+    return customer_value.free_to_paid_conversion(
+        rn.valid_invoices(src.user_invoices), src.subscription_stats, src.churned_subscriptions, as_of)
+
+
 def failed_payment_recovery(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                             retry_days: int = 14, recovery_days: int = 30) -> DataFrame:
     """Episodes of failed payments: recovered, pending or lost."""

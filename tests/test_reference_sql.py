@@ -99,6 +99,9 @@ CASES = {
     "lifetime_value_by_source": (q.lifetime_value_by_source, customer_value.LIFETIME_VALUE_BY_SOURCE_SQL),
     "failed_payment_recovery": (q.failed_payment_recovery, payments.FAILED_PAYMENT_RECOVERY_SQL),
     "promotion_payback": (q.promotion_payback, payments.PROMOTION_PAYBACK_SQL),
+    "revenue_recognition_schedule": (q.revenue_recognition_schedule,
+                                     customer_value.REVENUE_RECOGNITION_SCHEDULE_SQL),
+    "free_to_paid_conversion": (q.free_to_paid_conversion, customer_value.FREE_TO_PAID_CONVERSION_SQL),
 }
 
 
@@ -128,6 +131,8 @@ DATED = {
     "lifetime_value_by_source": CASES["lifetime_value_by_source"],
     "failed_payment_recovery": CASES["failed_payment_recovery"],
     "promotion_payback": CASES["promotion_payback"],
+    "revenue_recognition_schedule": CASES["revenue_recognition_schedule"],
+    "free_to_paid_conversion": CASES["free_to_paid_conversion"],
 }
 
 

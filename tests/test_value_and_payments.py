@@ -36,6 +36,29 @@ def test_movements_explain_every_month(spark):
         (8, 292, 0, 0, 0, -12, -180, 100, 0, 1), (9, 100, 0, 0, 0, 0, 0, 100, 0, 0)]
 
 
+def test_earned_revenue_adds_up(spark):
+    valid = invoices(spark, [
+        (1, 1, "2025-01-30", "2025-02-02", M, 1000, None), (2, 2, "2025-01-30", "2025-02-02", M, 1000, None),
+        (3, 1, "2025-04-01", "2025-04-02", M, 500, None), (4, 1, "2025-04-03", "2025-04-05", M, 500, None),
+        (5, 1, "2025-01-01", "2025-01-01", M, 500, None), (6, 1, "2025-01-01", "2025-02-01", M, 500, 0)])
+    rows = customer_value.revenue_recognition_schedule(valid, "2025-04-02").orderBy("month").collect()
+    # Two of three days of ten dollars are 6.66; March is quiet.
+    assert [(r.month.month, *map(float, r[2:])) for r in rows] == [
+        (1, 20, 13.32, 6.68), (2, 0, 6.68, 0), (3, 0, 0, 0), (4, 5, 5, 0)]
+
+
+def test_conversion_counts_departed_readers_and_waits_for_the_last(spark):
+    at = dt.datetime
+    columns = "user_id long, subscription_created_at timestamp_ntz"
+    stats = spark.createDataFrame([(1, at(2025, 1, 31)), (1, at(2025, 3, 1)), (2, at(2025, 1, 1)), (None, at(2025, 1, 1)),
+                                   (5, at(2025, 6, 1))], columns)
+    churned = spark.createDataFrame([(3, at(2025, 1, 5)), (3, at(2025, 1, 5)), (4, None)], columns)
+    valid = invoices(spark, [(1, 1, "2025-03-01", "2026-03-01", A, 100, None), (2, 2, "2025-01-31", "2026-01-31", A, 100, None),
+                             (3, 6, "2025-02-01", "2026-02-01", A, 100, None)])
+    out = customer_value.free_to_paid_conversion(valid, stats, churned, "2025-05-01").orderBy("month").collect()
+    assert [tuple(r)[1:] for r in out] == [(3, 1, 2, None), (1, 1, None, None)]
+
+
 def test_lifetime_value_counts_users_watched_long_enough(spark):
     valid = invoices(spark, [
         (1, 1, "2025-01-31", "2025-03-01", M, 1000, None), (2, 1, "2025-02-27", "2025-04-01", M, 100, None),
