@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subledger.operators import churn as churn_ops
+from subledger.operators import coupon_rules
 from subledger.operators import customer_value
 from subledger.operators import events as event_ops
+from subledger.operators import groups
 from subledger.operators import payments
 from subledger.operators import promotions as promo
 from subledger.operators import quality
@@ -305,6 +307,13 @@ def _cohort_facts(src: Sources, as_of, coupon_facts: DataFrame, coupon_id: str)
     return rn.renewal_facts_from_invoices(src.user_invoices.join(users, "user_id", "left_semi"), as_of)
 
 
+def coupon_rule_breaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Discounted invoices that break a rule of their coupon."""
+    src = _sources(spark, source_dir)
+    return coupon_rules.coupon_rule_breaches(rn.valid_invoices(src.user_invoices), src.invoice_plans,
+                                             src.coupons)
+
+
 def promotion_payback(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per coupon: discounts given, renewals, and later payments without a coupon."""
     src = _sources(spark, source_dir)
@@ -510,6 +519,11 @@ def engagement_by_renewal_status(spark: SparkSession, source_dir: str,
         latest, subs.subscriber_profiles(src.subscription_stats, as_of), as_of)
 
 
+def group_account_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Seats, members and active members of every group account."""
+    return groups.group_account_usage(_sources(spark, source_dir).subscription_stats)
+
+
 # --- dated snapshots -------------------------------------------------------------
 
 def engagement_score_history(spark: SparkSession, source_dir: str) -> DataFrame:
