@@ -21,10 +21,10 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from subledger.plans import marts, modeling, queries
+from subledger.plans import event_log, marts, modeling, queries
 from subledger.session import apply_job_settings
 
-JOB_MODULES = (queries, marts, modeling)
+JOB_MODULES = (queries, marts, modeling, event_log)
 
 
 def jobs() -> dict:

@@ -72,7 +72,7 @@ def source_label(src: Sources, *params) -> str:
     return "-" + hashlib.sha256(what.encode()).hexdigest()[:16]
 
 
-def _existing(spark: SparkSession, root: str, table: tuple[str, str], label: str) -> DataFrame | None:
+def existing_table(spark: SparkSession, root: str, table: tuple[str, str], label: str) -> DataFrame | None:
     """A core table that an earlier run left, or None if there is none with rows."""
     try:
         return read_table(spark, root, *table, label)
@@ -226,13 +226,13 @@ def build_promo_outcomes_table(spark: SparkSession, source_dir: str, as_of=DEFAU
 
 def _core_facts(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
     """The renewal facts that an earlier build left for ``as_of``, else built now."""
-    found = _existing(spark, root, FACTS, source_label(src, as_of))
+    found = existing_table(spark, root, FACTS, source_label(src, as_of))
     return write_renewal_facts(spark, src, as_of, root) if found is None else found
 
 
 def _core_coupons(spark: SparkSession, src: Sources, as_of, root: str) -> DataFrame:
     """The coupon facts that an earlier build left for ``as_of``, else built now."""
-    found = _existing(spark, root, USER_COUPONS, source_label(src, as_of))
+    found = existing_table(spark, root, USER_COUPONS, source_label(src, as_of))
     return write_user_coupons(spark, src, as_of, root) if found is None else found
 
 

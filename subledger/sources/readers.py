@@ -87,6 +87,12 @@ class Sources:
             self._frames[name] = frame
         return self._frames[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """An extract as it arrived: every column, with the type that it has."""
+        if name in self.tables:
+            return self.spark.table(self.tables[name])
+        return self.spark.read.parquet(source_path(self.source_dir, name))
+
     @property
     def user_invoices(self) -> DataFrame:
         return self.read("user_invoices")

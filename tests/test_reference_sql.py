@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from subledger.operators import chains, churn, customer_value, events, payments, promotions, quality
-from subledger.operators import renewals, revenue, snapshots, subscribers
-from subledger.plans import history, marts, queries as q
+from subledger.operators import chains, churn, coupon_rules, customer_value, events, groups, payments, promotions
+from subledger.operators import quality, renewals, revenue, snapshots, subscribers
+from subledger.plans import erasure, event_log, history, marts, queries as q
 from subledger.sources import staging
 from subledger.plans.reference import render_sql
 
@@ -102,6 +102,10 @@ CASES = {
     "revenue_recognition_schedule": (q.revenue_recognition_schedule,
                                      customer_value.REVENUE_RECOGNITION_SCHEDULE_SQL),
     "free_to_paid_conversion": (q.free_to_paid_conversion, customer_value.FREE_TO_PAID_CONVERSION_SQL),
+    "coupon_rule_breaches": (q.coupon_rule_breaches, coupon_rules.COUPON_RULE_BREACHES_SQL),
+    "group_account_usage": (q.group_account_usage, groups.GROUP_ACCOUNT_USAGE_SQL),
+    "build_event_log_table": (event_log.build_event_log_table, events.LOGGED_EVENTS_SQL),
+    "erase_departed_subscribers": (erasure.erase_departed_subscribers, erasure.ERASE_DEPARTED_SUBSCRIBERS_SQL),
 }
 
 
