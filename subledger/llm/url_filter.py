@@ -22,6 +22,7 @@ import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from subledger.llm.arrays import running
 from subledger.llm.tables import map_batches, read_table
 
 # Host and path prefix, and what becomes of the urls that they fit.
@@ -52,8 +53,19 @@ class DigestArray:
             out.write(np.cumsum([len(x) for _, x in held]).astype("<u8").tobytes())
             out.write(b"".join(x for _, x in held))
 
-    def _string(self, at: int) -> bytes:
-        return self.strings[int(self.ends[at - 1]) if at else 0:int(self.ends[at])].tobytes()
+    def _same(self, places: np.ndarray, data: list[bytes]) -> np.ndarray:
+        """Whether the string stored at each place is the one given for it."""
+        ends = self.ends[places].astype(np.int64)
+        begins = np.where(places > 0, self.ends[places - 1], 0).astype(np.int64)
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
+        same = ends - begins == sizes
+        # Strings of equal length are compared byte by byte, all at once.
+        chosen = np.flatnonzero(same)
+        sizes = sizes[chosen]
+        given = np.frombuffer(b"".join([data[i] for i in chosen]), np.uint8)
+        stored = self.strings[np.repeat(begins[chosen], sizes) + running(sizes)]
+        same[np.repeat(chosen, sizes)[given != stored]] = False
+        return same
 
     def holds(self, candidates: list[str]) -> np.ndarray:
         """Which candidates are in the set."""
@@ -61,12 +73,13 @@ class DigestArray:
         keys = np.fromiter(map(xxhash.xxh64_intdigest, data), np.uint64, len(data))
         found = np.zeros(len(data), bool)
         at = np.searchsorted(self.keys, keys)
-        for i in np.flatnonzero(at < len(self.keys)):
-            k = at[i]
-            # Different strings may share a key; they lie next to each other.
-            while k < len(self.keys) and self.keys[k] == keys[i] and not found[i]:
-                found[i] = self._string(k) == data[i]
-                k += 1
+        left = np.arange(len(data))
+        # Different strings may share a key; they lie next to each other.
+        while len(left := left[at[left] < len(self.keys)]) and len(
+                left := left[self.keys[at[left]] == keys[left]]):
+            found[left] = self._same(at[left], [data[i] for i in left])
+            left = left[~found[left]]
+            at[left] += 1
         return found
 
 
