@@ -56,7 +56,8 @@ def coupon_rule_breaches(valid: DataFrame, invoice_plans: DataFrame, coupons: Da
         "repeat": ~F.col("redeems") & ((F.col("duration") == "once")
                                        | ((F.col("duration") == "repeating") & (F.col("invoice_dt") >= over)))}
     found = F.array_compact(F.array(*[F.when(broken, name) for name, broken in breaches.items()]))
-    return terms.join(limits, "coupon_id", "left").select(
+    # At most one row per coupon of the catalogue, so a popular coupon's terms stay where they are.
+    return terms.join(F.broadcast(limits), "coupon_id", "left").select(
         "user_invoice_id", F.explode(found).alias("breach"), "coupon_id", "user_id", "invoice_dt", "amount_usd")
 
 
