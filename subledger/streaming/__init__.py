@@ -92,7 +92,21 @@ def _stream(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return conform(raw, name)
 
 
+# State grows with the number of keys, so it is kept on the executors' disks with
+# a bounded cache instead of in their heaps. A checkpoint begun with another
+# store goes on with that one.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Else each partition's store reserves megabytes of disk before it holds a row.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+
+
 def _run(query_df: DataFrame, checkpoint: str, writer, mode: str = "update") -> StreamingQuery:
+    for key, value in STATE_SETTINGS.items():
+        query_df.sparkSession.conf.set(key, value)
     return (query_df.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint)
             .foreachBatch(writer).trigger(availableNow=True).start())

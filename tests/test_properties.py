@@ -226,3 +226,19 @@ def test_jobs_accept_catalog_sources(spark, sf001):
     assert q.renewal_report(spark, catalog).collect() == q.renewal_report(spark, sf001).collect()
     a, b = q.upcoming_annual_by_price(spark, catalog), q.upcoming_annual_by_price(spark, sf001)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_streams_keep_their_state_out_of_the_heap(spark, tmp_path):
+    from subledger import streaming
+    source = str(tmp_path / "source")
+    (spark.range(200).selectExpr(
+        "id", "id % 50 AS user_id", "'Free Signup' AS event", "'{}' AS event_data",
+        "TIMESTAMP_NTZ '2025-01-01 10:00:00' AS timestamp", "1L AS publication_id",
+        "TIMESTAMP_NTZ '2025-01-01 10:00:05' AS received_at").write.parquet(source))
+    query = streaming.daily_event_counts_stream(
+        spark, source, str(tmp_path / "checkpoint"), str(tmp_path / "result"))
+    query.awaitTermination()
+    state = [s for p in query.recentProgress for s in p["stateOperators"]]
+    assert state and all("rocksdbPutCount" in s["customMetrics"] for s in state)
+    row = streaming.read_daily_event_counts(spark, str(tmp_path / "result")).first()
+    assert (row.events, row.users) == (200, 50)
