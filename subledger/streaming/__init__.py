@@ -54,11 +54,16 @@ def _latest_snapshot(spark: SparkSession, target: str):
     return upto, snaps.filter(F.col(SNAPSHOT) == upto).drop(SNAPSHOT)
 
 
+# A task that looks for latest values sorts about this many rows.
+ROWS_PER_TASK = 500_000
+
+
 def read_upserted(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
     """The latest value of every key of a merge-on-read result table.
 
     Reads the newest compacted snapshot (if any) and only the epochs written
-    after it, then keeps each key's row from the latest epoch.
+    after it, then keeps each key's row from the latest epoch. A larger table
+    is spread over more tasks, so the memory of one doesn't grow with it.
     """
     upto, snapshot = _latest_snapshot(spark, target)
     epochs = spark.read.parquet(target)
@@ -67,7 +72,8 @@ def read_upserted(spark: SparkSession, target: str, keys: list[str]) -> DataFram
         epochs = epochs.filter(F.col(EPOCH) > F.lit(upto)).unionByName(
             snapshot.select(*keys, *cols, F.lit(upto).cast(epochs.schema[EPOCH].dataType)
                             .alias(EPOCH)))
-    latest = first_per_group(epochs, keys, [-F.col(EPOCH)], cols)
+    spread = epochs.repartition(-(-epochs.count() // ROWS_PER_TASK) or 1, *keys)
+    latest = first_per_group(spread, keys, [-F.col(EPOCH)], cols)
     return latest.select(*keys, *cols)
 
 
