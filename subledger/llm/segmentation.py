@@ -12,10 +12,12 @@ the text back exactly.
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -68,7 +70,8 @@ class PieceLattice:
         self.clear()
 
     def clear(self) -> None:
-        self.unit: dict[str, int] = {}
+        # A unit not seen before gets the next number when it is looked up.
+        self.unit: dict[str, int] = defaultdict(itertools.count().__next__)
         self.nodes, self.used = 0, 0
         # By node: its most likely way in; the others follow.
         self.way = np.zeros(1024, np.int64)
@@ -121,8 +124,8 @@ class PieceLattice:
         found.append((rest, np.ones(len(rest), np.int64), self.size + code, BYTE_SCORE * size))
         return tuple(map(np.concatenate, zip(*found)))
 
-    def _compile(self, units: list[str]) -> None:
-        """Add the ways into each character of new units."""
+    def _compile(self, units: list[str], first_unit: int) -> None:
+        """Add the ways into each character of new units, numbered from ``first_unit``."""
         joined = "".join(units)
         text = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.int64)
         lengths = np.fromiter(map(len, units), np.int64, len(units))
@@ -130,7 +133,7 @@ class PieceLattice:
         start, taken, piece, score = self._matches(text, np.repeat(lengths, lengths) - place)
         end = start + taken - 1
         # All units go forward at the same time, one character a step.
-        order = np.lexsort((start, end, place[end]))
+        order = np.argsort((place[end] * len(text) + end) * (self.longest + 1) - taken)
         start, taken, piece, score, end = (x[order] for x in (start, taken, piece, score, end))
         steps = np.searchsorted(place[end], np.arange(lengths.max() + 1))
         forward = np.zeros(len(text) + 1)
@@ -140,7 +143,8 @@ class PieceLattice:
             groups = np.flatnonzero(np.diff(end[a:b], prepend=-1))
             forward[end[a:b][groups]] = np.logaddexp.reduceat(reach, groups)
         share = np.exp(np.where(first, 0, forward[start - 1]) + score - forward[end])
-        order = np.lexsort((-share, end))
+        # By end, the likeliest first; complex numbers are sorted by both parts at once.
+        order = np.argsort(end - 1j * share, kind="stable")
         share, taken, piece, score, end = (x[order] for x in (share, taken, piece, score, end))
         closes = np.diff(end, append=-1) != 0
         run = np.cumsum(share)
@@ -148,22 +152,22 @@ class PieceLattice:
         chance = np.where(closes, 2.0, run - before)
         ways = self.used + np.flatnonzero(np.append(True, closes[:-1]))
         self.way = self._put(self.way, self.nodes, ways)
-        first = len(self.unit)
-        self.unit.update(zip(units, range(first, first + len(units))))
-        self.last = self._put(self.last, first, self.nodes + np.cumsum(lengths) - 1)
-        self.length = self._put(self.length, first, lengths)
+        self.last = self._put(self.last, first_unit, self.nodes + np.cumsum(lengths) - 1)
+        self.length = self._put(self.length, first_unit, lengths)
         for name, values in (("chance", chance), ("piece", piece), ("taken", taken), ("score", score)):
             setattr(self, name, self._put(getattr(self, name), self.used, values))
         self.used += len(chance)
         self.nodes += len(text)
 
-    def numbers(self, units: list[str]) -> np.ndarray:
-        """The number of each unit, valid until the next call."""
+    def numbers(self, units: Iterable[str], size: int) -> np.ndarray:
+        """The number of each of ``size`` units, valid until the next call."""
         if self.used > MOST_ENTRIES:
             self.clear()
-        if missing := sorted(set(units).difference(self.unit)):
-            self._compile(missing)
-        return np.fromiter(map(self.unit.__getitem__, units), np.int64, len(units))
+        known = len(self.unit)
+        numbers = np.fromiter(map(self.unit.__getitem__, units), np.int64, size)
+        if new := list(itertools.islice(reversed(self.unit), len(self.unit) - known)):
+            self._compile(new[::-1], known)
+        return numbers
 
     @staticmethod
     def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
@@ -176,7 +180,7 @@ class PieceLattice:
         """A segmentation (piece ids) of each text and its log-probability."""
         cut = [self.cut(SPACE + t.replace(SPACE, _LITERAL).replace(" ", SPACE)) for t in texts]
         sizes = np.fromiter(map(len, cut), np.int64, len(cut))
-        units = self.numbers([u for text in cut for u in text])
+        units = self.numbers(itertools.chain.from_iterable(cut), int(sizes.sum()))
         seed = mix(np.repeat(mix(keys.astype(np.uint64)), sizes) + running(sizes).astype(np.uint64))
         node, left, alive = self.last[units], self.length[units], np.arange(len(units))
         drawn, scores, count = [], np.zeros(len(units)), np.zeros(len(units), np.int64)

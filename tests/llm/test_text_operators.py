@@ -170,6 +170,22 @@ def test_segmentations_restore_texts_and_repeat(docs):
     assert all(abs(share[w] / 20_000 - p / sum(q for _, q in every)) < 0.015 for w, p in every)
 
 
+def test_units_are_looked_up_in_one_pass_and_built_once(monkeypatch):
+    """New units get the next numbers; the likeliest way into a character comes first."""
+    lattice, built = segmentation.PieceLattice("piece_bpe_32k.model"), []
+    build = lattice._compile
+    monkeypatch.setattr(lattice, "_compile", lambda units, first: (built.append(units), build(units, first)))
+    assert lattice.numbers(iter(["▁there", "▁cat", "▁there"]), 3).tolist() == [0, 1, 0]
+    assert lattice.numbers(iter(["▁cat", "▁hat"]), 2).tolist() == [1, 2]
+    assert built == [["▁there", "▁cat"], ["▁hat"]]
+    ends = np.flatnonzero(lattice.chance[:lattice.used] == 2)
+    assert len(ends) == lattice.nodes == len("▁there▁cat▁hat")
+    for first, last in zip(lattice.way.tolist(), ends.tolist()):
+        shares = np.diff([0, *lattice.chance[first:last], 1])
+        assert (np.diff(shares) <= 1e-6).all() and (shares >= 0).all()
+
+
+
 def test_quality_model_learns_and_scores_odd_rows(docs, labels):
     draw = np.random.default_rng(0)
     good = draw.random(300) < 0.7
