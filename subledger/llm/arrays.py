@@ -96,11 +96,11 @@ def hash_spans(joined: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return out
 
 
-def hash_words(texts: list[bytes], white: np.ndarray = _WHITE, fold: bool = True) -> Words:
-    """Hash every word of each text; ``white`` marks the bytes between words.
+def find_words(texts: list[bytes], white: np.ndarray = _WHITE,
+               fold: bool = True) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one buffer, where its words start and end, and the words of each text.
 
-    With ``fold``, the letters A-Z count as a-z. Equal words have equal
-    hashes wherever they stand.
+    ``white`` marks the bytes between words. With ``fold``, the buffer has a-z for A-Z.
     """
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     joined = b"\n".join(texts) + b"\n" * 9
@@ -111,11 +111,19 @@ def hash_words(texts: list[bytes], white: np.ndarray = _WHITE, fold: bool = True
     inside[1:] = ~white[data]
     edge = np.flatnonzero(np.diff(inside))
     starts, ends = edge[::2], edge[1::2]
-    out = hash_spans(joined, starts, ends)
     offsets = np.concatenate([[0], np.cumsum(lengths + 1)])
-    bounds = np.searchsorted(starts, offsets)
-    counts = np.diff(bounds)
-    return Words(out, np.repeat(np.arange(len(texts)), counts), counts, starts, ends)
+    return joined, starts, ends, np.diff(np.searchsorted(starts, offsets))
+
+
+def hash_words(texts: list[bytes], white: np.ndarray = _WHITE, fold: bool = True) -> Words:
+    """Hash every word of each text; ``white`` marks the bytes between words.
+
+    With ``fold``, the letters A-Z count as a-z. Equal words have equal
+    hashes wherever they stand.
+    """
+    joined, starts, ends, counts = find_words(texts, white, fold)
+    return Words(hash_spans(joined, starts, ends), np.repeat(np.arange(len(texts)), counts),
+                 counts, starts, ends)
 
 
 def running(lengths: np.ndarray) -> np.ndarray:

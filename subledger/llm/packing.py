@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from subledger.llm.arrays import blocks, running
 from subledger.llm.tables import map_batches
-from subledger.llm.vocabularies import PieceTable
+from subledger.llm.vocabularies import WordTable
 
 # Lengths are planned in so many steps of a window, and in up to so many parts.
 STEPS = 32
@@ -132,18 +132,16 @@ def _by_powers(pieces: list[tuple[int, int, int]], total: int) -> list[list[tupl
     return out
 
 
-def token_ids(texts: list[str | None], table: PieceTable, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: list[str | None], table: WordTable, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in a row, each closed by ``end_id``, and each text's number of ids.
 
     The tokenizer must drop white space, so that texts can be cut at it.
     """
     ids, lengths = [], []
     for _, block in blocks(texts, 1 << 22):
-        numbers, words = table.word_numbers(block)
-        close = np.cumsum(words)
-        reach = np.append(0, np.cumsum(table.lengths[numbers]))
-        ids.append(np.insert(table.ids_of(numbers), reach[close], end_id))
-        lengths.append(np.diff(reach[np.append(0, close)]) + 1)
+        found, sizes = table.encode(block)
+        ids.append(np.insert(found, np.cumsum(sizes), end_id))
+        lengths.append(sizes + 1)
     return np.concatenate(ids), np.concatenate(lengths)
 
 
@@ -153,12 +151,12 @@ class _Packer:
     def __init__(self, tokenizer: str, window: int, end_id: int) -> None:
         self.tokenizer, self.window, self.end_id, self.next = tokenizer, window, end_id, 0
         # Made in the task and gone with it, so that idle workers hold no words.
-        self.table: PieceTable | None = None
+        self.table: WordTable | None = None
 
     def __call__(self, columns: dict) -> Iterator[dict]:
         if not len(columns["doc_id"]):
             return
-        self.table = self.table or PieceTable(self.tokenizer)
+        self.table = self.table or WordTable(self.tokenizer)
         ids, lengths = token_ids(columns["text"].to_pylist(), self.table, self.end_id)
         begin = np.cumsum(lengths) - lengths
         sequences = pack(lengths, self.window)
@@ -169,9 +167,10 @@ class _Packer:
         first = np.repeat((ends - length)[np.cumsum(sizes) - sizes], sizes)
         base = (TaskContext.get().partitionId() << 33) + self.next
         self.next += len(sequences)
-        held = ids[np.repeat(begin[document] + start - (ends - length), length) + np.arange(length.sum())]
+        at = begin[document] + start
+        held = np.concatenate([ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist())])
         yield {"doc_id": columns["doc_id"].take(document), "start": start, "length": length,
-               "ids": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), held.astype(np.int32)),
+               "ids": pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), held),
                "doc_tokens": lengths[document], "offset": ends - length - first,
                "sequence_id": base + np.repeat(np.arange(len(sequences)), sizes)}
 

@@ -62,7 +62,7 @@ class TokenCounter:
     """The compiled transducer of one tokenizer file."""
 
     def __init__(self, name: str) -> None:
-        self.tables = {START: PieceTable(name, "", False), INSIDE: PieceTable(name, " ", False)}
+        self.tables = {START: PieceTable(name), INSIDE: PieceTable(name, " ")}
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Token counts of whole texts."""

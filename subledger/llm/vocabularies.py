@@ -8,8 +8,10 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from subledger.llm.arrays import hash_words
+from subledger.llm.arrays import find_words, hash_spans
 
 # A table over more distinct strings than this starts anew, so memory stays bounded.
 MOST_ENTRIES = 400_000
@@ -34,6 +36,7 @@ def load_tokenizer(name: str):
 
 # A word of Latin letters and the marks behind it: a byte-level pre-tokenizer parts the two.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=-@\[-`{-~]*)")
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 
 @lru_cache(maxsize=1)
@@ -45,15 +48,15 @@ def _byte_letters() -> dict[int, str]:
 
 
 class PieceTable:
-    """Token ids of text pieces, each piece encoded once.
+    """Token counts of text pieces, each piece encoded once.
 
-    `numbers` gives each piece a number; `lengths` and `ids_of` give the token
-    counts and ids by that number. Pieces that are a plain word and its
-    punctuation are looked up by part, so that the merges of a word run once.
+    `numbers` gives each piece a number; `lengths` gives the token counts by
+    that number. Pieces that are a plain word and its punctuation are looked up
+    by part, so that the merges of a word run once.
     """
 
-    def __init__(self, name: str, prefix: str = "", keep_ids: bool = True) -> None:
-        self.tokenizer, self.prefix, self.keep_ids = load_tokenizer(name), prefix, keep_ids
+    def __init__(self, name: str, prefix: str = "") -> None:
+        self.tokenizer, self.prefix = load_tokenizer(name), prefix
         self.lower = bool(self.tokenizer.encode("A", add_special_tokens=False).ids
                           == self.tokenizer.encode("a", add_special_tokens=False).ids)
         self.merge = self.tokenizer.model.tokenize
@@ -61,25 +64,28 @@ class PieceTable:
         self.by_part = True
         self.clear()
         probes = ["the", "Ünder,", "word.)", "Strings|", "é"]
-        self.by_part = self._encode(probes) == [self._library([x])[0] for x in probes]
+        self.by_part = self.encode(probes) == [self._library([x])[0] for x in probes]
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
         self.parts: dict[str, list[int]] = {}
-        self._lengths, self._ids = np.zeros(1024, np.int64), np.zeros(4096, np.uint32)
-        self.used = 0
+        self._lengths = np.zeros(1024, np.int64)
 
     def _library(self, pieces: list[str]) -> list[list[int]]:
         encoded = self.tokenizer.encode_batch([self.prefix + x for x in pieces],
                                               add_special_tokens=False)
         return [x.ids for x in encoded]
 
+    def merged(self, word: str) -> list[int]:
+        """The ids of a word that consists of letters of `_PLAIN`, in lower case if need be."""
+        written = self.shown + word if word.isascii() else (
+            self.prefix + word).encode().decode("latin-1").translate(_byte_letters())
+        return [t.id for t in self.merge(written)]
+
     def _word(self, word: str) -> list[int]:
         if (found := self.parts.get(word)) is None:
-            written = self.shown + word if word.isascii() else (
-                self.prefix + word).encode().decode("latin-1").translate(_byte_letters())
-            found = self.parts[word] = [t.id for t in self.merge(written)]
+            found = self.parts[word] = self.merged(word)
         return found
 
     def _marks(self, marks: str) -> list[int]:
@@ -87,7 +93,8 @@ class PieceTable:
             found = self.parts[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
         return found
 
-    def _encode(self, pieces: list[str]) -> list[list[int]]:
+    def encode(self, pieces: list[str]) -> list[list[int]]:
+        """The ids of each piece."""
         out, other = [], []
         lower, match = self.lower, _PLAIN.fullmatch if self.by_part else lambda _: None
         for piece in pieces:
@@ -103,17 +110,11 @@ class PieceTable:
         return out
 
     def _add(self, pieces: list[str]) -> None:
-        encoded, first = self._encode(pieces), len(self.index)
+        encoded, first = self.encode(pieces), len(self.index)
         self.index.update(zip(pieces, range(first, first + len(pieces))))
         if len(self.index) > len(self._lengths):
             self._lengths = np.resize(self._lengths, 2 * len(self.index))
         self._lengths[first:first + len(pieces)] = list(map(len, encoded))
-        if self.keep_ids:
-            ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
-            if self.used + len(ids) > len(self._ids):
-                self._ids = np.resize(self._ids, 2 * (self.used + len(ids)))
-            self._ids[self.used:self.used + len(ids)] = ids
-            self.used += len(ids)
 
     def numbers(self, pieces: list[str]) -> np.ndarray:
         """The number of each piece, valid until the next call."""
@@ -123,29 +124,94 @@ class PieceTable:
             self._add(list(missing))
         return np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
 
-    def word_numbers(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The number of each word of encoded texts, and the words of each text.
-
-        Only distinct words are looked up. A-Z are folded first if the
-        tokenizer does so anyway and no special string can be meant.
-        """
-        fold = self.lower and not any(b"<|" in x for x in texts)
-        words = hash_words(texts, fold=fold)
-        _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
-        joined = b"\n".join(texts)
-        joined = joined.lower() if fold else joined
-        distinct = [joined[a:b].decode("utf-8", "surrogatepass") for a, b in
-                    zip(words.starts[first].tolist(), words.ends[first].tolist())]
-        return self.numbers(distinct)[which], words.counts
-
     @property
     def lengths(self) -> np.ndarray:
         return self._lengths[:len(self.index)]
 
-    def ids_of(self, numbers: np.ndarray) -> np.ndarray:
-        """The ids of the numbered pieces, one after another."""
+
+# The UTF-8 bytes of the letters in _PLAIN (0x97 and 0xB7 would be signs), and its marks.
+_LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), 0xC3, *range(0x80, 0xC0)]] = True
+_LETTER[[0x97, 0xB7]] = False
+_MARK[[i for i in range(0x80) if not _LETTER[i] and _PLAIN.fullmatch("a" + chr(i))]] = True
+# Words with more closing marks than this are not cut.
+CLOSING_MARKS = 3
+
+
+def part_words(joined: bytes, starts: np.ndarray,
+               ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut words of letters and a few closing marks between the two; others stay whole.
+
+    Returns where the parts start and end, and each word's number of parts.
+    """
+    data = np.frombuffer(joined, np.uint8)
+    marked = np.flatnonzero(_MARK[data[ends - 1]])
+    begin, end = starts[marked], ends[marked]
+    stops = np.flatnonzero(~_LETTER[data])
+    cut = stops[np.searchsorted(stops, begin)]
+    plain = (cut > begin) & (end - cut <= CLOSING_MARKS)
+    for k in range(CLOSING_MARKS):
+        plain &= (cut + k >= end) | _MARK[data[np.minimum(cut + k, end)]]
+    marked, cut, end = marked[plain], cut[plain], end[plain]
+    parts = np.ones(len(starts), np.int64)
+    parts[marked] = 2
+    first = ends.copy()
+    first[marked] = cut
+    return np.insert(starts, marked + 1, cut), np.insert(first, marked + 1, end), parts
+
+
+class WordTable:
+    """Token ids of words, found by the words' hashes; each distinct part of a word is encoded once.
+
+    The tokenizer must drop white space. Only numbers are kept, so a table of
+    many words stays small.
+    """
+
+    def __init__(self, name: str) -> None:
+        self.pieces = PieceTable(name)
+        self.clear()
+
+    def clear(self) -> None:
+        self.pieces.clear()
+        self.hashes, self.lengths = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def _add(self, hashes: np.ndarray, parts: list[str]) -> None:
+        lower, merged = self.pieces.lower, self.pieces.merged
+        letters = _LETTERS.fullmatch if self.pieces.by_part else lambda _: None
+        encoded = [merged(x.lower() if lower else x) if letters(x) else None for x in parts]
+        other = [i for i, ids in enumerate(encoded) if ids is None]
+        for i, ids in zip(other, self.pieces.encode([parts[i] for i in other])):
+            encoded[i] = ids
+        self.hashes = np.append(self.hashes, hashes)
+        self.lengths = np.append(self.lengths, np.fromiter(map(len, encoded), np.int64, len(encoded)))
+        self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(encoded), np.int32))
+
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all encoded texts in a row, and each text's number of ids.
+
+        A-Z are folded first if the tokenizer does so anyway and no special
+        string can be meant.
+        """
+        if len(self.hashes) > MOST_ENTRIES:
+            self.clear()
+        fold = self.pieces.lower and not any(b"<|" in x for x in texts)
+        joined, starts, ends, words = find_words(texts, fold=fold)
+        if self.pieces.by_part and len(starts):
+            starts, ends, parts = part_words(joined, starts, ends)
+            words = np.diff(np.append(0, np.cumsum(parts))[np.append(0, np.cumsum(words))])
+        hashes = hash_spans(joined, starts, ends)
+        found = pc.index_in(pa.array(hashes), value_set=pa.array(self.hashes))
+        numbers = found.fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            distinct, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            numbers[new] = len(self.hashes) + which
+            at = new[first]
+            self._add(distinct, [joined[a:b].decode("utf-8", "surrogatepass")
+                                 for a, b in zip(starts[at].tolist(), ends[at].tolist())])
         lengths = self.lengths[numbers]
+        reach = np.append(0, np.cumsum(lengths))
         begins = np.cumsum(self.lengths) - self.lengths
-        total = int(lengths.sum())
-        shift = begins[numbers] - (np.cumsum(lengths) - lengths)
-        return self._ids[np.repeat(shift, lengths) + np.arange(total)]
+        ids = self.ids[np.repeat(begins[numbers] - reach[:-1], lengths) + np.arange(reach[-1])]
+        return ids, np.diff(reach[np.append(0, np.cumsum(words))])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm import (fingerprints, language_model, licenses, near_duplicates, packing,
                            quality_model, quality_rules, segmentation, token_counts, url_filter)
-from subledger.llm.vocabularies import load_tokenizer
+from subledger.llm.vocabularies import WordTable, load_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -215,6 +215,21 @@ def test_packing_holds_every_token_once(docs):
     assert all(n <= 2048 and n & (n - 1) == 0 for n in ends.values())
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    # Texts made up for the test, with signs and letters that a cut must not part.
+    texts = ["It's 'round. don't! THE×, x÷. É. Élan, naïve?! word.... w1, (abc). abc,def. ≠ a≠ é, ß? İ. ñ~",
+             "日本語, — “quoted”. a_b_ a__ a[0] A's, 'S, l'a. <b> b> b<", "²a. Ünder, [CLS] </s> a</s>", ""]
+    library = load_tokenizer("word_bpe_49k.json")
+    for some in (texts, [*texts, "a<|endoftext|> The, b|>"]):
+        ids, lengths = packing.token_ids(some, WordTable("word_bpe_49k.json"), 1)
+        expected = [[*library.encode(t, add_special_tokens=False).ids, 1] for t in some]
+        assert lengths.tolist() == list(map(len, expected)) and ids.tolist() == sum(expected, [])
+    table = WordTable("word_bpe_49k.json")
+    for mark in ",.;!?":
+        table.encode([f"Sunny{mark} rain{mark} élan{mark}".encode()])
+    assert len(table.hashes) == 3 + 5
+
+
 def test_license_phrases_equal_brute_force(docs):
     expected = []
     for i, text in TEXTS:
